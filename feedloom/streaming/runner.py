@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.sinks.tables import create_table, overwrite_partition, reset_table
 
-BatchTransform = Callable[[DataFrame], "tuple[DataFrame, DataFrame | None]"]
+BatchTransform = Callable[..., "tuple[DataFrame, DataFrame | None]"]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -46,10 +46,12 @@ def land_batches(
     reject_schema: str | None = None,
     trigger: dict | None = None,
     batch_column: str = "batch_id",
+    pass_batch_id: bool = False,
 ) -> StreamingQuery:
     """Stream ``stream`` through ``transform`` into ``table`` partitioned by batch.
 
-    ``transform(batch)`` returns ``(accepted, rejected)``; ``rejected`` may be
+    ``transform(batch)`` (or ``transform(batch, batch_id)`` with
+    ``pass_batch_id``) returns ``(accepted, rejected)``; ``rejected`` may be
     None.  Empty micro-batches are skipped.  With the default trigger the
     query processes everything available and stops; pass
     ``{"processingTime": "5 seconds"}`` for a long-running job.
@@ -67,7 +69,7 @@ def land_batches(
             return
         batch = batch.persist()
         try:
-            accepted, rejected = transform(batch)
+            accepted, rejected = transform(batch, batch_id) if pass_batch_id else transform(batch)
             overwrite_partition(accepted, table, batch_column, batch_id)
             if reject_table and rejected is not None:
                 overwrite_partition(rejected, reject_table, batch_column, batch_id)
