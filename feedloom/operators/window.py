@@ -8,10 +8,52 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_records(df: DataFrame, partition: Sequence[str], order: Sequence[Column | str], name: str = "record_no") -> DataFrame:
-    """1-based running number of records within each partition by ``order``."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("long"))
+def ordered_within(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], *, number: str = "_rn",
+    running: tuple[str, str] | None = None, num_partitions: int | None = None,
+) -> DataFrame:
+    """Row numbers (and optionally running sums) within groups, without a per-group task.
+
+    A window partitioned by the group would put a whole group in one task,
+    so a group holding a third of all rows would stall the job.  Instead the
+    rows are range-partitioned by ``(group, order)``, which spreads a large
+    group over several tasks; each task numbers its rows locally, and a small
+    table of per-task counts (groups x tasks) supplies each task's starting
+    offset.  ``order`` must be a total order within each group.
+
+    ``running=(value, name)`` also adds ``name``: the sum of ``value`` over the
+    group's earlier rows (0 for the first row).
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*group, *order]
+    ranged = df.repartitionByRange(n, *keys).withColumn("_task", F.spark_partition_id())
+    local_w = Window.partitionBy(*group, "_task").orderBy(*order)
+    local = ranged.withColumn("_local", F.row_number().over(local_w))
+    aggs = [F.count(F.lit(1)).alias("_cnt")]
+    if running:
+        value, _ = running
+        local = local.withColumn(
+            "_local_before",
+            F.coalesce(F.sum(value).over(local_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        )
+        aggs.append(F.sum(value).alias("_sum"))
+    per_task = ranged.groupBy(*group, "_task").agg(*aggs)
+    before = Window.partitionBy(*group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    base_cols = [F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_base")]
+    if running:
+        base_cols.append(F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_base_sum"))
+    base = per_task.select(*group, "_task", *base_cols)
+    out = local.join(base, [*group, "_task"]).withColumn(number, (F.col("_base") + F.col("_local")).cast("long"))
+    drop = ["_task", "_local", "_base"]
+    if running:
+        out = out.withColumn(running[1], F.col("_base_sum") + F.col("_local_before"))
+        drop += ["_local_before", "_base_sum"]
+    return out.drop(*drop)
+
+
+def number_records(df: DataFrame, partition: Sequence[str], order: Sequence[str], name: str = "record_no") -> DataFrame:
+    """1-based running number of records within each partition by ``order`` (skew-safe)."""
+    return ordered_within(df, partition, order, number=name)
 
 
 def forward_fill(df: DataFrame, col: str, partition: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -46,28 +88,18 @@ def dominant_subset(items: DataFrame, group: str, item: str, value: str) -> Data
     by the ``k`` largest values (ties: smaller ``item`` first): rank the items
     by value and keep every rank whose preceding sum is still ``<= T/2``;
     that prefix is minimal.  The group qualifies when the prefix is shorter
-    than half the group.  Values are assumed non-negative.
+    than half the group and ``T > 0``.  Values are assumed non-negative.
 
-    The per-group ranking is a window partitioned by ``group``; the window's
-    sort spills, so a large group costs time, not memory.
+    Ranks and running sums come from :func:`ordered_within`, and group totals
+    from a grouped aggregate, so no task ever holds a whole group.
     """
-    w_order = Window.partitionBy(group).orderBy(F.col(value).desc(), F.col(item).asc())
-    w_all = Window.partitionBy(group)
-    ranked = items.select(
-        group,
-        item,
-        value,
-        F.row_number().over(w_order).alias("rank"),
-        F.coalesce(
-            F.sum(value).over(w_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
-        F.sum(value).over(w_all).alias("_total"),
-        F.count(F.lit(1)).over(w_all).alias("_n"),
-    )
-    chosen = ranked.where(2 * F.col("_before") <= F.col("_total"))
-    k = F.max("rank").over(w_all)
+    ordered = items.withColumn("_neg", -F.col(value))
+    ranked = ordered_within(ordered, [group], ["_neg", item], number="rank", running=(value, "_before"))
+    totals = items.groupBy(group).agg(F.sum(value).alias("_total"), F.count(F.lit(1)).alias("_n"))
+    chosen = ranked.join(totals, group).where(2 * F.col("_before") <= F.col("_total"))
+    sizes = chosen.groupBy(group).agg(F.max("rank").alias("_k"))
     return (
-        chosen.withColumn("_k", k)
+        chosen.join(sizes, group)
         .where((F.col("_total") > 0) & (2 * F.col("_k") < F.col("_n")))
         .select(group, item, value, F.col("rank").cast("int").alias("rank"))
     )
