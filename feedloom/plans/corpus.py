@@ -114,12 +114,15 @@ def publish_corpus_lines(spark: SparkSession, folder: str, destination: str | No
 
 
 # SQL over the raw tables (DuckDB dialect) for the count jobs.  Python's
-# whitespace set is spelled out for DuckDB's regex engine.
+# whitespace set is spelled out for DuckDB's regex engine, and the one
+# unconditional multi-character lower-case mapping (U+0130 to "i" plus
+# U+0307) is applied by hand, since DuckDB lower-cases one code point at a time.
 _WS = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+"
 
 WORD_COUNT_SQL = f"""
 SELECT word, count(*)::BIGINT AS count
-FROM (SELECT unnest(regexp_split_to_array(lower(line), '{_WS}')) AS word FROM corpus_lines)
+FROM (SELECT unnest(regexp_split_to_array(lower(replace(line, '\u0130', 'i\u0307')), '{_WS}')) AS word
+      FROM corpus_lines)
 WHERE word <> '' GROUP BY word
 """
 
