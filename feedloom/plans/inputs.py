@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.json import parse_object
 from feedloom.functions.text import utf8
+from feedloom.operators.shape import compute_once, spread
 from feedloom.sources.tables import read_parquet_table
 from feedloom.sources.topic import read_topic
 
@@ -21,13 +22,14 @@ def topic_messages(spark: SparkSession, folder: str, topic: str, streaming: bool
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Envelope rows of one topic of the message dump, plus ``text`` and the parsed object ``j``."""
     df = read_topic(spark, feed_path(folder), topic, streaming=streaming, max_files_per_trigger=max_files_per_trigger)
-    return with_json(df)
+    return with_json(spread(df))
 
 
 def with_json(messages: DataFrame) -> DataFrame:
-    """Adds ``text`` (UTF-8 value) and ``j`` (VARIANT of a JSON object, else NULL)."""
-    return messages.withColumn("text", utf8("value")).withColumn("j", parse_object(F.col("text")))
+    """Adds ``text`` (UTF-8 value) and ``j`` (VARIANT of a JSON object, else NULL), parsed once per row."""
+    return compute_once(messages, {"text": utf8("value"), "j": parse_object(utf8("value"))})
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_parquet_table(spark, folder, name)
+    """A table of the folder, spread over the session's cores when its scan is a single task."""
+    return spread(read_parquet_table(spark, folder, name))

@@ -8,11 +8,14 @@ retweeted post when that one is complete, else from the post itself.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions import json as J
 from feedloom.functions.text import keyword_tokens
+from feedloom.operators.shape import compute_once
 from feedloom.plans.inputs import table
 from feedloom.session import run_folder, unique_name
 from feedloom.sinks.tables import write_snapshot
@@ -38,7 +41,6 @@ def post_lines(spark: SparkSession, folder: str, streaming: bool = False) -> Dat
         return table(spark, folder, TABLE)
     path = f"{folder.rstrip('/')}/{TABLE}.parquet"
     schema = spark.read.parquet(path).schema
-    import os
     return spark.readStream.schema(schema).option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
@@ -72,11 +74,10 @@ def classify(lines: DataFrame) -> DataFrame:
     ``no_created_at``, ``no_text`` (neither branch complete), ``accepted``.
     The branch is chosen as a whole, so fields never mix two posts.
     """
-    j = J.parse_object(F.col("line"))
-    df = lines.withColumn("j", j)
+    df = compute_once(lines, {"j": J.parse_object(F.col("line"))})
     j = F.col("j")
-    rt_ok = _complete(j, "$.retweeted_status")
-    own_ok = _complete(j, "$")
+    df = compute_once(df, {"_rt": _complete(j, "$.retweeted_status"), "_own": _complete(j, "$")})
+    rt_ok, own_ok = F.col("_rt"), F.col("_own")
     reason = (
         F.when(F.col("line").isNull() | F.col("line").rlike(r"^(?U)[\s\x1c-\x1f]*$"), F.lit("empty"))
         .when(j.isNull(), F.lit("bad_json"))
@@ -84,9 +85,11 @@ def classify(lines: DataFrame) -> DataFrame:
         .when(~rt_ok & ~own_ok, F.lit("no_text"))
         .otherwise(F.lit("accepted"))
     )
-    chosen = F.when(rt_ok, _branch_fields(j, "$.retweeted_status")).when(own_ok, _branch_fields(j, "$"))
-    post = F.when(reason == "accepted", F.struct(J.get_string(j, "$.created_at").alias("created_at"), chosen.alias("b")))
-    return df.withColumn("reason", reason).withColumn("post", post)
+    df = compute_once(df, {"reason": reason})
+    branch = F.when(rt_ok, _branch_fields(j, "$.retweeted_status")).when(own_ok, _branch_fields(j, "$"))
+    post = F.when(F.col("reason") == "accepted",
+                  F.struct(J.get_string(j, "$.created_at").alias("created_at"), branch.alias("b")))
+    return compute_once(df, {"post": post}).drop("_rt", "_own")
 
 
 def normalize(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -181,11 +184,12 @@ def post_hashtag_heavy_hitters_approx(spark: SparkSession, folder: str) -> DataF
 
 def daily_authors(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct posting accounts per UTC day of creation (HyperLogLog++)."""
-    j = J.parse_object(F.col("line"))
-    rows = lines.select(
-        utc_date(created_instant(J.get_string(j, "$.created_at"))).alias("day"),
-        J.get_string(j, "$.user.id_str").alias("author"),
-    ).where(F.col("day").isNotNull() & F.col("author").isNotNull())
+    parsed = compute_once(lines.select("line"), {"j": J.parse_object(F.col("line"))})
+    j = F.col("j")
+    rows = compute_once(parsed, {
+        "day": utc_date(created_instant(J.get_string(j, "$.created_at"))),
+        "author": J.get_string(j, "$.user.id_str"),
+    }).where(F.col("day").isNotNull() & F.col("author").isNotNull())
     return rows.groupBy("day").agg(F.approx_count_distinct("author", rsd).cast("double").alias("approx_authors"))
 
 
@@ -201,9 +205,12 @@ def _landing_epoch(file_name: Column) -> Column:
 
 def first_copies_partial(batch: DataFrame) -> DataFrame:
     """Per post id within one batch: the first-landed copy and the copy count."""
-    j = J.parse_object(F.col("line"))
-    rows = batch.select(
-        J.get_string(j, "$.id_str").alias("id_str"),
+    parsed = compute_once(batch, {"j": J.parse_object(F.col("line"))})
+    j = F.col("j")
+    rows = compute_once(parsed, {
+        "_id": J.get_string(j, "$.id_str"),
+    }).select(
+        F.col("_id").alias("id_str"),
         F.struct(_landing_epoch(F.col("file_name")).alias("epoch"), "file_name", "line_no").alias("pos"),
         J.get_string(j, "$.created_at").alias("created_at"),
         J.get_string(j, "$.user.screen_name").alias("screen_name"),
