@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.session import shared_folder
+
 
 def ordered_within(
     df: DataFrame, group: Sequence[str], order: Sequence[str], *, number: str = "_rn",
@@ -19,14 +21,21 @@ def ordered_within(
     rows are range-partitioned by ``(group, order)``, which spreads a large
     group over several tasks; each task numbers its rows locally, and a small
     table of per-task counts (groups x tasks) supplies each task's starting
-    offset.  ``order`` must be a total order within each group.
+    offset.  ``order`` must be a total order within each group.  The
+    range-partitioned rows are checkpointed to the shared checkpoint folder
+    (one write), which also cuts the lineage.
 
     ``running=(value, name)`` also adds ``name``: the sum of ``value`` over the
     group's earlier rows (0 for the first row).
     """
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    shared_folder(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group, *order]
-    ranged = df.repartitionByRange(n, *keys).withColumn("_task", F.spark_partition_id())
+    # The range bounds are sampled from the input, whose order after a
+    # shuffle is not fixed; a recomputation could move rows to other tasks.
+    # A reliable checkpoint pins each row's task for both uses below.
+    ranged = df.repartitionByRange(n, *keys).withColumn("_task", F.spark_partition_id()).checkpoint(eager=True)
     local_w = Window.partitionBy(*group, "_task").orderBy(*order)
     local = ranged.withColumn("_local", F.row_number().over(local_w))
     aggs = [F.count(F.lit(1)).alias("_cnt")]
