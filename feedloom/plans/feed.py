@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.text import space_tokens, utf8
 from feedloom.operators.window import take_until_sentinel
 from feedloom.plans.inputs import feed_path
+from feedloom.sinks.tables import ensure_database
 from feedloom.session import run_folder, unique_name
 from feedloom.sources.topic import decode_messages, read_topic
 from feedloom.streaming.runner import land_batches, run_until_caught_up
@@ -49,7 +50,7 @@ def raw_feed_landing(spark: SparkSession, folder: str, table_name: str | None =
     """
     work = run_folder(spark, "raw_feed_landing")
     table_name = table_name or f"feedloom.{unique_name('raw_feed')}"
-    spark.sql("CREATE DATABASE IF NOT EXISTS feedloom")
+    ensure_database(spark, "feedloom")
     stream = read_topic(spark, feed_path(folder), streaming=True).select(
         "topic", "partition", "offset", "timestamp", utf8("value").alias("value")
     )
@@ -79,7 +80,7 @@ def text_stream_until_sentinel(spark: SparkSession, folder: str, table_name: str
     """Stream form: the cut-off of each partition persists across batches and restarts."""
     work = run_folder(spark, "text_stream_until_sentinel")
     table_name = table_name or f"feedloom.{unique_name('text_until_sentinel')}"
-    spark.sql("CREATE DATABASE IF NOT EXISTS feedloom")
+    ensure_database(spark, "feedloom")
     stream = text_lines(read_topic(spark, feed_path(folder), TEXT_TOPIC, streaming=True,
                                    max_files_per_trigger=max_files_per_trigger))
     return stream_until_sentinel(stream, "line", table_name, checkpoint or f"{work}/checkpoint", SENTINEL)
@@ -105,7 +106,7 @@ def stream_word_count(spark: SparkSession, folder: str, table_name: str | None =
     """
     work = run_folder(spark, "stream_word_count")
     table_name = table_name or f"feedloom.{unique_name('stream_word_count')}"
-    spark.sql("CREATE DATABASE IF NOT EXISTS feedloom")
+    ensure_database(spark, "feedloom")
     stream = text_lines(read_topic(spark, feed_path(folder), TEXT_TOPIC, streaming=True,
                                    max_files_per_trigger=max_files_per_trigger))
     land_batches(stream, lambda b: (slice_token_counts(b), None), table_name,
@@ -121,7 +122,7 @@ def stream_batch_preview(spark: SparkSession, folder: str, transform=None, table
     """
     work = run_folder(spark, "stream_batch_preview")
     table_name = table_name or f"feedloom.{unique_name('batch_preview')}"
-    spark.sql("CREATE DATABASE IF NOT EXISTS feedloom")
+    ensure_database(spark, "feedloom")
     stream = read_topic(spark, feed_path(folder), streaming=True)
     fn = transform or decode_messages
     sample = fn(read_topic(spark, feed_path(folder)).limit(0))

@@ -8,8 +8,6 @@ retweeted post when that one is complete, else from the post itself.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +15,11 @@ from feedloom.functions import json as J
 from feedloom.functions.text import keyword_tokens
 from feedloom.operators.shape import compute_once
 from feedloom.plans.inputs import table
+from feedloom.sinks.tables import ensure_database
 from feedloom.session import run_folder, unique_name
 from feedloom.sinks.tables import write_snapshot
 from feedloom.sinks.topic import envelope, publish, read_published
+from feedloom.sources.tables import stream_parquet
 from feedloom.streaming.runner import land_batches, run_until_caught_up
 
 TABLE = "post_lines"
@@ -39,9 +39,7 @@ CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 def post_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     if not streaming:
         return table(spark, folder, TABLE)
-    path = f"{folder.rstrip('/')}/{TABLE}.parquet"
-    schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return stream_parquet(spark, f"{folder.rstrip('/')}/{TABLE}.parquet")
 
 
 def _complete(j: Column, prefix: str) -> Column:
@@ -232,7 +230,7 @@ def post_dedup_by_id(spark: SparkSession, folder: str, table_name: str | None =
     """
     work = run_folder(spark, "post_dedup_by_id")
     table_name = table_name or f"feedloom.{unique_name('post_seen_ids')}"
-    spark.sql("CREATE DATABASE IF NOT EXISTS feedloom")
+    ensure_database(spark, "feedloom")
     ddl = ("id_str string, first struct<pos:struct<epoch:bigint,file_name:string,line_no:bigint>,"
            "created_at:string,screen_name:string>, n_copies bigint")
     land_batches(post_lines(spark, folder, streaming=True), lambda b: (first_copies_partial(b), None),
@@ -260,7 +258,7 @@ def post_hourly_hashtag_trends(spark: SparkSession, folder: str, table_name: str
     """Tag counts per hour of creation, updated batch by batch; late posts count in their own hour."""
     work = run_folder(spark, "post_hourly_hashtag_trends")
     table_name = table_name or f"feedloom.{unique_name('post_hourly_tags')}"
-    spark.sql("CREATE DATABASE IF NOT EXISTS feedloom")
+    ensure_database(spark, "feedloom")
     land_batches(post_lines(spark, folder, streaming=True), lambda b: (hourly_tag_partial(b), None),
                  table_name, "hour timestamp, tag string, posts bigint", checkpoint or f"{work}/checkpoint")
     return spark.table(table_name).groupBy("hour", "tag").agg(F.sum("posts").cast("long").alias("posts"))
@@ -306,7 +304,7 @@ def post_relay_stream(spark: SparkSession, folder: str, topic_folder: str | None
     work = run_folder(spark, "post_relay_stream")
     topic_folder = topic_folder or f"{work}/topic"
     counts_table = f"feedloom.{unique_name('post_relay_rejects')}"
-    spark.sql("CREATE DATABASE IF NOT EXISTS feedloom")
+    ensure_database(spark, "feedloom")
 
     def relay(batch: DataFrame, batch_id: int):
         c = classify(batch)

@@ -11,15 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from feedloom.session import shared_folder
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """``CREATE DATABASE IF NOT EXISTS``, optionally at a given location."""
-    loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{loc}")
+    """``CREATE DATABASE IF NOT EXISTS``; a new database lives in the shared folder.
+
+    An existing database is used as it is.  A new one defaults to
+    ``<shared folder>/warehouse/<database>.db`` rather than the session's
+    warehouse, which is a local relative folder unless configured.
+    """
+    if spark.catalog.databaseExists(database):
+        return
+    loc = location or f"{shared_folder(spark)}/warehouse/{database}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{loc}'")
 
 
 def reset_table(spark: SparkSession, table: str, schema: StructType | str, location: str | None = None,
@@ -34,6 +43,8 @@ def reset_table(spark: SparkSession, table: str, schema: StructType | str, locat
 def create_table(spark: SparkSession, table: str, schema: StructType | str, location: str | None = None,
                  partition_by: list[str] | None = None) -> None:
     """Create an empty Parquet table if it does not exist yet."""
+    if "." in table:
+        ensure_database(spark, table.split(".")[0])
     ddl = schema if isinstance(schema, str) else schema.toDDL()
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     loc = f" LOCATION '{location}'" if location else ""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,3 +15,19 @@ def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Full scan of a catalog table."""
     return spark.table(name)
+
+
+def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of a Parquet table stored as one file or as a folder of files.
+
+    A single file is streamed from its folder with a file-name filter; the
+    schema is taken from the data once, before the query starts.
+    """
+    p = path.rstrip("/")
+    schema = spark.read.parquet(p).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if p.endswith(".parquet") and not os.path.isdir(p.removeprefix("file:")):
+        return reader.option("pathGlobFilter", os.path.basename(p)).parquet(os.path.dirname(p))
+    return reader.parquet(p)

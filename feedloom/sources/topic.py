@@ -10,12 +10,11 @@ the classpath.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import utf8
+from feedloom.sources.tables import stream_parquet
 
 ENVELOPE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
@@ -25,25 +24,10 @@ def utc_instant(ts: Column) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ts.cast("timestamp_ntz")).cast("timestamp")
 
 
-def _split_file(path: str) -> tuple[str, str | None]:
-    """Folder and file-name filter for a path that may name a single file."""
-    p = path.rstrip("/")
-    if p.endswith(".parquet") and not os.path.isdir(p.removeprefix("file:")):
-        return os.path.dirname(p), os.path.basename(p)
-    return p, None
-
-
 def _read_files(spark: SparkSession, path: str, streaming: bool, max_files: int | None) -> DataFrame:
-    folder, name = _split_file(path)
     if not streaming:
         return spark.read.parquet(path)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return stream_parquet(spark, path, max_files)
 
 
 def _read_kafka(spark: SparkSession, servers: str, topic: str, streaming: bool, options: dict | None) -> DataFrame:
