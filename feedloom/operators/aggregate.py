@@ -121,3 +121,11 @@ def profile_keys(objects: DataFrame, map_col: str = "m") -> DataFrame:
 def ranked(df: DataFrame, order: Sequence[Column], rank_name: str = "rank") -> DataFrame:
     """Adds a 1-based ``rank_name`` by a total order over a small, already aggregated result."""
     return df.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def count_totals(df: DataFrame, array_col: str | None = None) -> DataFrame:
+    """One row: the number of records and, with ``array_col``, the total number of its elements."""
+    aggs = [F.count(F.lit(1)).alias("records")]
+    if array_col:
+        aggs.append(F.coalesce(F.sum(F.size(F.coalesce(F.col(array_col), F.array()))), F.lit(0)).cast("long").alias("elements"))
+    return df.agg(*aggs)

@@ -33,6 +33,12 @@ def envelope(df: DataFrame, topic: str, value: Column, key: Column | None = None
     )
 
 
+def json_messages(df: DataFrame, topic: str, key: Column | None = None) -> DataFrame:
+    """One JSON message per record, every column kept, nulls included."""
+    value = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    return envelope(df, topic, value, key)
+
+
 def publish(messages: DataFrame, destination: str, *, transport: str = "files", batch_id: int = 0,
             options: Mapping[str, str] | None = None) -> None:
     """Write envelope rows (from :func:`envelope`) to the topic."""

@@ -19,3 +19,22 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str, st
     lines = read_text_lines(spark, path, streaming)
     parsed = lines.select("file_name", F.from_json("line", schema).alias("r"), F.json_object_keys("line").alias("k"))
     return parsed.where(F.col("k").isNotNull()).select("file_name", "r.*")
+
+
+def read_response_archive(spark: SparkSession, path: str, records_path: str) -> DataFrame:
+    """Files each holding a JSON array of response pages; one row per nested record.
+
+    Each file is read whole (one row per file, bounded by the file's size),
+    parsed once, and its pages and their records are exploded with their
+    positions: ``file_name, page, position, record`` where ``record`` is
+    the record's JSON text.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), F.try_parse_json("value").alias("j")
+    )
+    pages = files.select("file_name", F.posexplode(F.try_variant_get("j", "$", "array<variant>")).alias("page", "p"))
+    recs = pages.select(
+        "file_name", "page", F.posexplode(F.try_variant_get("p", f"$.{records_path}", "array<variant>")).alias("position", "r")
+    )
+    return recs.select("file_name", (F.col("page") + 1).alias("page"), (F.col("position") + 1).alias("position"),
+                       F.to_json("r").alias("record"))
