@@ -35,7 +35,7 @@ def test_fetched_pages_feed_the_ingest(spark):
             json.dump(body, f)
     urls = [(f"file://{folder}/search?term=tea&limit=2&offset={off}",) for off in (0, 2, 4)]
     log = fetch_urls(spark.createDataFrame(urls, "url string"), api="business_search").persist()
-    assert sorted((r["status"], r["error"] is None) for r in log.collect()) == [(None, False), (200, True), (200, True)]
+    assert sorted((r["status"] or 0, r["error"] is None) for r in log.collect()) == [(0, False), (200, True), (200, True)]
     recs = search_records(log.drop("error"))
     got = sorted((r["page_offset"], r["position"], r["record_no"], r["business_id"]) for r in recs.collect())
     assert [g[3] for g in got] == ["a", "b", "c"] and [g[2] for g in got] == [1, 2, 3]
