@@ -121,3 +121,33 @@ def union_batches(dfs: Sequence[DataFrame]) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d, allowMissingColumns=True)
     return out
+
+
+def parse_json(df: DataFrame, text_col: str, schema: StructType | str, keep: Sequence[str] = ()) -> DataFrame:
+    """Parse ``text_col`` with a declared schema and promote its fields to columns.
+
+    Absent fields are NULL.  ``_corrupt`` is true when the text is not a
+    JSON object (empty, broken, or another JSON type), so callers can route
+    such rows aside instead of mistaking an all-NULL row for data.
+    """
+    parsed = compute_once(df, {
+        "_r": F.from_json(F.col(text_col), schema),
+        "_corrupt": F.json_object_keys(F.col(text_col)).isNull(),
+    })
+    return parsed.select(*keep, "_r.*", "_corrupt")
+
+
+def quarantine(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Split rows by the first failing rule: ``(accepted, rejected, counts)``.
+
+    ``rules`` are ``(reason, failed_condition)`` pairs tried in order.
+    ``rejected`` keeps every rejected row with its ``reason``; ``counts`` has
+    one row per reason, ``accepted`` included.
+    """
+    reason = F.lit("accepted")
+    for name, failed in reversed(list(rules)):
+        reason = F.when(F.coalesce(failed, F.lit(False)), F.lit(name)).otherwise(reason)
+    tagged = compute_once(df, {"reason": reason})
+    counts = tagged.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    return (tagged.where(F.col("reason") == "accepted").drop("reason"),
+            tagged.where(F.col("reason") != "accepted"), counts)

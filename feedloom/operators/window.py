@@ -117,3 +117,26 @@ def dominant_subset(items: DataFrame, group: str, item: str, value: str) -> Data
 def complement(df: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose ``keys`` are not in ``chosen``."""
     return df.join(chosen.select(*keys), list(keys), "left_anti")
+
+
+def sorted_head(df: DataFrame, order: Sequence[Column], n: int | None = None, rank: str = "rank") -> DataFrame:
+    """Rows in a total ``order``, the first ``n`` when given, numbered from 1.
+
+    With ``n`` Spark plans a top-k (each task keeps its best ``n``), so
+    nothing larger than ``n`` rows per task moves; without it the numbering
+    is the skew-safe :func:`ordered_within` over the whole frame.
+    """
+    if n is None:
+        tmp = df.select("*", *[o.alias(f"_o{i}") for i, o in enumerate(order)])
+        keys = [f"_o{i}" for i in range(len(order))]
+        return ordered_within(tmp, [], keys, number=rank).drop(*keys)
+    top = df.orderBy(*order).limit(n)
+    return top.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def series_by_group(df: DataFrame, group: str, x: Column, y: Column, order: Sequence[str], position: str = "position") -> DataFrame:
+    """Aligned ``(x, y)`` points per group in ``order``; rows missing the group, x or y are left out."""
+    pts = df.select(F.col(group), *order, x.alias("x"), y.alias("y")).where(
+        F.col(group).isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull()
+    )
+    return ordered_within(pts, [group], list(order), number=position).select(group, position, "x", "y")

@@ -21,7 +21,7 @@ from feedloom.session import run_folder, unique_name
 from feedloom.sinks.tables import write_snapshot
 from feedloom.sources.responses import drop_params, latest_per_url, url_param
 from feedloom.sources.topic import read_topic
-from feedloom.streaming.runner import land_batches
+from feedloom.streaming.runner import land_batches, stamp_batch_id
 
 TOPIC = "plant-feed"
 ORDER = ["timestamp", "partition", "offset"]
@@ -335,8 +335,6 @@ def plants_to_table(spark: SparkSession, folder: str, table_name: str | None = N
     ``<table>_rejects`` with their reason.  Each batch replaces its own
     partition, and the checkpoint resumes the stream after a stop.
     """
-    from pyspark.sql import Window
-
     work = run_folder(spark, "plants_to_table")
     table_name = table_name or f"feedloom.{unique_name('plants')}"
     stream = with_json(read_topic(spark, feed_path(folder), TOPIC, streaming=True,
@@ -349,9 +347,7 @@ def plants_to_table(spark: SparkSession, folder: str, table_name: str | None = N
 
     land_batches(stream, transform, table_name, FLAT_SCHEMA, checkpoint or f"{work}/checkpoint",
                  reject_table=f"{table_name}_rejects", reject_schema="partition int, offset bigint, reason string")
-    landed = spark.table(table_name)
-    ids = landed.select("batch_id").distinct().withColumn("id", F.dense_rank().over(Window.orderBy("batch_id")).cast("long"))
-    return landed.join(F.broadcast(ids), "batch_id").select("id", *[c for c in landed.columns if c != "batch_id"])
+    return stamp_batch_id(spark.table(table_name))
 
 
 # ---------------------------------------------------------------- list and detail responses

@@ -3,7 +3,7 @@ snapshots, album popularity subsets and per-year quantiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions import json as J
@@ -15,7 +15,7 @@ from feedloom.sinks.files import read_json, write_json
 from feedloom.sinks.tables import write_snapshot
 from feedloom.sources.responses import latest_per_url, url_param
 from feedloom.sources.topic import read_topic
-from feedloom.streaming.runner import land_batches
+from feedloom.streaming.runner import land_batches, stamp_batch_id
 
 TOPIC = "track-feed"
 
@@ -165,12 +165,7 @@ def track_flatten_to_table(spark: SparkSession, folder: str, table_name: str | N
 
     land_batches(stream, transform, table_name, FLAT_SCHEMA, checkpoint or f"{work}/checkpoint",
                  reject_table=f"{table_name}_rejects", reject_schema="partition int, offset bigint, reason string")
-    landed = spark.table(table_name)
-    ids = landed.select("batch_id").distinct().withColumn(
-        "id", F.dense_rank().over(Window.orderBy("batch_id")).cast("long")
-    )
-    flat_cols = [c for c in landed.columns if c != "batch_id"]
-    return landed.join(F.broadcast(ids), "batch_id").select("id", *flat_cols)
+    return stamp_batch_id(spark.table(table_name))
 
 
 def winners(messages: DataFrame) -> DataFrame:

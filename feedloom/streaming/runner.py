@@ -82,3 +82,24 @@ def land_batches(
     if not trigger:
         run_until_caught_up(query)
     return query
+
+
+def stamp_batch_id(landed: DataFrame, batch_column: str = "batch_id", name: str = "id") -> DataFrame:
+    """Adds ``name``: the 1-based rank of each row's micro-batch among the landed batches.
+
+    Batch ids can have gaps (empty batches land nothing); the rank is gapless.
+    The distinct batch ids are few (one per micro-batch), so they are
+    broadcast back.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    ids = landed.select(batch_column).distinct().withColumn(
+        name, F.dense_rank().over(Window.orderBy(batch_column)).cast("long"))
+    return landed.join(F.broadcast(ids), batch_column).select(name, *[c for c in landed.columns if c != batch_column])
+
+
+def for_each_batch(stream: DataFrame, transform, table: str, table_schema: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Apply ``transform`` to every non-empty micro-batch and store its result per batch."""
+    return land_batches(stream, lambda b: (transform(b), None), table, table_schema, checkpoint, trigger=trigger)

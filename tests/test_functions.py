@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedloom.functions import json as J
 from feedloom.functions.numbers import pct_half_up, pct_text
 from feedloom.functions.text import (
-    first_token, keyword_tokens, parse_list_string, repair_entities, space_tokens, utf8, words,
+    first_token, keyword_tokens, parse_list_string, repair_entities, space_tokens, utf8,
 )
 from feedloom.operators.aggregate import word_count, word_count_raw
 

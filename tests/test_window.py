@@ -2,7 +2,6 @@ from itertools import combinations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from feedloom.operators.aggregate import latest_by_key
 from feedloom.operators.window import complement, dominant_subset, forward_fill, ordered_within, take_until_sentinel
