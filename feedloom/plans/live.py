@@ -20,11 +20,20 @@ from feedloom.functions import json as J
 from feedloom.plans import listings
 from feedloom.plans.inputs import table
 from feedloom.sources.responses import drop_params, url_param
+from feedloom.session import run_folder
 from feedloom.sources.web import fetch_urls, numbered_page_urls, offset_page_urls
 
 ORIGIN_AND_PATH = r"^([^?#]*)"
 
 
+def record(spark: SparkSession, log: DataFrame, job: str) -> DataFrame:
+    """Land a fetch log in the shared folder and return it: each request is made once,
+    and later reads see the recorded responses instead of fetching again."""
+    path = f"{run_folder(spark, job)}/responses"
+    log.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def recorded_urls(spark: SparkSession, folder: str, api: str) -> DataFrame:
     return table(spark, folder, "api_responses").where(F.col("api") == api).select("url").distinct()
 
@@ -44,7 +53,7 @@ def business_search_live_fetch(spark: SparkSession, folder: str, headers: Mappin
         requests = part if requests is None else requests.unionByName(part)
     if requests is None:
         return spark.createDataFrame([], "request_id long, api string, url string, status int, fetched_at timestamp, body string, error string")
-    return fetch_urls(requests, api="business_search", headers=headers)
+    return record(spark, fetch_urls(requests, api="business_search", headers=headers), "business_search_live_fetch")
 
 
 def track_search_live_fetch(spark: SparkSession, folder: str, headers: Mapping[str, str] | None = None,
@@ -54,27 +63,29 @@ def track_search_live_fetch(spark: SparkSession, folder: str, headers: Mapping[s
     requests = bases.select("base", F.explode(F.array(*[F.lit(c) for c in string.ascii_lowercase])).alias("q")).select(
         F.concat("base", F.lit("?q="), "q", F.lit(f"&type=track&limit={limit}&offset=0")).alias("url")
     )
-    return fetch_urls(requests, api="track_search", headers=headers)
+    return record(spark, fetch_urls(requests, api="track_search", headers=headers), "track_search_live_fetch")
 
 
 def plant_live_fetch(spark: SparkSession, folder: str, headers: Mapping[str, str] | None = None,
                      max_pages: int = 20) -> DataFrame:
     """Read each recorded plant listing page by page, then fetch every listed plant's detail."""
     lists = recorded_urls(spark, folder, "plant_list").select(drop_params(F.col("url"), ["page"]).alias("list_url")).distinct()
-    pages = fetch_urls(numbered_page_urls(lists, F.col("list_url"), max_pages), api="plant_list", headers=headers).persist()
+    pages = record(spark, fetch_urls(numbered_page_urls(lists, F.col("list_url"), max_pages), api="plant_list",
+                                     headers=headers), "plant_live_fetch_lists")
     items = pages.where(F.col("status") == 200).select(
         F.regexp_extract("url", r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)", 1).alias("origin"),
         F.explode(J.get_array(J.parse_object(F.col("body")), "$.data", "variant")).alias("e"),
     )
     links = items.select(F.concat("origin", J.get_string(F.col("e"), "$.links.plant")).alias("url")).where(
         F.col("url").isNotNull()).distinct()
-    details = fetch_urls(links, api="plant_detail", headers=headers)
+    details = record(spark, fetch_urls(links, api="plant_detail", headers=headers), "plant_live_fetch_details")
     return pages.unionByName(details)
 
 
 def listing_live_fetch(spark: SparkSession, folder: str, headers: Mapping[str, str] | None = None) -> DataFrame:
     """Fetch every recorded listing page again and extract its deal tiles."""
     urls = table(spark, folder, listings.TABLE).select("url").distinct()
-    fetched = fetch_urls(urls, api="listing_page", headers=headers).where(F.col("status") == 200)
+    fetched = record(spark, fetch_urls(urls, api="listing_page", headers=headers), "listing_live_fetch")
+    fetched = fetched.where(F.col("status") == 200)
     pages = fetched.select(F.col("request_id").alias("page_id"), F.col("body").alias("html"))
     return listings.tiles(pages)

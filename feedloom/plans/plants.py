@@ -194,7 +194,6 @@ def name_search(messages: DataFrame, query: str) -> DataFrame:
     hits = records(messages).select(
         *ORDER, names.alias("names"), j.alias("j")
     ).where(F.exists("names", lambda x: F.contains(F.lower(x), q)))
-    hits = hits.persist()
     n_hits = hits.count()
     if n_hits == 0:
         return hits.select(*_search_columns(F.lit(None), F.lit(None), "few")).limit(0)

@@ -168,11 +168,11 @@ def heavy_hitters(posts: DataFrame, share: float = 0.005) -> DataFrame:
     """Tags whose uses reach ``share`` of all tag uses, with their counts.
 
     Counts are exact (a grouped count with map-side combining); the total is
-    one scalar aggregate, applied as a literal threshold.
+    one scalar count, applied as a literal threshold.
     """
     tags = posts.select(F.explode(_lower_tags(posts)).alias("tag"))
-    counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("uses")).persist()
-    total = counts.agg(F.sum("uses")).first()[0] or 0
+    total = tags.count()
+    counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("uses"))
     return counts.where(F.col("uses") >= F.lit(share * total)).select("tag", F.col("uses").cast("double").alias("approx_uses"))
 
 

@@ -224,7 +224,7 @@ def track_popularity_dominant_subset(spark: SparkSession, folder: str) -> DataFr
 
 def track_popularity_complement(spark: SparkSession, folder: str) -> DataFrame:
     """Per album with a dominant subset, the tracks outside it."""
-    tracks = album_tracks(track_messages(spark, folder)).persist()
+    tracks = album_tracks(track_messages(spark, folder))
     chosen = dominant_subset(tracks, "album_id", "track_id", "popularity")
     qualifying = chosen.select("album_id").distinct()
     return complement(tracks.join(qualifying, "album_id", "left_semi"), chosen, ["album_id", "track_id"])
