@@ -50,6 +50,27 @@ def keyword_tokens(text: Column | str) -> Column:
     return F.array_remove(F.split(F.lower(_col(text)), r"(?U)[^\p{L}\p{N}_]+"), "")
 
 
+def tokenize(text: Column | str, mode: str = "words") -> Column:
+    """Tokens of a string column.
+
+    ``words``: lower-cased, split on runs of white space, no empty tokens;
+    ``spaces``: split on every single space, case and empty tokens kept;
+    ``lines``: split on newlines (a text into its lines, empty lines kept).
+    """
+    if mode == "words":
+        return words(text)
+    if mode == "spaces":
+        return space_tokens(text)
+    if mode == "lines":
+        return F.split(_col(text), "\n", -1)
+    raise ValueError(f"unknown tokenize mode {mode!r}")
+
+
+def pluck(arr: Column | str, field: str) -> Column:
+    """One field of every struct in an array, keeping order, length and NULL elements."""
+    return _col(arr).getField(field)
+
+
 def first_token(text: Column | str) -> Column:
     """First white-space separated token, or NULL when there is none."""
     tok = F.regexp_extract(_col(text), NON_WHITESPACE_RUN, 0)

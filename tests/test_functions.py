@@ -100,3 +100,12 @@ def test_top_level_text_map(spark):
     df = spark.createDataFrame([('{"a": null, "b": "x", "c": [1, 2], "d": {"e": 1.50}}',)], "t string")
     m = df.select(J.top_level_text("t").alias("m")).first()["m"]
     assert m["a"] is None and m["b"] == "x" and m["c"] == "[1,2]" and m["d"] == '{"e":1.5}'
+
+
+def test_tokenize_modes_and_pluck(spark):
+    from feedloom.functions.text import pluck, tokenize
+    assert one(spark, tokenize("v", "words"), "A  b") == ["a", "b"]
+    assert one(spark, tokenize("v", "spaces"), "A  b") == ["A", "", "b"]
+    assert one(spark, tokenize("v", "lines"), "x\n\ny") == ["x", "", "y"]
+    df = spark.createDataFrame([([("a", 1), None, ("b", None)],)], "v array<struct<n:string,k:int>>")
+    assert df.select(pluck("v", "n")).first()[0] == ["a", None, "b"]
