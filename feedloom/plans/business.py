@@ -6,6 +6,8 @@ topic and as pages of search results in the recorded API responses.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -168,8 +170,6 @@ def inferred_ddl(objects: DataFrame) -> str | None:
     only the schema string reaches the driver.  Nulls type as string and
     mixed types widen to string.
     """
-    import re
-
     row = objects.agg(F.schema_of_variant_agg(F.try_parse_json("text")).alias("s")).first()
     s = row["s"] if row else None
     if not s or not s.startswith("OBJECT<"):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions import json as J
 from feedloom.functions.text import head_elements, midpoint
-from feedloom.operators.aggregate import category_share, range_by_group, share_labels
+from feedloom.operators.aggregate import category_share, range_by_group, ranked, share_labels
 from feedloom.operators.window import ordered_within
 from feedloom.plans.inputs import feed_path, table, topic_messages, with_json
 from feedloom.session import run_folder, unique_name
@@ -171,7 +171,6 @@ def sorted_head(messages: DataFrame, n: int = 20) -> DataFrame:
     )
     order = [F.col("id").asc_nulls_last(), *[F.col(c).asc() for c in ORDER]]
     top = rows.orderBy(*order).limit(n)
-    from feedloom.operators.aggregate import ranked
     return ranked(top, order).select("rank", "id", "common_name", "scientific_name")
 
 
@@ -198,7 +197,6 @@ def name_search(messages: DataFrame, query: str) -> DataFrame:
     if n_hits == 0:
         return hits.select(*_search_columns(F.lit(None), F.lit(None), "few")).limit(0)
     first = hits.orderBy(*ORDER).limit(20)
-    from feedloom.operators.aggregate import ranked
     first = ranked(first, [F.col(c) for c in ORDER], "hit_rank")
     tier = "few" if n_hits <= 5 else "many"
     return first.select(*_search_columns(F.lit(n_hits), F.col("hit_rank"), tier))
