@@ -234,70 +234,102 @@ def plant_name_search(spark: SparkSession, folder: str, query: str = "rose ") ->
 
 # ---------------------------------------------------------------- flattened table
 
-def _strings(j: Column, path: str) -> Column:
-    return J.get_strings(j, path)
+# The shape of a plant record as far as the flattened table reads it.  Scalar
+# leaves are read as text and typed afterwards, so a measure sent as text
+# still reads as a number and a value of an unexpected type nulls only its
+# own field.
+_IMAGES = "array<struct<image_url:string>>"
+PLANT_SHAPE = (
+    "struct<common_name:string,scientific_name:string,family_common_name:string,vegetable:string,image_url:string,"
+    "main_species:struct<duration:array<string>,edible:string,edible_part:array<string>,family:string,genus:string,"
+    f"rank:string,images:struct<fruit:{_IMAGES},flower:{_IMAGES},habit:{_IMAGES},leaf:{_IMAGES}>,"
+    "common_names:struct<en:array<string>,eng:array<string>>,distribution:struct<native:array<string>,"
+    "introduced:array<string>>,flower:struct<color:array<string>,conspicuous:string>,foliage:struct<color:array<string>>,"
+    "fruit_or_seed:struct<color:array<string>,seed_persistence:string>,specifications:struct<ligneous_type:string,"
+    "growth_form:string,growth_habit:string,growth_rate:string,average_height:struct<cm:string>,"
+    "maximum_height:struct<cm:string>,nitrogen_fixation:string,shape_and_orientation:string,toxicity:string>,"
+    "growth:struct<description:string,sowing:string,days_to_harvest:string,row_spacing:struct<cm:string>,"
+    "ph_maximum:string,ph_minimum:string,atmospheric_humidity:string,growth_months:array<string>,"
+    "bloom_months:array<string>,fruit_months:array<string>,minimum_precipitation:struct<mm:string>,"
+    "maximum_precipitation:struct<mm:string>,minimum_root_depth:struct<cm:string>,minimum_temperature:struct<deg_c:string>,"
+    "maximum_temperature:struct<deg_c:string>,soil_nutriments:string,soil_salinity:string,soil_texture:string,"
+    "soil_humidity:string>>>"
+)
+
+
+def _bool(c: Column) -> Column:
+    return F.when(c == "true", F.lit(True)).when(c == "false", F.lit(False))
+
+
+def _num(c: Column) -> Column:
+    return F.trim(c).try_cast("double")
+
+
+def _int(c: Column) -> Column:
+    return F.trim(c).try_cast("bigint")
 
 
 def flatten_columns(j: Column) -> list[Column]:
-    """The 51 flattened plant fields, in table order.
+    """The 51 flattened plant fields, in table order, from one cast of the record.
 
     Optional parts (images, names, distribution, measures) come out NULL when
     absent; English names fall back from ``en`` to ``eng``.
     """
-    names, _ = english_names(j)
+    r = F.try_variant_get(j, "$", PLANT_SHAPE)
+    m, sp, g = r["main_species"], r["main_species"]["specifications"], r["main_species"]["growth"]
+    img = m["images"]
     cols = [
-        ("common_name", J.get_string(j, "$.common_name")),
-        ("scientific_name", J.get_string(j, "$.scientific_name")),
-        ("family_common_name", J.get_string(j, "$.family_common_name")),
-        ("vegetable", J.get_bool(j, "$.vegetable")),
-        ("plant_image_url", J.get_string(j, "$.image_url")),
-        ("duration", _strings(j, f"{M}.duration")),
-        ("edible", J.get_bool(j, f"{M}.edible")),
-        ("edible_part", _strings(j, f"{M}.edible_part")),
-        ("family", J.get_string(j, f"{M}.family")),
-        ("genus", J.get_string(j, f"{M}.genus")),
-        ("rank", J.get_string(j, f"{M}.rank")),
-        ("fruit_image_url", J.pluck_strings(j, f"{M}.images.fruit", "image_url")),
-        ("flower_image_url", J.pluck_strings(j, f"{M}.images.flower", "image_url")),
-        ("habit_image_url", J.pluck_strings(j, f"{M}.images.habit", "image_url")),
-        ("leaf_image_url", J.pluck_strings(j, f"{M}.images.leaf", "image_url")),
-        ("en", names),
-        ("native", _strings(j, f"{M}.distribution.native")),
-        ("introduced", _strings(j, f"{M}.distribution.introduced")),
-        ("flower_color", _strings(j, f"{M}.flower.color")),
-        ("flower_conspicuous", J.get_bool(j, f"{M}.flower.conspicuous")),
-        ("foliage_color", _strings(j, f"{M}.foliage.color")),
-        ("fruit_or_seed_color", _strings(j, f"{M}.fruit_or_seed.color")),
-        ("seed_persistence", J.get_bool(j, f"{M}.fruit_or_seed.seed_persistence")),
-        ("ligneous_type", J.get_string(j, f"{S}.ligneous_type")),
-        ("growth_form", J.get_string(j, f"{S}.growth_form")),
-        ("growth_habit", J.get_string(j, f"{S}.growth_habit")),
-        ("growth_rate", J.get_string(j, f"{S}.growth_rate")),
-        ("average_height_cm", J.get_measure(j, f"{S}.average_height.cm")),
-        ("maximum_height_cm", J.get_measure(j, f"{S}.maximum_height.cm")),
-        ("nitrogen_fixation", J.get_string(j, f"{S}.nitrogen_fixation")),
-        ("shape_and_orientation", J.get_string(j, f"{S}.shape_and_orientation")),
-        ("toxicity", J.get_string(j, f"{S}.toxicity")),
-        ("description", J.get_string(j, f"{G}.description")),
-        ("sowing", J.get_string(j, f"{G}.sowing")),
-        ("days_to_harvest", J.get_measure(j, f"{G}.days_to_harvest")),
-        ("row_spacing", F.when(J.is_obj(j, f"{G}.row_spacing"),
-                               F.struct(J.get_measure(j, f"{G}.row_spacing.cm").alias("cm")))),
-        ("ph_maximum", J.get_measure(j, f"{G}.ph_maximum")),
-        ("ph_minimum", J.get_measure(j, f"{G}.ph_minimum")),
-        ("atmospheric_humidity", J.get_long(j, f"{G}.atmospheric_humidity")),
-        ("growth_months", _strings(j, f"{G}.growth_months")),
-        ("bloom_months", _strings(j, f"{G}.bloom_months")),
-        ("fruit_months", _strings(j, f"{G}.fruit_months")),
-        ("minimum_precipitation_mm", J.get_measure(j, f"{G}.minimum_precipitation.mm")),
-        ("maximum_precipitation_mm", J.get_measure(j, f"{G}.maximum_precipitation.mm")),
-        ("minimum_root_depth_cm", J.get_measure(j, f"{G}.minimum_root_depth.cm")),
-        ("minimum_temperature_deg_c", J.get_measure(j, f"{G}.minimum_temperature.deg_c")),
-        ("maximum_temperature_deg_c", J.get_measure(j, f"{G}.maximum_temperature.deg_c")),
-        ("soil_nutriments", J.get_long(j, f"{G}.soil_nutriments")),
-        ("soil_salinity", J.get_long(j, f"{G}.soil_salinity")),
-        ("soil_texture", J.get_long(j, f"{G}.soil_texture")),
-        ("soil_humidity", J.get_long(j, f"{G}.soil_humidity")),
+        ("common_name", r["common_name"]),
+        ("scientific_name", r["scientific_name"]),
+        ("family_common_name", r["family_common_name"]),
+        ("vegetable", _bool(r["vegetable"])),
+        ("plant_image_url", r["image_url"]),
+        ("duration", m["duration"]),
+        ("edible", _bool(m["edible"])),
+        ("edible_part", m["edible_part"]),
+        ("family", m["family"]),
+        ("genus", m["genus"]),
+        ("rank", m["rank"]),
+        ("fruit_image_url", img["fruit"]["image_url"]),
+        ("flower_image_url", img["flower"]["image_url"]),
+        ("habit_image_url", img["habit"]["image_url"]),
+        ("leaf_image_url", img["leaf"]["image_url"]),
+        ("en", F.coalesce(m["common_names"]["en"], m["common_names"]["eng"])),
+        ("native", m["distribution"]["native"]),
+        ("introduced", m["distribution"]["introduced"]),
+        ("flower_color", m["flower"]["color"]),
+        ("flower_conspicuous", _bool(m["flower"]["conspicuous"])),
+        ("foliage_color", m["foliage"]["color"]),
+        ("fruit_or_seed_color", m["fruit_or_seed"]["color"]),
+        ("seed_persistence", _bool(m["fruit_or_seed"]["seed_persistence"])),
+        ("ligneous_type", sp["ligneous_type"]),
+        ("growth_form", sp["growth_form"]),
+        ("growth_habit", sp["growth_habit"]),
+        ("growth_rate", sp["growth_rate"]),
+        ("average_height_cm", _num(sp["average_height"]["cm"])),
+        ("maximum_height_cm", _num(sp["maximum_height"]["cm"])),
+        ("nitrogen_fixation", sp["nitrogen_fixation"]),
+        ("shape_and_orientation", sp["shape_and_orientation"]),
+        ("toxicity", sp["toxicity"]),
+        ("description", g["description"]),
+        ("sowing", g["sowing"]),
+        ("days_to_harvest", _num(g["days_to_harvest"])),
+        ("row_spacing", F.when(g["row_spacing"].isNotNull(), F.struct(_num(g["row_spacing"]["cm"]).alias("cm")))),
+        ("ph_maximum", _num(g["ph_maximum"])),
+        ("ph_minimum", _num(g["ph_minimum"])),
+        ("atmospheric_humidity", _int(g["atmospheric_humidity"])),
+        ("growth_months", g["growth_months"]),
+        ("bloom_months", g["bloom_months"]),
+        ("fruit_months", g["fruit_months"]),
+        ("minimum_precipitation_mm", _num(g["minimum_precipitation"]["mm"])),
+        ("maximum_precipitation_mm", _num(g["maximum_precipitation"]["mm"])),
+        ("minimum_root_depth_cm", _num(g["minimum_root_depth"]["cm"])),
+        ("minimum_temperature_deg_c", _num(g["minimum_temperature"]["deg_c"])),
+        ("maximum_temperature_deg_c", _num(g["maximum_temperature"]["deg_c"])),
+        ("soil_nutriments", _int(g["soil_nutriments"])),
+        ("soil_salinity", _int(g["soil_salinity"])),
+        ("soil_texture", _int(g["soil_texture"])),
+        ("soil_humidity", _int(g["soil_humidity"])),
     ]
     return [c.alias(n) for n, c in cols]
 
