@@ -307,12 +307,16 @@ def post_relay_stream(spark: SparkSession, folder: str, topic_folder: str | None
     ensure_database(spark, "feedloom")
 
     def relay(batch: DataFrame, batch_id: int):
-        c = classify(batch)
-        posts = c.where(F.col("reason") == "accepted").select(F.col("post.created_at").alias("created_at"), "post.b.*")
-        value = F.to_json(F.struct(*NORMALIZED_COLUMNS), {"ignoreNullFields": "false"})
-        publish(envelope(posts, "posts-normalized", value), topic_folder, batch_id=batch_id)
-        rejects = c.where(F.col("reason") != "accepted").groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
-        return rejects, None
+        c = classify(batch).persist()
+        try:
+            posts = c.where(F.col("reason") == "accepted").select(F.col("post.created_at").alias("created_at"), "post.b.*")
+            value = F.to_json(F.struct(*NORMALIZED_COLUMNS), {"ignoreNullFields": "false"})
+            publish(envelope(posts, "posts-normalized", value), topic_folder, batch_id=batch_id)
+            # at most one row per reason, so the counts can leave the cache
+            counts = c.where(F.col("reason") != "accepted").groupBy("reason").agg(F.count(F.lit(1)).alias("lines")).collect()
+        finally:
+            c.unpersist()
+        return spark.createDataFrame(counts, "reason string, lines bigint"), None
 
     land_batches(post_lines(spark, folder, streaming=True), relay, counts_table, "reason string, lines bigint",
                  checkpoint or f"{work}/checkpoint", pass_batch_id=True)
