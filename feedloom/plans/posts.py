@@ -164,6 +164,11 @@ def utc_date(instant: Column) -> Column:
     return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz")))
 
 
+def utc_hour(instant: Column) -> Column:
+    """Start of the instant's UTC hour (epoch arithmetic, whatever the session time zone)."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3600) * 3600)
+
+
 def heavy_hitters(posts: DataFrame, share: float = 0.005) -> DataFrame:
     """Tags whose uses reach ``share`` of all tag uses, with their counts.
 
@@ -245,7 +250,7 @@ def post_dedup_by_id(spark: SparkSession, folder: str, table_name: str | None =
 def hourly_tag_partial(batch: DataFrame) -> DataFrame:
     posts = normalize(batch)
     rows = posts.select(
-        F.date_trunc("hour", created_instant(F.col("created_at"))).alias("hour"),
+        utc_hour(created_instant(F.col("created_at"))).alias("hour"),
         F.array_distinct(_lower_tags(posts)).alias("tags"),
     ).where(F.col("hour").isNotNull())
     return rows.select("hour", F.explode("tags").alias("tag")).groupBy("hour", "tag").agg(

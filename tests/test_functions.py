@@ -109,3 +109,21 @@ def test_tokenize_modes_and_pluck(spark):
     assert one(spark, tokenize("v", "lines"), "x\n\ny") == ["x", "", "y"]
     df = spark.createDataFrame([([("a", 1), None, ("b", None)],)], "v array<struct<n:string,k:int>>")
     assert df.select(pluck("v", "n")).first()[0] == ["a", None, "b"]
+
+
+def test_created_at_reads_as_utc_instant_in_any_session_zone(spark):
+    import datetime as dt
+
+    from feedloom.plans.posts import created_instant, utc_date, utc_hour
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.createDataFrame([("Mon Jun 01 23:40:13 +0000 2026",), ("Mon Jun 01 00:10:00 +0130 2026",), ("bad",)], "c string")
+        rows = df.select(utc_hour(created_instant(F.col("c"))).alias("h"), utc_date(created_instant(F.col("c"))).alias("d")).collect()
+        hours = [None if r["h"] is None else r["h"].astimezone(dt.timezone.utc) if r["h"].tzinfo else r["h"] for r in rows]
+        assert [r["d"] for r in rows] == [dt.date(2026, 6, 1), dt.date(2026, 5, 31), None]
+        assert hours[2] is None
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    again = spark.createDataFrame([("Mon Jun 01 23:40:13 +0000 2026",)], "c string").select(utc_hour(created_instant(F.col("c")))).first()[0]
+    assert again == dt.datetime(2026, 6, 1, 23, 0)
