@@ -47,12 +47,7 @@ def business_search_live_fetch(spark: SparkSession, folder: str, headers: Mappin
         url_param(F.col("url"), "term").alias("term"), url_param(F.col("url"), "latitude").alias("latitude"),
         url_param(F.col("url"), "longitude").alias("longitude"), url_param(F.col("url"), "radius").alias("radius"),
     ).distinct()
-    requests = None
-    for base in [r[0] for r in searches.select("base").distinct().collect()]:
-        part = offset_page_urls(searches.where(F.col("base") == base).drop("base"), base, page_size, cap)
-        requests = part if requests is None else requests.unionByName(part)
-    if requests is None:
-        return spark.createDataFrame([], "request_id long, api string, url string, status int, fetched_at timestamp, body string, error string")
+    requests = offset_page_urls(searches, F.col("base"), page_size, cap, ["term", "latitude", "longitude", "radius"])
     return record(spark, fetch_urls(requests, api="business_search", headers=headers), "business_search_live_fetch")
 
 

@@ -71,18 +71,22 @@ def fetch_urls(requests: DataFrame, *, api: str, url_col: str = "url", headers:
     return reqs.mapInPandas(run, FETCH_SCHEMA)
 
 
-def offset_page_urls(searches: DataFrame, base_url: str, page_size: int = 50, cap: int = 1000) -> DataFrame:
+def offset_page_urls(searches: DataFrame, base_url: str | Column, page_size: int = 50, cap: int = 1000,
+                     params: list[str] | None = None) -> DataFrame:
     """Request URLs for offset/limit paging of each search row, up to ``cap`` results.
 
-    Every column of ``searches`` becomes a query parameter; offsets are
-    contiguous (0, 50, 100, ...) and the last page asks only for what is
-    left under the cap.
+    ``params`` (default: every column) become query parameters; ``base_url``
+    is a fixed URL or a column of ``searches``.  Offsets are contiguous
+    (0, 50, 100, ...) and the last page asks only for what is left under
+    the cap.
     """
-    params = [F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in searches.columns]
+    names = params if params is not None else searches.columns
+    base = F.lit(base_url) if isinstance(base_url, str) else base_url
+    query = [F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in names]
     offsets = searches.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(cap - 1), F.lit(page_size))))
     limit = F.least(F.lit(page_size), F.lit(cap) - F.col("offset"))
     return offsets.select(F.concat_ws(
-        "&", F.concat(F.lit(base_url + "?"), F.concat_ws("&", *params)),
+        "&", F.concat(base, F.lit("?"), F.concat_ws("&", *query)),
         F.concat(F.lit("limit="), limit.cast("string")), F.concat(F.lit("offset="), F.col("offset").cast("string")),
     ).alias("url"))
 
