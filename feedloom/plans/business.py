@@ -206,12 +206,20 @@ def business_string_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wide_string_columns(messages: DataFrame) -> DataFrame:
-    """Wide form: one string column per key, columns the sorted union of keys."""
+    """Wide form: one text column per key, the columns being the sorted union of keys.
+
+    The distinct keys (one per schema field, not per message) are read first
+    and fix the pivot's columns; a message lacking a key gets NULL there.
+    """
     longf = string_columns(messages)
     keys = sorted(r[0] for r in longf.select("key").distinct().collect())
     return longf.groupBy("partition", "offset").pivot("key", keys).agg(F.first("value_text"))
 
 
+def business_string_columns_wide(spark: SparkSession, folder: str) -> DataFrame:
+    return wide_string_columns(business_messages(spark, folder))
+
+
 def json_key_profile(messages: DataFrame) -> DataFrame:
     objects = messages.where(F.col("j").isNotNull()).select(J.top_level_text("text").alias("m"))
     return profile_keys(objects, "m")
