@@ -389,3 +389,41 @@ c AS (
 SELECT alias, count(DISTINCT id)::BIGINT AS businesses, count(*)::BIGINT AS messages
 FROM c GROUP BY alias
 """
+
+_BIZ_OBJECTS = """
+  SELECT "partition", "offset", decode(value) AS t FROM feed_messages
+  WHERE topic = 'biz-feed' AND value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'"""
+
+PRICE_SHARES_SQL = f"""
+WITH m AS ({_BIZ_OBJECTS}),
+p AS (SELECT CASE WHEN json_type(t, '$.price') = 'VARCHAR' THEN json_extract_string(t, '$.price') END AS price FROM m),
+c AS (SELECT price, count(*)::BIGINT AS n FROM p GROUP BY price)
+SELECT price, n, ((20000 * n + sum(n) OVER ()) // (2 * sum(n) OVER ()))::DOUBLE / 100 AS pct FROM c
+"""
+
+RATING_RANGE_SQL = f"""
+WITH m AS ({_BIZ_OBJECTS}),
+r AS (SELECT json_extract_string(t, '$.location.city') AS city, json_extract(t, '$.rating')::DOUBLE AS rating FROM m
+      WHERE json_type(t, '$.location.city') = 'VARCHAR' AND json_type(t, '$.rating') IN ('DOUBLE', 'BIGINT', 'UBIGINT'))
+SELECT city, min(rating) AS min_rating, max(rating) AS max_rating, count(*)::BIGINT AS n FROM r GROUP BY city
+"""
+
+KEY_PROFILE_SQL = f"""
+WITH m AS ({_BIZ_OBJECTS}),
+k AS (SELECT t, unnest(json_keys(t)) AS key FROM m)
+SELECT key, count(*)::BIGINT AS n_messages,
+       count(*) FILTER (WHERE json_type(t, '$."' || key || '"') = 'NULL')::BIGINT AS n_null
+FROM k GROUP BY key
+"""
+
+REQUIRED_FIELDS_SQL = """
+WITH m AS (SELECT "partition", "offset", decode(value) AS t FROM feed_messages WHERE topic = 'biz-feed'),
+o AS (SELECT "partition", "offset",
+             coalesce(CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' END, false) AS is_object, t FROM m),
+k AS (SELECT "partition", "offset", is_object, CASE WHEN is_object THEN json_keys(t) END AS keys FROM o),
+r AS (SELECT "partition", "offset", is_object,
+             CASE WHEN is_object THEN list_filter(
+               ['name', 'alias', 'categories', 'location', 'price', 'rating', 'review_count', 'transactions'],
+               lambda x: NOT list_contains(keys, x)) END AS missing FROM k)
+SELECT "partition", "offset", is_object, missing, coalesce(is_object AND len(missing) = 0, false) AS accepted FROM r
+"""

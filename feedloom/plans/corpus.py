@@ -136,3 +136,12 @@ TOP_WORDS_SQL = f"""
 SELECT row_number() OVER (ORDER BY count DESC, word)::INTEGER AS rank, word, count
 FROM ({WORD_COUNT_SQL}) ORDER BY count DESC, word LIMIT 10
 """
+
+WORD_TOTALS_SQL = f"""
+WITH l AS (SELECT list_filter(regexp_split_to_array(lower(replace(line, '\u0130', 'i\u0307')), '{_WS}'),
+                              lambda w: w <> '') AS w FROM corpus_lines)
+SELECT count(*)::BIGINT AS n_lines, count(*) FILTER (WHERE len(w) = 0)::BIGINT AS n_blank_lines,
+       coalesce(sum(len(w)), 0)::BIGINT AS n_words,
+       (SELECT count(DISTINCT x) FROM (SELECT unnest(w) AS x FROM l))::BIGINT AS n_distinct_words
+FROM l
+"""

@@ -129,3 +129,21 @@ def stream_batch_preview(spark: SparkSession, folder: str, transform=None, table
     ddl = sample.schema.toDDL()
     land_batches(stream, lambda b: (fn(b), None), table_name, ddl, f"{work}/checkpoint")
     return spark.table(table_name)
+
+
+# SQL over the raw tables (DuckDB dialect) stating what the audit and the
+# batch cut-off return.
+OFFSET_AUDIT_SQL = """
+SELECT topic, "partition", count(*)::BIGINT AS messages, min("offset") AS min_offset, max("offset") AS max_offset,
+       (max("offset") - min("offset") + 1 - count(DISTINCT "offset"))::BIGINT AS gaps,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+       count(*) FILTER (WHERE value IS NULL OR octet_length(value) = 0)::BIGINT AS empty_values
+FROM feed_messages GROUP BY topic, "partition"
+"""
+
+UNTIL_SENTINEL_SQL = """
+WITH t AS (SELECT "partition", "offset", decode(value) AS line FROM feed_messages WHERE topic = 'text-feed'),
+c AS (SELECT "partition", min("offset") AS cut FROM t WHERE line = 'end' GROUP BY "partition")
+SELECT t."partition", t."offset", t.line FROM t LEFT JOIN c USING ("partition")
+WHERE c.cut IS NULL OR t."offset" < c.cut
+"""

@@ -110,3 +110,18 @@ def cells(keyed: DataFrame) -> DataFrame:
 
 def staff_cell_scan(spark: SparkSession, folder: str) -> DataFrame:
     return cells(keyed_staff(staff_lines(spark, folder)))
+
+
+# SQL over the raw lines (DuckDB dialect) stating what the keyed upsert returns.
+UPSERT_SQL = """
+WITH r AS (SELECT file_name, line_no, string_split(line, ',') AS f FROM staff_csv WHERE line_no <> 1),
+t AS (SELECT file_name, line_no,
+             CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS id,
+             f[2] AS first_name, f[3] AS last_name, f[4] AS email, f[5] AS gender FROM r)
+SELECT id,
+       arg_max(first_name, (file_name, line_no)) FILTER (WHERE first_name IS NOT NULL) AS first_name,
+       arg_max(last_name, (file_name, line_no)) FILTER (WHERE last_name IS NOT NULL) AS last_name,
+       arg_max(email, (file_name, line_no)) FILTER (WHERE email IS NOT NULL) AS email,
+       arg_max(gender, (file_name, line_no)) FILTER (WHERE gender IS NOT NULL) AS gender
+FROM t WHERE id IS NOT NULL GROUP BY id
+"""

@@ -5,13 +5,21 @@ from collections import Counter
 import duckdb
 import pytest
 
-from feedloom.plans import business, corpus
+from feedloom.plans import business, corpus, feed, staff
 
-TABLES = ["feed_messages", "corpus_lines"]
+TABLES = ["feed_messages", "corpus_lines", "staff_csv"]
+
+
+def norm(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, list):
+        return tuple(v)
+    return v
 
 
 def bag(rows):
-    return Counter(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows)
+    return Counter(tuple(norm(v) for v in r) for r in rows)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -20,6 +28,14 @@ def bag(rows):
     (corpus.corpus_word_count, corpus.WORD_COUNT_SQL),
     (corpus.corpus_word_count_raw, corpus.WORD_COUNT_RAW_SQL),
     (corpus.corpus_top_words, corpus.TOP_WORDS_SQL),
+    (corpus.corpus_word_totals, corpus.WORD_TOTALS_SQL),
+    (business.business_price_shares, business.PRICE_SHARES_SQL),
+    (business.business_rating_range_by_city, business.RATING_RANGE_SQL),
+    (business.business_json_key_profile, business.KEY_PROFILE_SQL),
+    (business.business_required_fields_check, business.REQUIRED_FIELDS_SQL),
+    (feed.feed_offset_audit, feed.OFFSET_AUDIT_SQL),
+    (feed.text_batch_until_sentinel, feed.UNTIL_SENTINEL_SQL),
+    (staff.staff_upsert_by_key, staff.UPSERT_SQL),
 ])
 def test_job_equals_sql(spark, data_dir, scale, job, sql):
     folder = f"{data_dir}/{scale}"
