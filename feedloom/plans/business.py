@@ -427,3 +427,27 @@ r AS (SELECT "partition", "offset", is_object,
                lambda x: NOT list_contains(keys, x)) END AS missing FROM k)
 SELECT "partition", "offset", is_object, missing, coalesce(is_object AND len(missing) = 0, false) AS accepted FROM r
 """
+
+LATEST_BY_ID_SQL = """
+WITH m AS (SELECT "partition" AS p, "offset" AS o, "timestamp" AS ts, try(decode(value)) AS t FROM feed_messages WHERE topic = 'biz-feed'),
+v AS (SELECT * FROM m WHERE CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' END),
+b AS (SELECT json_extract_string(t, '$.id') AS id, p, o, ts, t FROM v WHERE json_type(t, '$.id') = 'VARCHAR'),
+w AS (SELECT id, arg_max(struct_pack(ts := ts, t := t), (ts, p, o)) AS win, count(*)::BIGINT AS n FROM b GROUP BY id)
+SELECT id AS business_id,
+       CASE WHEN json_type(win.t, '$.name') = 'VARCHAR' THEN json_extract_string(win.t, '$.name') END AS name,
+       CASE WHEN json_type(win.t, '$.price') = 'VARCHAR' THEN json_extract_string(win.t, '$.price') END AS price,
+       CASE WHEN json_type(win.t, '$.rating') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(win.t, '$.rating')::DOUBLE END AS rating,
+       CASE WHEN json_type(win.t, '$.review_count') IN ('BIGINT', 'UBIGINT') THEN json_extract(win.t, '$.review_count')::BIGINT END AS review_count,
+       n AS n_messages, win.ts AS last_ts
+FROM w
+"""
+
+PARENT_ALIASES_SQL = """
+WITH r AS (SELECT body, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, request_id DESC) AS rn
+           FROM api_responses WHERE api = 'categories' AND status = 200),
+b AS (SELECT body FROM r WHERE rn = 1 AND CASE WHEN json_valid(body) THEN json_type(body, '$.categories') = 'ARRAY' END),
+c AS (SELECT unnest(json_extract(body, '$.categories[*]')) AS e FROM b),
+f AS (SELECT json_extract_string(e, '$.parent_aliases[0]') AS pa FROM c WHERE json_type(e, '$.parent_aliases[0]') = 'VARCHAR')
+SELECT row_number() OVER (ORDER BY pa)::INTEGER AS rank, pa AS parent_alias, n AS n_categories
+FROM (SELECT pa, count(*)::BIGINT AS n FROM f GROUP BY pa)
+"""

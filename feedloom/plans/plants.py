@@ -412,3 +412,14 @@ def list_detail(responses: DataFrame) -> DataFrame:
 
 def plant_list_detail_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return list_detail(table(spark, folder, "api_responses"))
+
+
+# SQL over the raw messages (DuckDB dialect) stating what the reject report returns.
+REJECT_REPORT_SQL = """
+WITH m AS (SELECT try(decode(value)) AS t FROM feed_messages WHERE topic = 'plant-feed'),
+r AS (SELECT CASE WHEN t IS NULL OR NOT json_valid(t) THEN 'bad_json'
+                  WHEN json_type(t) <> 'OBJECT' THEN 'bad_json'
+                  WHEN coalesce(json_type(t, '$.main_species'), '') <> 'OBJECT' THEN 'no_main_species'
+                  ELSE 'accepted' END AS reason FROM m)
+SELECT reason, count(*)::BIGINT AS messages FROM r GROUP BY reason
+"""

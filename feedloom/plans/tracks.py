@@ -251,3 +251,30 @@ def popularity_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFram
 
 def track_popularity_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return popularity_quantiles(track_messages(spark, folder))
+
+
+# SQL over the raw tables (DuckDB dialect) stating what the keyed track
+# table and the archive totals return.
+LATEST_BY_ID_SQL = """
+WITH m AS (SELECT "partition" AS p, "offset" AS o, "timestamp" AS ts, try(decode(value)) AS t FROM feed_messages WHERE topic = 'track-feed'),
+v AS (SELECT * FROM m WHERE CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' END),
+b AS (SELECT json_extract_string(t, '$.id') AS id, p, o, ts, t FROM v WHERE json_type(t, '$.id') = 'VARCHAR'),
+w AS (SELECT id, arg_max(t, (ts, p, o)) AS t, count(*)::BIGINT AS n FROM b GROUP BY id)
+SELECT id AS track_id,
+       CASE WHEN json_type(t, '$.name') = 'VARCHAR' THEN json_extract_string(t, '$.name') END AS name,
+       CASE WHEN json_type(t, '$.album.id') = 'VARCHAR' THEN json_extract_string(t, '$.album.id') END AS album_id,
+       CASE WHEN json_type(t, '$.popularity') IN ('BIGINT', 'UBIGINT') THEN json_extract(t, '$.popularity')::BIGINT END AS popularity,
+       CASE WHEN json_type(t, '$.explicit') = 'BOOLEAN' THEN json_extract(t, '$.explicit')::BOOLEAN END AS explicit,
+       n AS n_messages
+FROM w
+"""
+
+ARCHIVE_TOTALS_SQL = """
+WITH r AS (SELECT body, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, request_id DESC) AS rn
+           FROM api_responses WHERE api = 'track_search' AND status = 200),
+b AS (SELECT body FROM r WHERE rn = 1 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.tracks.items') = 'ARRAY' END),
+i AS (SELECT unnest(json_extract(body, '$.tracks.items[*]')) AS e FROM b)
+SELECT (SELECT count(*) FROM b)::BIGINT AS n_pages, (SELECT count(*) FROM i)::BIGINT AS n_tracks,
+       (SELECT count(DISTINCT json_extract_string(e, '$.id')) FROM i WHERE json_type(e, '$.id') = 'VARCHAR')::BIGINT AS n_distinct_tracks,
+       (SELECT coalesce(sum(CASE WHEN json_type(e, '$.artists') = 'ARRAY' THEN json_array_length(e, '$.artists') ELSE 0 END), 0) FROM i)::BIGINT AS n_artist_entries
+"""

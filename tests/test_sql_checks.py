@@ -1,16 +1,19 @@
 """Jobs whose result SQL can state, compared with DuckDB over the same tables."""
 
+import datetime as dt
 from collections import Counter
 
 import duckdb
 import pytest
 
-from feedloom.plans import business, corpus, feed, staff
+from feedloom.plans import business, corpus, feed, plants, staff, tracks
 
-TABLES = ["feed_messages", "corpus_lines", "staff_csv"]
+TABLES = ["feed_messages", "corpus_lines", "staff_csv", "api_responses"]
 
 
 def norm(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, list):
@@ -36,6 +39,11 @@ def bag(rows):
     (feed.feed_offset_audit, feed.OFFSET_AUDIT_SQL),
     (feed.text_batch_until_sentinel, feed.UNTIL_SENTINEL_SQL),
     (staff.staff_upsert_by_key, staff.UPSERT_SQL),
+    (business.business_latest_by_id, business.LATEST_BY_ID_SQL),
+    (business.business_parent_aliases, business.PARENT_ALIASES_SQL),
+    (tracks.track_latest_by_id, tracks.LATEST_BY_ID_SQL),
+    (tracks.track_archive_totals, tracks.ARCHIVE_TOTALS_SQL),
+    (plants.plant_reject_report, plants.REJECT_REPORT_SQL),
 ])
 def test_job_equals_sql(spark, data_dir, scale, job, sql):
     folder = f"{data_dir}/{scale}"
