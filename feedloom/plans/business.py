@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from feedloom.functions import json as J
 from feedloom.operators.aggregate import category_share, latest_by_key, profile_keys, ranked
-from feedloom.plans.inputs import table, topic_messages, with_json
+from feedloom.plans.inputs import table, topic_messages, topic_stream, with_json
 from feedloom.session import run_folder, unique_name
 from feedloom.sinks.tables import write_snapshot
 from feedloom.sinks.topic import envelope, header, publish, read_published
 from feedloom.sources.responses import drop_params, latest_per_url, url_param
-from feedloom.sources.topic import read_topic
 from feedloom.streaming.runner import land_batches
 
 TOPIC = "biz-feed"
@@ -102,7 +101,7 @@ def priced_rows(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def priced_businesses_to_table(spark: SparkSession, folder: str, table_name: str | None = None,
-                               checkpoint: str | None = None) -> DataFrame:
+                               checkpoint: str | None = None, transport: str = "files") -> DataFrame:
     """Stream ``biz-feed`` into an eight-column catalog table of priced businesses.
 
     The table is created on the first start only; each micro-batch replaces
@@ -112,7 +111,7 @@ def priced_businesses_to_table(spark: SparkSession, folder: str, table_name: str
     """
     work = run_folder(spark, "priced_businesses")
     table_name = table_name or f"feedloom.{unique_name('priced_businesses')}"
-    stream = with_json(read_topic(spark, f"{folder.rstrip('/')}/feed_messages.parquet", TOPIC, streaming=True))
+    stream = with_json(topic_stream(spark, folder, TOPIC, transport))
     land_batches(
         stream, priced_rows, table_name, PRICED_SCHEMA, checkpoint or f"{work}/checkpoint",
         reject_table=f"{table_name}_rejects", reject_schema="partition int, offset bigint, reason string, value string",
@@ -143,11 +142,11 @@ def batch_sql_filter(batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
                            for c, t in picked.dtypes]), None
 
 
-def business_batch_sql_filter(spark: SparkSession, folder: str) -> DataFrame:
+def business_batch_sql_filter(spark: SparkSession, folder: str, transport: str = "files") -> DataFrame:
     """Per micro-batch schema inference and a SQL price filter, landed batch by batch."""
     work = run_folder(spark, "business_batch_sql_filter")
     name = f"feedloom.{unique_name('business_sql_filter')}"
-    stream = with_json(read_topic(spark, f"{folder.rstrip('/')}/feed_messages.parquet", TOPIC, streaming=True))
+    stream = with_json(topic_stream(spark, folder, TOPIC, transport))
     schema = ", ".join(f"{k} string" for k in REQUIRED_KEYS)
     land_batches(stream, batch_sql_filter, name, schema, f"{work}/checkpoint")
     return spark.table(name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.text import space_tokens, utf8
 from feedloom.operators.window import take_until_sentinel
-from feedloom.plans.inputs import feed_path
+from feedloom.plans.inputs import feed_path, topic_stream
 from feedloom.sinks.tables import ensure_database
 from feedloom.session import run_folder, unique_name
 from feedloom.sources.topic import decode_messages, read_topic
@@ -42,7 +42,7 @@ def feed_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_feed_landing(spark: SparkSession, folder: str, table_name: str | None = None,
-                     checkpoint: str | None = None) -> DataFrame:
+                     checkpoint: str | None = None, transport: str = "files", topic: str | None = None) -> DataFrame:
     """Land every topic unchanged (value as UTF-8 text) in a catalog table, as a restartable stream.
 
     The file sink's commit log makes each micro-batch land exactly once,
@@ -51,7 +51,7 @@ def raw_feed_landing(spark: SparkSession, folder: str, table_name: str | None =
     work = run_folder(spark, "raw_feed_landing")
     table_name = table_name or f"feedloom.{unique_name('raw_feed')}"
     ensure_database(spark, "feedloom")
-    stream = read_topic(spark, feed_path(folder), streaming=True).select(
+    stream = topic_stream(spark, folder, topic, transport).select(
         "topic", "partition", "offset", "timestamp", utf8("value").alias("value")
     )
     query = (
@@ -76,13 +76,13 @@ def text_batch_until_sentinel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_stream_until_sentinel(spark: SparkSession, folder: str, table_name: str | None = None,
-                               checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                               checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                               transport: str = "files") -> DataFrame:
     """Stream form: the cut-off of each partition persists across batches and restarts."""
     work = run_folder(spark, "text_stream_until_sentinel")
     table_name = table_name or f"feedloom.{unique_name('text_until_sentinel')}"
     ensure_database(spark, "feedloom")
-    stream = text_lines(read_topic(spark, feed_path(folder), TEXT_TOPIC, streaming=True,
-                                   max_files_per_trigger=max_files_per_trigger))
+    stream = text_lines(topic_stream(spark, folder, TEXT_TOPIC, transport, max_files_per_trigger))
     return stream_until_sentinel(stream, "line", table_name, checkpoint or f"{work}/checkpoint", SENTINEL)
 
 
@@ -96,7 +96,8 @@ def slice_token_counts(batch: DataFrame, seconds: int = 5) -> DataFrame:
 
 
 def stream_word_count(spark: SparkSession, folder: str, table_name: str | None = None,
-                      checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                      checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                      transport: str = "files") -> DataFrame:
     """Per five-second slice of message time, counts of space-separated tokens (case kept).
 
     Each micro-batch lands its partial counts per slice and token as its own
@@ -107,8 +108,7 @@ def stream_word_count(spark: SparkSession, folder: str, table_name: str | None =
     work = run_folder(spark, "stream_word_count")
     table_name = table_name or f"feedloom.{unique_name('stream_word_count')}"
     ensure_database(spark, "feedloom")
-    stream = text_lines(read_topic(spark, feed_path(folder), TEXT_TOPIC, streaming=True,
-                                   max_files_per_trigger=max_files_per_trigger))
+    stream = text_lines(topic_stream(spark, folder, TEXT_TOPIC, transport, max_files_per_trigger))
     land_batches(stream, lambda b: (slice_token_counts(b), None), table_name,
                  "window_start timestamp, token string, count bigint", checkpoint or f"{work}/checkpoint")
     return spark.table(table_name).groupBy("window_start", "token").agg(F.sum("count").cast("long").alias("count"))

@@ -24,6 +24,15 @@ def topic_messages(spark: SparkSession, folder: str, topic: str, streaming: bool
     return with_json(spread(df))
 
 
+def topic_stream(spark: SparkSession, source: str, topic: str | None, transport: str = "files",
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A topic as a stream: from the folder's message dump, or from Kafka when
+    ``transport="kafka"`` (``source`` then names the bootstrap servers)."""
+    path = feed_path(source) if transport == "files" else source
+    return read_topic(spark, path, topic, streaming=True, transport=transport,
+                      max_files_per_trigger=max_files_per_trigger)
+
+
 def with_json(messages: DataFrame) -> DataFrame:
     """Adds ``text`` (UTF-8 value) and ``j`` (VARIANT of a JSON object, else NULL), parsed once per row."""
     return compute_once(messages, {"text": utf8("value"), "j": parse_object(utf8("value"))})

@@ -16,11 +16,10 @@ from feedloom.functions import json as J
 from feedloom.functions.text import head_elements, midpoint
 from feedloom.operators.aggregate import category_share, range_by_group, ranked, share_labels
 from feedloom.operators.window import ordered_within
-from feedloom.plans.inputs import feed_path, table, topic_messages, with_json
+from feedloom.plans.inputs import table, topic_messages, topic_stream, with_json
 from feedloom.session import run_folder, unique_name
 from feedloom.sinks.tables import write_snapshot
 from feedloom.sources.responses import drop_params, latest_per_url, url_param
-from feedloom.sources.topic import read_topic
 from feedloom.streaming.runner import land_batches, stamp_batch_id
 
 TOPIC = "plant-feed"
@@ -357,7 +356,8 @@ def flatten(messages: DataFrame) -> DataFrame:
 
 
 def plants_to_table(spark: SparkSession, folder: str, table_name: str | None = None,
-                    checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                    checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+        transport: str = "files") -> DataFrame:
     """Stream plant messages into the flattened table; ``id`` numbers the landed micro-batches.
 
     Bad records (broken JSON, no ``main_species``) are skipped into
@@ -366,8 +366,7 @@ def plants_to_table(spark: SparkSession, folder: str, table_name: str | None = N
     """
     work = run_folder(spark, "plants_to_table")
     table_name = table_name or f"feedloom.{unique_name('plants')}"
-    stream = with_json(read_topic(spark, feed_path(folder), TOPIC, streaming=True,
-                                  max_files_per_trigger=max_files_per_trigger))
+    stream = with_json(topic_stream(spark, folder, TOPIC, transport, max_files_per_trigger))
 
     def transform(batch: DataFrame):
         reason = reject_reason(F.col("j"))

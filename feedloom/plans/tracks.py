@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from feedloom.functions import json as J
 from feedloom.operators.aggregate import latest_by_key
 from feedloom.operators.window import complement, dominant_subset
-from feedloom.plans.inputs import feed_path, table, topic_messages, with_json
+from feedloom.plans.inputs import table, topic_messages, topic_stream, with_json
 from feedloom.session import run_folder, unique_name
 from feedloom.sinks.files import read_json, write_json
 from feedloom.sinks.tables import write_snapshot
 from feedloom.sources.responses import latest_per_url, url_param
-from feedloom.sources.topic import read_topic
 from feedloom.streaming.runner import land_batches, stamp_batch_id
 
 TOPIC = "track-feed"
@@ -146,7 +145,8 @@ def flatten(messages: DataFrame) -> DataFrame:
 
 
 def track_flatten_to_table(spark: SparkSession, folder: str, table_name: str | None = None,
-                           checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                           checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+        transport: str = "files") -> DataFrame:
     """Stream the track feed into a 17-column table stamped with the micro-batch number.
 
     Rows land in their micro-batch's partition (replays overwrite it);
@@ -156,8 +156,7 @@ def track_flatten_to_table(spark: SparkSession, folder: str, table_name: str | N
     """
     work = run_folder(spark, "track_flatten_to_table")
     table_name = table_name or f"feedloom.{unique_name('tracks_flat')}"
-    stream = with_json(read_topic(spark, feed_path(folder), TOPIC, streaming=True,
-                                  max_files_per_trigger=max_files_per_trigger))
+    stream = with_json(topic_stream(spark, folder, TOPIC, transport, max_files_per_trigger))
 
     def transform(batch: DataFrame):
         rejected = batch.where(F.col("j").isNull()).select("partition", "offset", F.lit("bad_json").alias("reason"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from feedloom.functions.text import utf8
 from feedloom.sources.tables import stream_parquet
@@ -20,7 +21,7 @@ ENVELOPE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 
 def utc_instant(ts: Column) -> Column:
-    """A timestamp column as an instant; zone-less values are read as UTC."""
+    """A zone-less timestamp column read as UTC, as an instant."""
     return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ts.cast("timestamp_ntz")).cast("timestamp")
 
 
@@ -69,9 +70,10 @@ def read_topic(
             df = df.where(F.col("topic") == topic)
     else:
         raise ValueError(f"unknown transport {transport!r}")
-    return df.select(
-        "topic", "partition", "offset", utc_instant(F.col("timestamp")).alias("timestamp"), "key", "value"
-    )
+    ts = F.col("timestamp")
+    if isinstance(df.schema["timestamp"].dataType, TimestampNTZType):
+        ts = utc_instant(ts)
+    return df.select("topic", "partition", "offset", ts.alias("timestamp"), "key", "value")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
