@@ -132,6 +132,16 @@ def top_level_text(text: Column | str) -> Column:
     return F.from_json(_col(text), "map<string,string>")
 
 
+def text_map(j: Column) -> Column:
+    """``map<key, text>`` of a parsed object, as :func:`top_level_text` but without re-parsing."""
+    return F.try_variant_get(j, "$", "map<string,string>")
+
+
+def missing_keys(j: Column, keys: list[str]) -> Column:
+    """The top-level ``keys`` absent from a parsed object, in the given order (a JSON null is present)."""
+    return F.filter(F.array(*[F.when(~has(j, f"$.{k}"), F.lit(k)) for k in keys]), lambda k: k.isNotNull())
+
+
 def value_text(j: Column, path: str) -> Column:
     """The value at ``path`` as text: a string's content, otherwise its JSON text."""
     return F.when(json_type(j, path) == "STRING", F.try_variant_get(j, path, "string")).when(

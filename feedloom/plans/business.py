@@ -44,10 +44,8 @@ def required_fields_check(messages: DataFrame) -> DataFrame:
     A key whose value is JSON null counts as present.  The test looks at
     the message alone, never at its neighbours in a batch.
     """
-    keys = J.top_level_keys("text")
     is_object = F.col("j").isNotNull()
-    required = F.array(*[F.lit(k) for k in REQUIRED_KEYS])
-    missing = F.when(is_object, F.filter(required, lambda k: ~F.array_contains(keys, k)))
+    missing = F.when(is_object, J.missing_keys(F.col("j"), REQUIRED_KEYS))
     return messages.select(
         "partition",
         "offset",
@@ -68,8 +66,9 @@ def priced_rows(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     price is NULL are then left out (they are valid, just unpriced).
     """
     j = F.col("j")
-    keys = J.top_level_keys("text")
-    has_all = F.forall(F.array(*[F.lit(k) for k in REQUIRED_KEYS]), lambda k: F.array_contains(keys, k))
+    has_all = F.lit(True)
+    for k in REQUIRED_KEYS:
+        has_all = has_all & J.has(j, f"$.{k}")
     ok = j.isNotNull() & F.coalesce(has_all, F.lit(False))
     categories = F.when(
         J.is_array(j, "$.categories"),
@@ -196,7 +195,7 @@ def business_inferred_parse(spark: SparkSession, folder: str) -> DataFrame:
 def string_columns(messages: DataFrame) -> DataFrame:
     """Long form of reading every top-level key as text: one row per message and key."""
     return messages.where(F.col("j").isNotNull()).select(
-        "partition", "offset", F.explode(J.top_level_text("text")).alias("key", "value_text")
+        "partition", "offset", F.explode(J.text_map(F.col("j"))).alias("key", "value_text")
     )
 
 
@@ -220,7 +219,7 @@ def business_string_columns_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_key_profile(messages: DataFrame) -> DataFrame:
-    objects = messages.where(F.col("j").isNotNull()).select(J.top_level_text("text").alias("m"))
+    objects = messages.where(F.col("j").isNotNull()).select(J.text_map(F.col("j")).alias("m"))
     return profile_keys(objects, "m")
 
 
