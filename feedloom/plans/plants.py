@@ -17,7 +17,7 @@ from feedloom.functions.text import head_elements, midpoint
 from feedloom.operators.aggregate import category_share, range_by_group, ranked, share_labels
 from feedloom.operators.window import ordered_within
 from feedloom.plans.inputs import table, topic_messages, topic_stream, with_json
-from feedloom.session import run_folder, unique_name
+from feedloom.session import run_folder, shared_folder, unique_name
 from feedloom.sinks.tables import write_snapshot
 from feedloom.sources.responses import drop_params, latest_per_url, url_param
 from feedloom.streaming.runner import land_batches, stamp_batch_id
@@ -66,10 +66,18 @@ def records(messages: DataFrame) -> DataFrame:
 
 
 def plant_reject_report(spark: SparkSession, folder: str, side_table: str | None = None) -> DataFrame:
-    """Messages per reason; rejected messages land in a side table with their reason."""
-    msgs = plant_messages(spark, folder).withColumn("reason", reject_reason(F.col("j")))
+    """Messages per reason; rejected messages land in a side table with their reason.
+
+    Messages are classified once into a slim checkpoint (position and
+    reason, plus the text of rejected messages), which both outputs read.
+    """
+    shared_folder(spark)
+    reason = reject_reason(F.col("j"))
+    msgs = plant_messages(spark, folder).select(
+        "partition", "offset", reason.alias("reason"), F.when(reason != "accepted", F.col("text")).alias("text")
+    ).checkpoint(eager=True)
     work = run_folder(spark, "plant_reject_report")
-    rejected = msgs.where(F.col("reason") != "accepted").select("partition", "offset", "reason", "text")
+    rejected = msgs.where(F.col("reason") != "accepted")
     write_snapshot(rejected, side_table or f"feedloom.{unique_name('plant_rejects')}", f"{work}/rejected")
     return msgs.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
 

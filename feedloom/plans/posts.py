@@ -16,7 +16,7 @@ from feedloom.functions.text import keyword_tokens
 from feedloom.operators.shape import compute_once
 from feedloom.plans.inputs import table
 from feedloom.sinks.tables import ensure_database
-from feedloom.session import run_folder, unique_name
+from feedloom.session import run_folder, shared_folder, unique_name
 from feedloom.sinks.tables import write_snapshot
 from feedloom.sinks.topic import envelope, publish, read_published
 from feedloom.sources.tables import stream_parquet
@@ -101,8 +101,15 @@ def post_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_report(spark: SparkSession, lines: DataFrame, side_table: str) -> DataFrame:
-    """Counts per reason; rejected lines land in ``side_table`` with their reason."""
-    c = classify(lines).select("file_name", "line_no", "line", "reason")
+    """Counts per reason; rejected lines land in ``side_table`` with their reason.
+
+    Lines are classified once into a slim checkpoint (position and reason,
+    plus the text of rejected lines only), which both outputs read.
+    """
+    shared_folder(spark)
+    c = classify(lines).select(
+        "file_name", "line_no", "reason", F.when(F.col("reason") != "accepted", F.col("line")).alias("line")
+    ).checkpoint(eager=True)
     work = run_folder(spark, "post_quarantine")
     write_snapshot(c.where(F.col("reason") != "accepted"), side_table, f"{work}/rejected")
     return c.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
