@@ -10,7 +10,7 @@ from feedloom.functions import json as J
 from feedloom.operators.aggregate import latest_by_key
 from feedloom.operators.window import complement, dominant_subset
 from feedloom.plans.inputs import table, topic_messages, topic_stream, with_json
-from feedloom.session import run_folder, unique_name
+from feedloom.session import run_folder, shared_folder, unique_name
 from feedloom.sinks.files import read_json, write_json
 from feedloom.sinks.tables import write_snapshot
 from feedloom.sources.responses import latest_per_url, url_param
@@ -222,8 +222,13 @@ def track_popularity_dominant_subset(spark: SparkSession, folder: str) -> DataFr
 
 
 def track_popularity_complement(spark: SparkSession, folder: str) -> DataFrame:
-    """Per album with a dominant subset, the tracks outside it."""
-    tracks = album_tracks(track_messages(spark, folder))
+    """Per album with a dominant subset, the tracks outside it.
+
+    The per-track winners (one row per track) are checkpointed once, so the
+    subset and the anti-join read them instead of parsing the feed twice.
+    """
+    shared_folder(spark)
+    tracks = album_tracks(track_messages(spark, folder)).checkpoint(eager=True)
     chosen = dominant_subset(tracks, "album_id", "track_id", "popularity")
     qualifying = chosen.select("album_id").distinct()
     return complement(tracks.join(qualifying, "album_id", "left_semi"), chosen, ["album_id", "track_id"])

@@ -59,3 +59,15 @@ def test_raw_landing_restart_has_no_duplicates(spark, data_dir):
     first = feed.raw_feed_landing(spark, f"{data_dir}/sf0.001", table_name=name, checkpoint=cp).count()
     second = feed.raw_feed_landing(spark, f"{data_dir}/sf0.001", table_name=name, checkpoint=cp).count()
     assert first == second == spark.read.parquet(f"{data_dir}/sf0.001/feed_messages.parquet").count()
+
+
+def test_rolling_files_cap_lines_and_keep_all(spark, data_dir):
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
+    rows = posts.post_land_rolling_files(spark, f"{data_dir}/sf0.001", max_records=20).collect()
+    per_file = Counter(r["file_name"] for r in rows)
+    assert max(per_file.values()) <= 20 and len(per_file) > 1
+    want = Counter(r["line"] for r in pq.read_table(f"{data_dir}/sf0.001/post_lines.parquet").to_pylist())
+    assert Counter(r["line"] for r in rows) == want
