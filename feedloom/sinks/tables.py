@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedloom.session import shared_folder
+from feedloom.session import run_folder, shared_folder
 
 
 def _quote(name: str) -> str:
@@ -33,22 +33,35 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 def reset_table(spark: SparkSession, table: str, schema: StructType | str, location: str | None = None,
                 partition_by: list[str] | None = None) -> None:
-    """Drop ``table`` if it exists and create it empty with ``schema``."""
+    """Replace ``table`` by a new, empty table with ``schema`` at a fresh location.
+
+    Only the catalog entry of the old table goes away: its data stays where
+    it is.  A managed table (whose drop would delete its files) is refused.
+    """
     if "." in table:
         ensure_database(spark, table.split(".")[0])
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType == "MANAGED":
+            raise ValueError(f"{table} is a managed table; drop it explicitly before landing into it")
+        spark.sql(f"DROP TABLE {_quote(table)}")
     create_table(spark, table, schema, location, partition_by)
 
 
 def create_table(spark: SparkSession, table: str, schema: StructType | str, location: str | None = None,
                  partition_by: list[str] | None = None) -> None:
-    """Create an empty Parquet table if it does not exist yet."""
+    """Create an empty Parquet table if it does not exist yet.
+
+    New tables are external, at ``location`` or a fresh folder in the shared
+    folder, so dropping one never deletes data.
+    """
     if "." in table:
         ensure_database(spark, table.split(".")[0])
+    if spark.catalog.tableExists(table):
+        return
     ddl = schema if isinstance(schema, str) else schema.toDDL()
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({ddl}) USING parquet{parts}{loc}")
+    loc = location or f"{run_folder(spark, 'tables')}/{table.replace('.', '_')}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({ddl}) USING parquet{parts} LOCATION '{loc}'")
 
 
 def save_table(df: DataFrame, table: str, mode: str = "append", path: str | None = None) -> None:
