@@ -3,9 +3,11 @@ windowed token counts over the ``text-feed`` topic."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedloom.functions.json import parse_object
+from feedloom.functions.numbers import pct_half_up
 from feedloom.functions.text import space_tokens, utf8
 from feedloom.operators.window import take_until_sentinel
 from feedloom.plans.inputs import feed_path, topic_stream
@@ -41,6 +43,26 @@ def feed_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
     return offset_audit(read_topic(spark, feed_path(folder)))
 
 
+def parse_quality(messages: DataFrame) -> DataFrame:
+    """Per topic, messages by how their value parses: ``empty`` (NULL or no
+    bytes), ``object`` (a JSON object), ``other_json`` (valid JSON of another
+    type) or ``invalid``, with each status's share of the topic in percent."""
+    text = utf8("value")
+    status = (
+        F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("empty"))
+        .when(parse_object(text).isNotNull(), F.lit("object"))
+        .when(F.try_parse_json(text).isNotNull(), F.lit("other_json"))
+        .otherwise(F.lit("invalid"))
+    )
+    counts = messages.groupBy("topic", status.alias("status")).agg(F.count(F.lit(1)).alias("messages"))
+    total = F.sum("messages").over(Window.partitionBy("topic"))
+    return counts.select("topic", "status", "messages", pct_half_up(F.col("messages"), total).alias("pct"))
+
+
+def feed_parse_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return parse_quality(read_topic(spark, feed_path(folder)))
+
+
 def raw_feed_landing(spark: SparkSession, folder: str, table_name: str | None = None,
                      checkpoint: str | None = None, transport: str = "files", topic: str | None = None) -> DataFrame:
     """Land every topic unchanged (value as UTF-8 text) in a catalog table, as a restartable stream.
