@@ -100,7 +100,8 @@ def priced_rows(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def priced_businesses_to_table(spark: SparkSession, folder: str, table_name: str | None = None,
-                               checkpoint: str | None = None, transport: str = "files") -> DataFrame:
+                               checkpoint: str | None = None, transport: str = "files",
+                               trigger: dict | None = None) -> DataFrame:
     """Stream ``biz-feed`` into an eight-column catalog table of priced businesses.
 
     The table is created on the first start only; each micro-batch replaces
@@ -114,6 +115,7 @@ def priced_businesses_to_table(spark: SparkSession, folder: str, table_name: str
     land_batches(
         stream, priced_rows, table_name, PRICED_SCHEMA, checkpoint or f"{work}/checkpoint",
         reject_table=f"{table_name}_rejects", reject_schema="partition int, offset bigint, reason string, value string",
+        trigger=trigger,
     )
     return spark.table(table_name).drop("batch_id")
 
@@ -141,13 +143,14 @@ def batch_sql_filter(batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
                            for c, t in picked.dtypes]), None
 
 
-def business_batch_sql_filter(spark: SparkSession, folder: str, transport: str = "files") -> DataFrame:
+def business_batch_sql_filter(spark: SparkSession, folder: str, transport: str = "files",
+                              trigger: dict | None = None) -> DataFrame:
     """Per micro-batch schema inference and a SQL price filter, landed batch by batch."""
     work = run_folder(spark, "business_batch_sql_filter")
     name = f"feedloom.{unique_name('business_sql_filter')}"
     stream = with_json(topic_stream(spark, folder, TOPIC, transport))
     schema = ", ".join(f"{k} string" for k in REQUIRED_KEYS)
-    land_batches(stream, batch_sql_filter, name, schema, f"{work}/checkpoint")
+    land_batches(stream, batch_sql_filter, name, schema, f"{work}/checkpoint", trigger=trigger)
     return spark.table(name)
 
 

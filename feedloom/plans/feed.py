@@ -99,13 +99,14 @@ def text_batch_until_sentinel(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_stream_until_sentinel(spark: SparkSession, folder: str, table_name: str | None = None,
                                checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                               transport: str = "files") -> DataFrame:
+                               transport: str = "files", trigger: dict | None = None) -> DataFrame:
     """Stream form: the cut-off of each partition persists across batches and restarts."""
     work = run_folder(spark, "text_stream_until_sentinel")
     table_name = table_name or f"feedloom.{unique_name('text_until_sentinel')}"
     ensure_database(spark, "feedloom")
     stream = text_lines(topic_stream(spark, folder, TEXT_TOPIC, transport, max_files_per_trigger))
-    return stream_until_sentinel(stream, "line", table_name, checkpoint or f"{work}/checkpoint", SENTINEL)
+    return stream_until_sentinel(stream, "line", table_name, checkpoint or f"{work}/checkpoint", SENTINEL,
+                                 trigger=trigger)
 
 
 def slice_token_counts(batch: DataFrame, seconds: int = 5) -> DataFrame:
@@ -119,7 +120,7 @@ def slice_token_counts(batch: DataFrame, seconds: int = 5) -> DataFrame:
 
 def stream_word_count(spark: SparkSession, folder: str, table_name: str | None = None,
                       checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                      transport: str = "files") -> DataFrame:
+                      transport: str = "files", trigger: dict | None = None) -> DataFrame:
     """Per five-second slice of message time, counts of space-separated tokens (case kept).
 
     Each micro-batch lands its partial counts per slice and token as its own
@@ -132,11 +133,12 @@ def stream_word_count(spark: SparkSession, folder: str, table_name: str | None =
     ensure_database(spark, "feedloom")
     stream = text_lines(topic_stream(spark, folder, TEXT_TOPIC, transport, max_files_per_trigger))
     land_batches(stream, lambda b: (slice_token_counts(b), None), table_name,
-                 "window_start timestamp, token string, count bigint", checkpoint or f"{work}/checkpoint")
+                 "window_start timestamp, token string, count bigint", checkpoint or f"{work}/checkpoint", trigger=trigger)
     return spark.table(table_name).groupBy("window_start", "token").agg(F.sum("count").cast("long").alias("count"))
 
 
-def stream_batch_preview(spark: SparkSession, folder: str, transform=None, table_name: str | None = None) -> DataFrame:
+def stream_batch_preview(spark: SparkSession, folder: str, transform=None, table_name: str | None = None,
+                         trigger: dict | None = None) -> DataFrame:
     """Apply ``transform`` to every non-empty micro-batch of the feed and store the results.
 
     The default transform decodes each message to text.  Results land per
@@ -149,7 +151,7 @@ def stream_batch_preview(spark: SparkSession, folder: str, transform=None, table
     fn = transform or decode_messages
     sample = fn(read_topic(spark, feed_path(folder)).limit(0))
     ddl = sample.schema.toDDL()
-    land_batches(stream, lambda b: (fn(b), None), table_name, ddl, f"{work}/checkpoint")
+    land_batches(stream, lambda b: (fn(b), None), table_name, ddl, f"{work}/checkpoint", trigger=trigger)
     return spark.table(table_name)
 
 

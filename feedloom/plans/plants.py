@@ -365,7 +365,7 @@ def flatten(messages: DataFrame) -> DataFrame:
 
 def plants_to_table(spark: SparkSession, folder: str, table_name: str | None = None,
                     checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-        transport: str = "files") -> DataFrame:
+                    transport: str = "files", trigger: dict | None = None) -> DataFrame:
     """Stream plant messages into the flattened table; ``id`` numbers the landed micro-batches.
 
     Bad records (broken JSON, no ``main_species``) are skipped into
@@ -382,7 +382,8 @@ def plants_to_table(spark: SparkSession, folder: str, table_name: str | None = N
         return flatten(batch), rejected
 
     land_batches(stream, transform, table_name, FLAT_SCHEMA, checkpoint or f"{work}/checkpoint",
-                 reject_table=f"{table_name}_rejects", reject_schema="partition int, offset bigint, reason string")
+                 reject_table=f"{table_name}_rejects", reject_schema="partition int, offset bigint, reason string",
+                 trigger=trigger)
     return stamp_batch_id(spark.table(table_name))
 
 

@@ -146,7 +146,7 @@ def flatten(messages: DataFrame) -> DataFrame:
 
 def track_flatten_to_table(spark: SparkSession, folder: str, table_name: str | None = None,
                            checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-        transport: str = "files") -> DataFrame:
+                           transport: str = "files", trigger: dict | None = None) -> DataFrame:
     """Stream the track feed into a 17-column table stamped with the micro-batch number.
 
     Rows land in their micro-batch's partition (replays overwrite it);
@@ -163,7 +163,8 @@ def track_flatten_to_table(spark: SparkSession, folder: str, table_name: str | N
         return flatten(batch), rejected
 
     land_batches(stream, transform, table_name, FLAT_SCHEMA, checkpoint or f"{work}/checkpoint",
-                 reject_table=f"{table_name}_rejects", reject_schema="partition int, offset bigint, reason string")
+                 reject_table=f"{table_name}_rejects", reject_schema="partition int, offset bigint, reason string",
+                 trigger=trigger)
     return stamp_batch_id(spark.table(table_name))
 
 

@@ -22,6 +22,7 @@ from feedloom.streaming.runner import land_batches
 def stream_until_sentinel(
     stream: DataFrame, line_col: str, table: str, checkpoint: str, sentinel: str = "end",
     keys: tuple[str, ...] = ("partition",), output_schema: str = "partition int, offset bigint, line string",
+    trigger: dict | None = None,
 ) -> DataFrame:
     """Land the messages before each partition's first ``sentinel`` into ``table``."""
     spark = stream.sparkSession
@@ -42,5 +43,5 @@ def stream_until_sentinel(
         )
         return kept.select(*out_cols), None
 
-    land_batches(stream, transform, table, output_schema, checkpoint, pass_batch_id=True)
+    land_batches(stream, transform, table, output_schema, checkpoint, pass_batch_id=True, trigger=trigger)
     return spark.table(table).drop("batch_id")

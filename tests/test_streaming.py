@@ -71,3 +71,21 @@ def test_rolling_files_cap_lines_and_keep_all(spark, data_dir):
     assert max(per_file.values()) <= 20 and len(per_file) > 1
     want = Counter(r["line"] for r in pq.read_table(f"{data_dir}/sf0.001/post_lines.parquet").to_pylist())
     assert Counter(r["line"] for r in rows) == want
+
+
+def test_processing_time_trigger_keeps_running(spark, data_dir):
+    from feedloom.streaming.runner import land_batches
+    from feedloom.plans.inputs import topic_stream
+
+    name = "feedloom.test_running_landing"
+    cp = f"{run_folder(spark, 'test_trigger')}/cp"
+    stream = topic_stream(spark, f"{data_dir}/sf0.001", "text-feed").select("partition", "offset")
+    query = land_batches(stream, lambda b: (b, None), name, "partition int, offset bigint", cp,
+                         trigger={"processingTime": "1 second"})
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+        assert spark.table(name).count() == spark.read.parquet(
+            f"{data_dir}/sf0.001/feed_messages.parquet").where("topic = 'text-feed'").count()
+    finally:
+        query.stop()
