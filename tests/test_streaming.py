@@ -89,3 +89,24 @@ def test_processing_time_trigger_keeps_running(spark, data_dir):
             f"{data_dir}/sf0.001/feed_messages.parquet").where("topic = 'text-feed'").count()
     finally:
         query.stop()
+
+
+def test_priced_table_restart_adds_nothing(spark, data_dir):
+    from feedloom.plans import business
+
+    cp = f"{run_folder(spark, 'test_priced')}/cp"
+    name = "feedloom.test_priced_restart"
+    first = bag(business.priced_businesses_to_table(spark, f"{data_dir}/sf0.001", table_name=name, checkpoint=cp))
+    again = bag(business.priced_businesses_to_table(spark, f"{data_dir}/sf0.001", table_name=name, checkpoint=cp))
+    want = business.priced_rows(business.business_messages(spark, f"{data_dir}/sf0.001"))[0]
+    assert first == again == bag(want)
+    rejects = spark.table(f"{name}_rejects").count()
+    assert rejects == business.priced_rows(business.business_messages(spark, f"{data_dir}/sf0.001"))[1].count()
+
+
+def test_relay_over_batches_and_restart(spark, data_dir, split_feed):
+    topic = f"{run_folder(spark, 'test_relay')}/topic"
+    cp = f"{run_folder(spark, 'test_relay_cp')}/cp"
+    want = bag(posts.post_normalize(spark, f"{data_dir}/sf0.001"))
+    assert bag(posts.post_relay_stream(spark, split_feed, topic_folder=topic, checkpoint=cp)) == want
+    assert bag(posts.post_relay_stream(spark, split_feed, topic_folder=topic, checkpoint=cp)) == want
