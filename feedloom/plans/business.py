@@ -33,6 +33,7 @@ PRICED_SCHEMA = (
 
 
 def business_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Envelope rows of the business topic with each value parsed once."""
     return topic_messages(spark, folder, TOPIC)
 
 
@@ -56,6 +57,7 @@ def required_fields_check(messages: DataFrame) -> DataFrame:
 
 
 def business_required_fields_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per message, missing required keys and acceptance."""
     return required_fields_check(business_messages(spark, folder))
 
 
@@ -190,6 +192,7 @@ def inferred_parse(messages: DataFrame) -> DataFrame:
 
 
 def business_inferred_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """One schema inferred across all business messages, every message parsed with it."""
     return inferred_parse(business_messages(spark, folder))
 
 
@@ -203,6 +206,7 @@ def string_columns(messages: DataFrame) -> DataFrame:
 
 
 def business_string_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every top-level key of each business message as text."""
     return string_columns(business_messages(spark, folder))
 
 
@@ -218,15 +222,18 @@ def wide_string_columns(messages: DataFrame) -> DataFrame:
 
 
 def business_string_columns_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Every business message as one row of text columns, one per key of the sorted union of keys."""
     return wide_string_columns(business_messages(spark, folder))
 
 
 def json_key_profile(messages: DataFrame) -> DataFrame:
+    """Messages holding each top-level key, and those where it is JSON null."""
     objects = messages.where(F.col("j").isNotNull()).select(J.text_map(F.col("j")).alias("m"))
     return profile_keys(objects, "m")
 
 
 def business_json_key_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency and null count of each top-level business key."""
     return json_key_profile(business_messages(spark, folder))
 
 
@@ -244,20 +251,24 @@ def category_counts(messages: DataFrame) -> DataFrame:
 
 
 def business_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct businesses and messages per category alias."""
     return category_counts(business_messages(spark, folder))
 
 
 def price_shares(messages: DataFrame) -> DataFrame:
+    """Share of business messages per price level, missing price included."""
     objects = messages.where(F.col("j").isNotNull())
     shares = category_share(objects, {"price": J.get_string(F.col("j"), "$.price")})
     return shares.select(F.col("value").alias("price"), "n", "pct")
 
 
 def business_price_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent of business messages per price level, missing included."""
     return price_shares(business_messages(spark, folder))
 
 
 def rating_range_by_city(messages: DataFrame) -> DataFrame:
+    """Lowest and highest numeric rating per city."""
     j = F.col("j")
     rows = messages.select(
         J.get_string(j, "$.location.city").alias("city"), J.get_double(j, "$.rating").alias("rating")
@@ -268,6 +279,7 @@ def rating_range_by_city(messages: DataFrame) -> DataFrame:
 
 
 def business_rating_range_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest and highest rating per city."""
     return rating_range_by_city(business_messages(spark, folder))
 
 
@@ -373,6 +385,7 @@ def parent_aliases(responses: DataFrame) -> DataFrame:
 
 
 def business_parent_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted distinct first parent aliases of the category list."""
     return parent_aliases(table(spark, folder, "api_responses"))
 
 

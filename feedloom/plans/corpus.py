@@ -21,6 +21,7 @@ TABLE = "corpus_lines"
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text files, one row per line."""
     return table(spark, folder, TABLE)
 
 
@@ -60,6 +61,7 @@ def word_totals(df: DataFrame) -> DataFrame:
 
 
 def corpus_word_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals of lines, blank lines, words and distinct words."""
     return word_totals(lines(spark, folder))
 
 
@@ -70,6 +72,7 @@ def top_words(df: DataFrame, n: int = 10) -> DataFrame:
 
 
 def corpus_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent words."""
     return top_words(lines(spark, folder))
 
 
@@ -86,6 +89,7 @@ def distinct_words_per_file(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def corpus_distinct_words_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct words per text file."""
     return distinct_words_per_file(lines(spark, folder))
 
 

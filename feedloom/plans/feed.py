@@ -40,6 +40,7 @@ def offset_audit(messages: DataFrame) -> DataFrame:
 
 
 def feed_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition counts, offset and time bounds, gaps and empty values."""
     return offset_audit(read_topic(spark, feed_path(folder)))
 
 
@@ -60,6 +61,7 @@ def parse_quality(messages: DataFrame) -> DataFrame:
 
 
 def feed_parse_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic, messages whose value is empty, a JSON object, other JSON or invalid, with shares."""
     return parse_quality(read_topic(spark, feed_path(folder)))
 
 
@@ -88,6 +90,7 @@ def raw_feed_landing(spark: SparkSession, folder: str, table_name: str | None =
 
 
 def text_lines(messages: DataFrame) -> DataFrame:
+    """Text-topic messages as ``partition, offset, timestamp, line`` (the value decoded as UTF-8)."""
     return messages.select("partition", "offset", "timestamp", utf8("value").alias("line"))
 
 

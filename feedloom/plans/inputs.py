@@ -14,6 +14,7 @@ FEED_TABLE = "feed_messages"
 
 
 def feed_path(folder: str) -> str:
+    """Path of the message dump in a table folder."""
     return f"{folder.rstrip('/')}/{FEED_TABLE}.parquet"
 
 

@@ -35,6 +35,7 @@ def record(spark: SparkSession, log: DataFrame, job: str) -> DataFrame:
 
 
 def recorded_urls(spark: SparkSession, folder: str, api: str) -> DataFrame:
+    """Distinct URLs already recorded for ``api``: the requests to make again."""
     return table(spark, folder, "api_responses").where(F.col("api") == api).select("url").distinct()
 
 

@@ -49,6 +49,7 @@ MEASURES = {
 
 
 def plant_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Envelope rows of the plant topic with each value parsed once."""
     return topic_messages(spark, folder, TOPIC)
 
 
@@ -62,6 +63,7 @@ def reject_reason(j: Column) -> Column:
 
 
 def records(messages: DataFrame) -> DataFrame:
+    """Messages that are plant records: JSON objects with an object ``main_species``."""
     return messages.where(reject_reason(F.col("j")) == "accepted")
 
 
@@ -97,19 +99,23 @@ def value_text(j: Column, path: str) -> Column:
 
 
 def category_shares(messages: DataFrame) -> DataFrame:
+    """Share of plant records per value of each reported attribute."""
     j = F.col("j")
     return category_share(records(messages), {a: value_text(j, p) for a, p in SHARE_ATTRIBUTES.items()})
 
 
 def plant_category_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent of plant records per value of eight attributes."""
     return category_shares(plant_messages(spark, folder))
 
 
 def plant_share_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Chart labels, legends and highlighted largest shares."""
     return share_labels(category_shares(plant_messages(spark, folder)))
 
 
 def measure_ranges(messages: DataFrame) -> DataFrame:
+    """Minimum and maximum of each measure per growth habit."""
     j = F.col("j")
     return range_by_group(
         records(messages), J.get_string(j, f"{S}.growth_habit"),
@@ -118,6 +124,7 @@ def measure_ranges(messages: DataFrame) -> DataFrame:
 
 
 def plant_measure_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimum and maximum of four measures per growth habit."""
     return measure_ranges(plant_messages(spark, folder))
 
 
@@ -147,6 +154,7 @@ def scatter_series(messages: DataFrame) -> DataFrame:
 
 
 def plant_scatter_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Aligned point series per growth habit for six measure pairs."""
     return scatter_series(plant_messages(spark, folder))
 
 
@@ -161,6 +169,7 @@ def english_names(j: Column) -> tuple[Column, Column]:
 
 
 def plant_english_names(spark: SparkSession, folder: str) -> DataFrame:
+    """English common names with the en-to-eng fallback."""
     j = F.col("j")
     names, source = english_names(j)
     return records(plant_messages(spark, folder)).select(
@@ -182,6 +191,7 @@ def sorted_head(messages: DataFrame, n: int = 20) -> DataFrame:
 
 
 def plant_sorted_head(spark: SparkSession, folder: str) -> DataFrame:
+    """First twenty plant records by id."""
     return sorted_head(plant_messages(spark, folder))
 
 
@@ -236,6 +246,7 @@ def _search_columns(n_hits: Column, hit_rank: Column, tier: str) -> list[Column]
 
 
 def plant_name_search(spark: SparkSession, folder: str, query: str = "rose ") -> DataFrame:
+    """Tiered search of English plant names."""
     return name_search(plant_messages(spark, folder), query)
 
 
@@ -419,6 +430,7 @@ def list_detail(responses: DataFrame) -> DataFrame:
 
 
 def plant_list_detail_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbered plant list pages joined to their detail responses."""
     return list_detail(table(spark, folder, "api_responses"))
 
 

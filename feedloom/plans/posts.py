@@ -37,6 +37,7 @@ CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
 def post_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+    """The landed post lines, in batch or as a stream."""
     if not streaming:
         return table(spark, folder, TABLE)
     return stream_parquet(spark, f"{folder.rstrip('/')}/{TABLE}.parquet")
@@ -97,6 +98,7 @@ def normalize(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def post_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven normalized fields per landed post line."""
     return normalize(post_lines(spark, folder))
 
 
@@ -116,6 +118,7 @@ def quarantine_report(spark: SparkSession, lines: DataFrame, side_table: str) ->
 
 
 def post_quarantine_report(spark: SparkSession, folder: str, side_table: str | None = None) -> DataFrame:
+    """Landed post lines per rejection reason, rejects kept aside."""
     return quarantine_report(spark, post_lines(spark, folder), side_table or f"feedloom.{unique_name('post_rejects')}")
 
 
@@ -129,6 +132,7 @@ def keyword_filter(posts: DataFrame, keywords: list[str] = KEYWORDS) -> DataFram
 
 
 def post_keyword_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalized posts mentioning one of six keywords as a whole token."""
     return keyword_filter(post_normalize(spark, folder))
 
 
@@ -146,16 +150,19 @@ def hashtag_counts(posts: DataFrame) -> DataFrame:
 
 
 def post_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts and uses per lower-cased hashtag."""
     return hashtag_counts(post_normalize(spark, folder))
 
 
 def mention_counts(posts: DataFrame) -> DataFrame:
+    """Normalized posts per first-mentioned account (rows without a mention are skipped)."""
     return posts.where(F.col("screen_name").isNotNull()).groupBy("screen_name").agg(
         F.count(F.lit(1)).alias("posts")
     )
 
 
 def post_mention_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalized posts per first-mentioned account."""
     return mention_counts(post_normalize(spark, folder))
 
 
@@ -189,6 +196,7 @@ def heavy_hitters(posts: DataFrame, share: float = 0.005) -> DataFrame:
 
 
 def post_hashtag_heavy_hitters_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashtags with at least half a percent of all uses."""
     return heavy_hitters(post_normalize(spark, folder))
 
 
@@ -204,6 +212,7 @@ def daily_authors(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def post_daily_authors_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct posting accounts per creation day."""
     return daily_authors(post_lines(spark, folder))
 
 
@@ -255,6 +264,7 @@ def post_dedup_by_id(spark: SparkSession, folder: str, table_name: str | None =
 
 
 def hourly_tag_partial(batch: DataFrame) -> DataFrame:
+    """Posts per creation hour and lower-cased tag within one micro-batch."""
     posts = normalize(batch)
     rows = posts.select(
         utc_hour(created_instant(F.col("created_at"))).alias("hour"),

@@ -28,6 +28,7 @@ QUALIFIERS = {"first_name": "First_Name", "last_name": "Last_Name", "email": "Em
 
 
 def staff_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The dropped staff files, one row per line."""
     return table(spark, folder, TABLE)
 
 
@@ -87,6 +88,7 @@ def upsert_by_key(rows: DataFrame, key: str, fields: list[str], order: list[str]
 
 
 def keyed_staff(lines: DataFrame) -> DataFrame:
+    """The keyed staff table: one row per id, each field's last non-NULL value in load order."""
     return upsert_by_key(parse_rows(lines), "id", FIELDS, ["file_name", "line_no"])
 
 
@@ -109,6 +111,7 @@ def cells(keyed: DataFrame) -> DataFrame:
 
 
 def staff_cell_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed staff table as row key, family:qualifier and value cells."""
     return cells(keyed_staff(staff_lines(spark, folder)))
 
 

@@ -27,6 +27,7 @@ FLAT_SCHEMA = (
 
 
 def track_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Envelope rows of the track topic with each value parsed once."""
     return topic_messages(spark, folder, TOPIC)
 
 
@@ -91,6 +92,7 @@ def archive_totals(responses: DataFrame) -> DataFrame:
 
 
 def track_archive_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages, tracks, distinct tracks and artist entries of the track searches."""
     return archive_totals(table(spark, folder, "api_responses"))
 
 
@@ -116,6 +118,7 @@ def summary(messages: DataFrame) -> DataFrame:
 
 
 def track_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve summary columns per track message."""
     return summary(track_messages(spark, folder))
 
 
@@ -208,10 +211,12 @@ def artist_track_counts(messages: DataFrame) -> DataFrame:
 
 
 def track_artist_track_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct tracks per artist of the track feed."""
     return artist_track_counts(track_messages(spark, folder))
 
 
 def album_tracks(messages: DataFrame) -> DataFrame:
+    """Each track's album and popularity from its latest message; tracks missing either are left out."""
     return winners(messages).where(F.col("album_id").isNotNull() & F.col("popularity").isNotNull()).select(
         "album_id", "track_id", "popularity"
     )
@@ -255,6 +260,7 @@ def popularity_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFram
 
 
 def track_popularity_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of popularity per release year."""
     return popularity_quantiles(track_messages(spark, folder))
 
 
