@@ -121,6 +121,11 @@ def slice_token_counts(batch: DataFrame, seconds: int = 5) -> DataFrame:
     return toks.groupBy("window_start", "token").agg(F.count(F.lit(1)).alias("count"))
 
 
+def merge_token_counts(partials: DataFrame) -> DataFrame:
+    """Sum per-batch partial token counts per slice and token (also used to compact them)."""
+    return partials.groupBy("window_start", "token").agg(F.sum("count").cast("long").alias("count"))
+
+
 def stream_word_count(spark: SparkSession, folder: str, table_name: str | None = None,
                       checkpoint: str | None = None, max_files_per_trigger: int | None = None,
                       transport: str = "files", trigger: dict | None = None) -> DataFrame:
@@ -137,7 +142,7 @@ def stream_word_count(spark: SparkSession, folder: str, table_name: str | None =
     stream = text_lines(topic_stream(spark, folder, TEXT_TOPIC, transport, max_files_per_trigger))
     land_batches(stream, lambda b: (slice_token_counts(b), None), table_name,
                  "window_start timestamp, token string, count bigint", checkpoint or f"{work}/checkpoint", trigger=trigger)
-    return spark.table(table_name).groupBy("window_start", "token").agg(F.sum("count").cast("long").alias("count"))
+    return merge_token_counts(spark.table(table_name).drop("batch_id"))
 
 
 def stream_batch_preview(spark: SparkSession, folder: str, transform=None, table_name: str | None = None,

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedloom.session import run_folder
 from feedloom.sinks.tables import create_table, overwrite_partition, reset_table
 
 BatchTransform = Callable[..., "tuple[DataFrame, DataFrame | None]"]
@@ -101,3 +102,33 @@ def for_each_batch(stream: DataFrame, transform, table: str, table_schema: str,
                    trigger: dict | None = None) -> StreamingQuery:
     """Apply ``transform`` to every non-empty micro-batch and store its result per batch."""
     return land_batches(stream, lambda b: (transform(b), None), table, table_schema, checkpoint, trigger=trigger)
+
+
+def compact_batches(spark: SparkSession, table: str, merge=None, batch_column: str = "batch_id") -> int | None:
+    """Fold every landed micro-batch partition of ``table`` into one partition.
+
+    ``merge`` turns the landed rows (without the batch column) into their
+    merged form, for example summing partial counts; by default rows are
+    kept as they are and only the partitions are folded.  The merged rows
+    are written to a new folder under the shared folder, stamped with the
+    last batch id, and the table is re-declared there; the old files are
+    left in place.  Run it while the stream is stopped: the stream then
+    resumes from its checkpoint and keeps adding later batches.  Returns the
+    batch id the merged rows carry, or None for an empty table.
+    """
+    landed = spark.table(table)
+    last = landed.agg(F.max(batch_column)).first()[0]
+    if last is None:
+        return None
+    cols = landed.columns
+    body = landed.drop(batch_column)
+    merged = (merge(body) if merge else body).withColumn(batch_column, F.lit(last).cast("bigint"))
+    location = f"{run_folder(spark, 'compacted')}/{table.replace('.', '_')}"
+    merged.select(*cols).write.mode("errorifexists").partitionBy(batch_column).parquet(location)
+    ddl = landed.schema.toDDL()
+    if spark.catalog.getTable(table).tableType == "MANAGED":
+        raise ValueError(f"{table} is a managed table; compaction only re-declares external tables")
+    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet PARTITIONED BY ({batch_column}) LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    return last

@@ -110,3 +110,18 @@ def test_relay_over_batches_and_restart(spark, data_dir, split_feed):
     want = bag(posts.post_normalize(spark, f"{data_dir}/sf0.001"))
     assert bag(posts.post_relay_stream(spark, split_feed, topic_folder=topic, checkpoint=cp)) == want
     assert bag(posts.post_relay_stream(spark, split_feed, topic_folder=topic, checkpoint=cp)) == want
+
+
+def test_compaction_keeps_results_and_restart(spark, data_dir, split_feed):
+    from feedloom.streaming.runner import compact_batches
+
+    name = "feedloom.test_compacted_counts"
+    cp = f"{run_folder(spark, 'test_compact')}/cp"
+    whole = bag(feed.stream_word_count(spark, f"{data_dir}/sf0.001"))
+    assert bag(feed.stream_word_count(spark, split_feed, table_name=name, checkpoint=cp, max_files_per_trigger=1)) == whole
+    assert spark.table(name).select("batch_id").distinct().count() == 3
+    last = compact_batches(spark, name, feed.merge_token_counts)
+    assert last == 2 and spark.table(name).select("batch_id").distinct().count() == 1
+    assert bag(feed.merge_token_counts(spark.table(name).drop("batch_id"))) == whole
+    again = feed.stream_word_count(spark, split_feed, table_name=name, checkpoint=cp, max_files_per_trigger=1)
+    assert bag(again) == whole
