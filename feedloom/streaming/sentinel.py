@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.sinks.tables import create_table, overwrite_partition
-from feedloom.streaming.runner import land_batches
+from feedloom.sinks.tables import create_table, overwrite_partition, reset_table
+from feedloom.streaming.runner import land_batches, path_exists
 
 
 def stream_until_sentinel(
@@ -28,7 +28,9 @@ def stream_until_sentinel(
     spark = stream.sparkSession
     cut_table = f"{table}_cutoffs"
     key_ddl = ", ".join(f"`{k}` {dict(stream.dtypes)[k]}" for k in keys)
-    create_table(spark, cut_table, f"{key_ddl}, cut bigint, batch_id bigint", partition_by=["batch_id"])
+    # a new checkpoint starts from scratch: earlier cut-offs under this name no longer apply
+    make = create_table if path_exists(spark, f"{checkpoint}/offsets") else reset_table
+    make(spark, cut_table, f"{key_ddl}, cut bigint, batch_id bigint", partition_by=["batch_id"])
     out_cols = [c.split()[0] for c in output_schema.split(",")]
 
     def transform(batch: DataFrame, batch_id: int):

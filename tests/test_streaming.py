@@ -125,3 +125,11 @@ def test_compaction_keeps_results_and_restart(spark, data_dir, split_feed):
     assert bag(feed.merge_token_counts(spark.table(name).drop("batch_id"))) == whole
     again = feed.stream_word_count(spark, split_feed, table_name=name, checkpoint=cp, max_files_per_trigger=1)
     assert bag(again) == whole
+
+
+def test_new_checkpoint_starts_cutoffs_afresh(spark, data_dir):
+    name = "feedloom.test_sentinel_fresh"
+    want = bag(feed.text_batch_until_sentinel(spark, f"{data_dir}/sf0.001"))
+    for run in ("a", "b"):
+        cp = f"{run_folder(spark, 'test_sentinel_fresh_' + run)}/cp"
+        assert bag(feed.text_stream_until_sentinel(spark, f"{data_dir}/sf0.001", table_name=name, checkpoint=cp)) == want
