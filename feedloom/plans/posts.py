@@ -20,7 +20,7 @@ from feedloom.session import run_folder, shared_folder, unique_name
 from feedloom.sinks.tables import write_snapshot
 from feedloom.sinks.topic import envelope, publish, read_published
 from feedloom.sources.tables import stream_parquet
-from feedloom.streaming.runner import land_batches, run_until_caught_up
+from feedloom.streaming.runner import land_batches, path_exists, run_until_caught_up
 
 TABLE = "post_lines"
 
@@ -325,6 +325,10 @@ def post_relay_stream(spark: SparkSession, folder: str, topic_folder: str | None
     """
     work = run_folder(spark, "post_relay_stream")
     topic_folder = topic_folder or f"{work}/topic"
+    checkpoint = checkpoint or f"{work}/checkpoint"
+    if not path_exists(spark, f"{checkpoint}/offsets") and path_exists(spark, topic_folder):
+        # batch numbers restart with a new checkpoint, so older batches would be read again
+        raise ValueError(f"{topic_folder} already holds messages; a new checkpoint needs a new topic folder")
     counts_table = f"feedloom.{unique_name('post_relay_rejects')}"
     ensure_database(spark, "feedloom")
 
@@ -341,6 +345,6 @@ def post_relay_stream(spark: SparkSession, folder: str, topic_folder: str | None
         return spark.createDataFrame(counts, "reason string, lines bigint"), None
 
     land_batches(post_lines(spark, folder, streaming=True), relay, counts_table, "reason string, lines bigint",
-                 checkpoint or f"{work}/checkpoint", pass_batch_id=True, trigger=trigger)
+                 checkpoint, pass_batch_id=True, trigger=trigger)
     msgs = read_published(spark, topic_folder)
     return msgs.select(F.from_json(F.col("value").cast("string"), NORMALIZED_SCHEMA).alias("p")).select("p.*")
