@@ -26,16 +26,16 @@ def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch scan that yields fewer tasks than the session has cores.
+    """Round-robin a batch scan of fewer files than the session has cores.
 
-    A large single row group is read by one task, leaving per-row work such
-    as JSON or HTML parsing on one core.  Inputs that already split into
-    enough tasks are returned unchanged, so large inputs pay no shuffle.
+    A table stored as one file (often one row group) is read by one task,
+    leaving per-row work such as JSON or HTML parsing on one core.  Inputs of
+    many files are returned unchanged, so large inputs pay no shuffle.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if len(df.inputFiles()) < cores else df
 
 
 def project(df: DataFrame, paths: Mapping[str, str]) -> DataFrame:
