@@ -245,8 +245,11 @@ def category_counts(messages: DataFrame) -> DataFrame:
         F.array_distinct(F.filter(J.pluck_strings(j, "$.categories", "alias"), lambda a: a.isNotNull())).alias("aliases"),
     ).where(F.col("id").isNotNull())
     pairs = ids.select("id", F.explode("aliases").alias("alias"))
-    return pairs.groupBy("alias").agg(
-        F.count_distinct("id").alias("businesses"), F.count(F.lit(1)).alias("messages")
+    # two aggregation levels instead of a distinct count beside a plain count
+    # (which Spark would plan with an Expand that duplicates every row)
+    per_business = pairs.groupBy("alias", "id").agg(F.count(F.lit(1)).alias("m"))
+    return per_business.groupBy("alias").agg(
+        F.count(F.lit(1)).alias("businesses"), F.sum("m").cast("long").alias("messages")
     )
 
 
