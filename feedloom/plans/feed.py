@@ -27,15 +27,26 @@ def message_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def offset_audit(messages: DataFrame) -> DataFrame:
-    """Per topic partition: counts, offset and time bounds, offset gaps and empty values."""
-    return messages.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.min("offset").alias("min_offset"),
-        F.max("offset").alias("max_offset"),
-        (F.max("offset") - F.min("offset") + 1 - F.count_distinct("offset")).alias("gaps"),
+    """Per topic partition: counts, offset and time bounds, offset gaps and empty values.
+
+    Aggregated per offset first and then per partition, so the distinct
+    offset count needs no Expand and a busy partition is spread over tasks
+    in the first step.
+    """
+    per_offset = messages.groupBy("topic", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("n"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
-        F.count_if(F.col("value").isNull() | (F.length("value") == 0)).alias("empty_values"),
+        F.count_if(F.col("value").isNull() | (F.length("value") == 0)).alias("empty"),
+    )
+    return per_offset.groupBy("topic", "partition").agg(
+        F.sum("n").cast("long").alias("messages"),
+        F.min("offset").alias("min_offset"),
+        F.max("offset").alias("max_offset"),
+        (F.max("offset") - F.min("offset") + 1 - F.count(F.lit(1))).alias("gaps"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("empty").cast("long").alias("empty_values"),
     )
 
 

@@ -205,8 +205,11 @@ def artist_track_counts(messages: DataFrame) -> DataFrame:
         "track_id", J.get_string(F.col("a"), "$.id").alias("artist_id"), J.get_string(F.col("a"), "$.name").alias("name"),
         F.struct("timestamp", "partition", "offset", (-F.col("pos")).alias("first")).alias("order"),
     ).where(F.col("artist_id").isNotNull())
-    return rows.groupBy("artist_id").agg(
-        F.max_by("name", "order").alias("name"), F.count_distinct("track_id").alias("tracks")
+    # per (artist, track) first, then per artist: no Expand for the distinct count
+    per_track = rows.groupBy("artist_id", "track_id").agg(F.max_by("name", "order").alias("name"),
+                                                          F.max("order").alias("order"))
+    return per_track.groupBy("artist_id").agg(
+        F.max_by("name", "order").alias("name"), F.count(F.lit(1)).alias("tracks")
     )
 
 
