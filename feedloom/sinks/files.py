@@ -46,3 +46,14 @@ def labelled_lines(df: DataFrame, labels: Sequence[tuple[str, str]], keys: Seque
     return df.select(*keys, F.posexplode(arr).alias("pos", "line")).select(
         *keys, (F.col("pos") + 1).cast("int").alias("line_no"), "line"
     )
+
+
+def write_labelled_text(df: DataFrame, labels: Sequence[tuple[str, str]], keys: Sequence[str], path: str,
+                        mode: str = "errorifexists") -> DataFrame:
+    """Write each record as a blank line and ``Label: value`` lines, in ``keys`` order.
+
+    Returns the written lines with their keys and ``line_no``.
+    """
+    lines = labelled_lines(df, labels, keys)
+    write_text_lines(lines, "line", path, order=[*keys, "line_no"], mode=mode)
+    return lines

@@ -49,3 +49,15 @@ def test_publish_round_trip_and_replay(spark):
         F.col("value").cast("string").alias("v"), "key")
     assert sorted(tuple(r) for r in back.collect()) == [("f", "1", "héllo", None), ("f", "2", "", None), ("g", "1", "  x ", None)]
     assert os.path.basename(dest) == "topic"
+
+
+def test_labelled_text_file(spark):
+    from feedloom.sinks.files import write_labelled_text
+
+    df = spark.createDataFrame([(2, "b", None), (1, "a", "3")], "k long, name string, likes string")
+    path = f"{run_folder(spark, 'test_labelled')}/out"
+    write_labelled_text(df, [("Name", "name"), ("Likes", "likes")], ["k"], path)
+    local = path.removeprefix("file:")
+    parts = sorted(f for f in os.listdir(local) if f.startswith("part-"))
+    text = "".join(open(os.path.join(local, f), encoding="utf-8").read() for f in parts)
+    assert text == "\nName: a\nLikes: 3\n\nName: b\nLikes: \n"
