@@ -105,9 +105,12 @@ def first_element(arr: Column | str) -> Column:
     return F.get(_col(arr), 0)
 
 
-def head_elements(arr: Column | str, n: int = 5) -> Column:
-    """The first ``n`` elements of an array."""
-    return F.slice(_col(arr), 1, n)
+def head_elements(arr: Column | str, n: int = 5, scalar: bool = False) -> Column:
+    """The first ``n`` elements of an array; with ``scalar`` a single value counts as one element."""
+    c = _col(arr)
+    if scalar:
+        return F.when(c.isNotNull(), F.array(c)).otherwise(F.array())
+    return F.slice(c, 1, n)
 
 
 def midpoint(lo: Column, hi: Column) -> Column:

@@ -140,3 +140,13 @@ def series_by_group(df: DataFrame, group: str, x: Column, y: Column, order: Sequ
         F.col(group).isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull()
     )
     return ordered_within(pts, [group], list(order), number=position).select(group, position, "x", "y")
+
+
+def enrich_by_link(items: DataFrame, details: DataFrame, link: str, detail_key: str, how: str = "left") -> DataFrame:
+    """Each item joined to the detail record its ``link`` points at (NULLs when none was fetched).
+
+    An equi-join on the link, so Spark picks sort-merge or a size-checked
+    broadcast at run time; details are expected once per key (take the
+    latest response per URL first).
+    """
+    return items.join(details.withColumnRenamed(detail_key, link), link, how)

@@ -127,3 +127,14 @@ def test_created_at_reads_as_utc_instant_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     again = spark.createDataFrame([("Mon Jun 01 23:40:13 +0000 2026",)], "c string").select(utc_hour(created_instant(F.col("c")))).first()[0]
     assert again == dt.datetime(2026, 6, 1, 23, 0)
+
+
+def test_head_elements_and_link_enrichment(spark):
+    from feedloom.functions.text import head_elements
+    from feedloom.operators.window import enrich_by_link
+    df = spark.createDataFrame([(list(range(7)), "x"), ([], None)], "a array<int>, s string")
+    got = df.select(head_elements("a", 5).alias("h"), head_elements("s", scalar=True).alias("t")).collect()
+    assert [r["h"] for r in got] == [[0, 1, 2, 3, 4], []] and [r["t"] for r in got] == [["x"], []]
+    items = spark.createDataFrame([(1, "/p/1"), (2, "/p/2")], "id int, link string")
+    details = spark.createDataFrame([("/p/1", "Rose")], "url string, name string")
+    assert sorted(tuple(r) for r in enrich_by_link(items, details, "link", "url").collect()) == [("/p/1", 1, "Rose"), ("/p/2", 2, None)]
