@@ -39,8 +39,9 @@ def category_share(df: DataFrame, attributes: Mapping[str, Column]) -> DataFrame
     All attributes are computed in one scan: each row is unpivoted to one
     ``(attribute, value)`` pair per attribute and counted.  NULL is a category
     and counts in the denominator.  ``pct`` is rounded half-up exactly.
-    The per-attribute total is a window over the already aggregated counts,
-    one row per distinct value.
+    Per-attribute totals are a grouped sum (one row per attribute, so the
+    broadcast back is bounded by the number of attributes), never a window
+    holding all of an attribute's values.
     """
     pairs = F.array(*[
         F.struct(F.lit(name).alias("attribute"), expr.cast("string").alias("value"))
@@ -51,8 +52,9 @@ def category_share(df: DataFrame, attributes: Mapping[str, Column]) -> DataFrame
         .groupBy("p.attribute", "p.value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    total = F.sum("n").over(Window.partitionBy("attribute"))
-    return counts.select("attribute", "value", "n", pct_half_up(F.col("n"), total).alias("pct"))
+    totals = counts.groupBy("attribute").agg(F.sum("n").alias("_total"))
+    joined = counts.join(F.broadcast(totals), "attribute")
+    return joined.select("attribute", "value", "n", pct_half_up(F.col("n"), F.col("_total")).alias("pct"))
 
 
 def share_labels(shares: DataFrame, min_pct: float = 1.0, null_name: str = "None") -> DataFrame:
@@ -63,7 +65,9 @@ def share_labels(shares: DataFrame, min_pct: float = 1.0, null_name: str = "None
     for its attribute's largest share.
     """
     name = F.coalesce(F.col("value"), F.lit(null_name))
-    top = F.max("pct").over(Window.partitionBy("attribute"))
+    tops = shares.groupBy("attribute").agg(F.max("pct").alias("_top"))
+    shares = shares.join(F.broadcast(tops), "attribute")
+    top = F.col("_top")
     return shares.select(
         "attribute",
         "value",
@@ -119,7 +123,11 @@ def profile_keys(objects: DataFrame, map_col: str = "m") -> DataFrame:
 
 
 def ranked(df: DataFrame, order: Sequence[Column], rank_name: str = "rank") -> DataFrame:
-    """Adds a 1-based ``rank_name`` by a total order over a small, already aggregated result."""
+    """Adds a 1-based ``rank_name`` by a total order over a result of a few rows (a top-k).
+
+    The window has no partition, so it is meant for bounded inputs only;
+    unbounded results are numbered with ``window.sorted_head``.
+    """
     return df.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 

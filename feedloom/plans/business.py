@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions import json as J
-from feedloom.operators.aggregate import category_share, latest_by_key, profile_keys, ranked
+from feedloom.operators.aggregate import category_share, latest_by_key, profile_keys
+from feedloom.operators.window import sorted_head
 from feedloom.plans.inputs import table, topic_messages, topic_stream, with_json
 from feedloom.session import run_folder, unique_name
 from feedloom.sinks.tables import write_snapshot
@@ -384,7 +385,8 @@ def parent_aliases(responses: DataFrame) -> DataFrame:
     counts = first.where(F.col("parent_alias").isNotNull()).groupBy("parent_alias").agg(
         F.count(F.lit(1)).alias("n_categories")
     )
-    return ranked(counts, [F.col("parent_alias")]).select("rank", "parent_alias", "n_categories")
+    numbered = sorted_head(counts, [F.col("parent_alias")])
+    return numbered.select(F.col("rank").cast("int").alias("rank"), "parent_alias", "n_categories")
 
 
 def business_parent_aliases(spark: SparkSession, folder: str) -> DataFrame:
