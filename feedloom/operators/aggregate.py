@@ -135,5 +135,6 @@ def count_totals(df: DataFrame, array_col: str | None = None) -> DataFrame:
     """One row: the number of records and, with ``array_col``, the total number of its elements."""
     aggs = [F.count(F.lit(1)).alias("records")]
     if array_col:
-        aggs.append(F.coalesce(F.sum(F.size(F.coalesce(F.col(array_col), F.array()))), F.lit(0)).cast("long").alias("elements"))
+        sizes = F.size(F.coalesce(F.col(array_col), F.array()))
+        aggs.append(F.coalesce(F.sum(sizes), F.lit(0)).cast("long").alias("elements"))
     return df.agg(*aggs)

@@ -55,7 +55,8 @@ def select_existing(df: DataFrame, wanted: Iterable[str]) -> DataFrame:
     return df.select(*[c for c in df.columns if c in want])
 
 
-def require_fields(df: DataFrame, text_col: str, required: Sequence[str], per: Sequence[str] | None = None) -> DataFrame:
+def require_fields(df: DataFrame, text_col: str, required: Sequence[str],
+                   per: Sequence[str] | None = None) -> DataFrame:
     """Rows whose JSON object holds every required top-level key (a JSON null counts as present).
 
     With ``per`` (for example a batch id), a group passes when every key

@@ -134,7 +134,8 @@ def sorted_head(df: DataFrame, order: Sequence[Column], n: int | None = None, ra
     return top.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def series_by_group(df: DataFrame, group: str, x: Column, y: Column, order: Sequence[str], position: str = "position") -> DataFrame:
+def series_by_group(df: DataFrame, group: str, x: Column, y: Column, order: Sequence[str],
+                    position: str = "position") -> DataFrame:
     """Aligned ``(x, y)`` points per group in ``order``; rows missing the group, x or y are left out."""
     pts = df.select(F.col(group), *order, x.alias("x"), y.alias("y")).where(
         F.col(group).isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull()

@@ -189,7 +189,8 @@ def inferred_parse(messages: DataFrame) -> DataFrame:
     """Every message parsed with one schema inferred across all of them."""
     objects = messages.where(F.col("j").isNotNull())
     ddl = inferred_ddl(objects)
-    return objects.select("partition", "offset", F.from_json("text", ddl).alias("r")).select("partition", "offset", "r.*")
+    parsed = objects.select("partition", "offset", F.from_json("text", ddl).alias("r"))
+    return parsed.select("partition", "offset", "r.*")
 
 
 def business_inferred_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,7 +244,9 @@ def category_counts(messages: DataFrame) -> DataFrame:
     j = F.col("j")
     ids = messages.select(
         J.get_string(j, "$.id").alias("id"),
-        F.array_distinct(F.filter(J.pluck_strings(j, "$.categories", "alias"), lambda a: a.isNotNull())).alias("aliases"),
+        F.array_distinct(
+            F.filter(J.pluck_strings(j, "$.categories", "alias"), lambda a: a.isNotNull())
+        ).alias("aliases"),
     ).where(F.col("id").isNotNull())
     pairs = ids.select("id", F.explode("aliases").alias("alias"))
     # two aggregation levels instead of a distinct count beside a plain count
@@ -333,7 +336,8 @@ def search_records(responses: DataFrame) -> DataFrame:
         url_param(F.col("url"), "offset").try_cast("int").alias("page_offset"),
         J.parse_object(F.col("body")).alias("j"),
     )
-    pages = pages.withColumn("items", J.get_array(F.col("j"), "$.businesses", "variant")).where(F.col("items").isNotNull())
+    pages = pages.withColumn("items", J.get_array(F.col("j"), "$.businesses", "variant"))
+    pages = pages.where(F.col("items").isNotNull())
     sized = pages.withColumn("n", F.size("items"))
     w = Window.partitionBy("search_url").orderBy("page_offset", "url").rowsBetween(Window.unboundedPreceding, -1)
     sized = sized.withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0)))

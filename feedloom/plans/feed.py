@@ -152,7 +152,8 @@ def stream_word_count(spark: SparkSession, folder: str, table_name: str | None =
     ensure_database(spark, "feedloom")
     stream = text_lines(topic_stream(spark, folder, TEXT_TOPIC, transport, max_files_per_trigger))
     land_batches(stream, lambda b: (slice_token_counts(b), None), table_name,
-                 "window_start timestamp, token string, count bigint", checkpoint or f"{work}/checkpoint", trigger=trigger)
+                 "window_start timestamp, token string, count bigint", checkpoint or f"{work}/checkpoint",
+                 trigger=trigger)
     return merge_token_counts(spark.table(table_name).drop("batch_id"))
 
 

@@ -55,7 +55,8 @@ def business_search_live_fetch(spark: SparkSession, folder: str, headers: Mappin
 def track_search_live_fetch(spark: SparkSession, folder: str, headers: Mapping[str, str] | None = None,
                             limit: int = 50) -> DataFrame:
     """One search per letter a to z with ``limit`` 50 against each recorded search endpoint."""
-    bases = recorded_urls(spark, folder, "track_search").select(F.regexp_extract("url", ORIGIN_AND_PATH, 1).alias("base")).distinct()
+    bases = recorded_urls(spark, folder, "track_search").select(
+        F.regexp_extract("url", ORIGIN_AND_PATH, 1).alias("base")).distinct()
     requests = bases.select("base", F.explode(F.array(*[F.lit(c) for c in string.ascii_lowercase])).alias("q")).select(
         F.concat("base", F.lit("?q="), "q", F.lit(f"&type=track&limit={limit}&offset=0")).alias("url")
     )
@@ -65,7 +66,8 @@ def track_search_live_fetch(spark: SparkSession, folder: str, headers: Mapping[s
 def plant_live_fetch(spark: SparkSession, folder: str, headers: Mapping[str, str] | None = None,
                      max_pages: int = 20) -> DataFrame:
     """Read each recorded plant listing page by page, then fetch every listed plant's detail."""
-    lists = recorded_urls(spark, folder, "plant_list").select(drop_params(F.col("url"), ["page"]).alias("list_url")).distinct()
+    lists = recorded_urls(spark, folder, "plant_list").select(
+        drop_params(F.col("url"), ["page"]).alias("list_url")).distinct()
     pages = record(spark, fetch_urls(numbered_page_urls(lists, F.col("list_url"), max_pages), api="plant_list",
                                      headers=headers), "plant_live_fetch_lists")
     items = pages.where(F.col("status") == 200).select(

@@ -173,7 +173,8 @@ def plant_english_names(spark: SparkSession, folder: str) -> DataFrame:
     j = F.col("j")
     names, source = english_names(j)
     return records(plant_messages(spark, folder)).select(
-        "partition", "offset", J.get_long(j, "$.id").alias("plant_id"), names.alias("names"), source.alias("name_source")
+        "partition", "offset", J.get_long(j, "$.id").alias("plant_id"),
+        names.alias("names"), source.alias("name_source")
     )
 
 
@@ -228,7 +229,8 @@ def _search_columns(n_hits: Column, hit_rank: Column, tier: str) -> list[Column]
 
     plant_img = J.get_string(j, "$.image_url")
     plant_images = (
-        F.when(plant_img.isNotNull(), F.array(plant_img)).otherwise(F.array().cast("array<string>")) if few else F.lit(None)
+        F.when(plant_img.isNotNull(), F.array(plant_img)).otherwise(F.array().cast("array<string>"))
+        if few else F.lit(None)
     )
     return [
         hit_rank.cast("int").alias("hit_rank"),

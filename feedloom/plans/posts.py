@@ -192,7 +192,8 @@ def heavy_hitters(posts: DataFrame, share: float = 0.005) -> DataFrame:
     tags = posts.select(F.explode(_lower_tags(posts)).alias("tag"))
     total = tags.count()
     counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("uses"))
-    return counts.where(F.col("uses") >= F.lit(share * total)).select("tag", F.col("uses").cast("double").alias("approx_uses"))
+    frequent = counts.where(F.col("uses") >= F.lit(share * total))
+    return frequent.select("tag", F.col("uses").cast("double").alias("approx_uses"))
 
 
 def post_hashtag_heavy_hitters_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,7 +283,8 @@ def post_hourly_hashtag_trends(spark: SparkSession, folder: str, table_name: str
     table_name = table_name or f"feedloom.{unique_name('post_hourly_tags')}"
     ensure_database(spark, "feedloom")
     land_batches(post_lines(spark, folder, streaming=True), lambda b: (hourly_tag_partial(b), None),
-                 table_name, "hour timestamp, tag string, posts bigint", checkpoint or f"{work}/checkpoint", trigger=trigger)
+                 table_name, "hour timestamp, tag string, posts bigint", checkpoint or f"{work}/checkpoint",
+                 trigger=trigger)
     return spark.table(table_name).groupBy("hour", "tag").agg(F.sum("posts").cast("long").alias("posts"))
 
 
@@ -335,11 +337,13 @@ def post_relay_stream(spark: SparkSession, folder: str, topic_folder: str | None
     def relay(batch: DataFrame, batch_id: int):
         c = classify(batch).persist()
         try:
-            posts = c.where(F.col("reason") == "accepted").select(F.col("post.created_at").alias("created_at"), "post.b.*")
+            accepted = c.where(F.col("reason") == "accepted")
+            posts = accepted.select(F.col("post.created_at").alias("created_at"), "post.b.*")
             value = F.to_json(F.struct(*NORMALIZED_COLUMNS), {"ignoreNullFields": "false"})
             publish(envelope(posts, "posts-normalized", value), topic_folder, batch_id=batch_id)
             # at most one row per reason, so the counts can leave the cache
-            counts = c.where(F.col("reason") != "accepted").groupBy("reason").agg(F.count(F.lit(1)).alias("lines")).collect()
+            rejected = c.where(F.col("reason") != "accepted")
+            counts = rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("lines")).collect()
         finally:
             c.unpersist()
         return spark.createDataFrame(counts, "reason string, lines bigint"), None

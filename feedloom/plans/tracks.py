@@ -61,7 +61,8 @@ def track_search_ingest(spark: SparkSession, folder: str, output: str | None = N
     """Search results saved as one JSON object per line; returns the saved records."""
     output = output or f"{run_folder(spark, 'track_search_ingest')}/records"
     write_json(search_tracks(table(spark, folder, "api_responses")), output)
-    return read_json(spark, output, "search_url string, q string, position int, track_id string, track_name string, total bigint")
+    return read_json(spark, output,
+                     "search_url string, q string, position int, track_id string, track_name string, total bigint")
 
 
 def archive_totals(responses: DataFrame) -> DataFrame:
@@ -202,7 +203,9 @@ def artist_track_counts(messages: DataFrame) -> DataFrame:
         F.posexplode(J.get_array(j, "$.artists", "variant")).alias("pos", "a"),
     ).where(F.col("track_id").isNotNull())
     rows = rows.select(
-        "track_id", J.get_string(F.col("a"), "$.id").alias("artist_id"), J.get_string(F.col("a"), "$.name").alias("name"),
+        "track_id",
+        J.get_string(F.col("a"), "$.id").alias("artist_id"),
+        J.get_string(F.col("a"), "$.name").alias("name"),
         F.struct("timestamp", "partition", "offset", (-F.col("pos")).alias("first")).alias("order"),
     ).where(F.col("artist_id").isNotNull())
     # per (artist, track) first, then per artist: no Expand for the distinct count

@@ -29,7 +29,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
-def write_text_lines(df: DataFrame, line_col: str, path: str, order: Sequence[str] = (), mode: str = "errorifexists") -> None:
+def write_text_lines(df: DataFrame, line_col: str, path: str, order: Sequence[str] = (),
+                     mode: str = "errorifexists") -> None:
     """Plain text, one line per row.  With ``order``, files hold the lines sorted by it,
     file ``part-00000`` first (a range-partitioned sort, no single-task gather)."""
     out = df.orderBy(*order) if order else df
@@ -41,7 +42,9 @@ def labelled_lines(df: DataFrame, labels: Sequence[tuple[str, str]], keys: Seque
 
     Returns ``keys..., line_no, line`` with ``line_no`` 1 for the blank line.
     """
-    parts = [F.lit("")] + [F.concat(F.lit(f"{label}: "), F.coalesce(F.col(c).cast("string"), F.lit(""))) for label, c in labels]
+    parts = [F.lit("")] + [
+        F.concat(F.lit(f"{label}: "), F.coalesce(F.col(c).cast("string"), F.lit(""))) for label, c in labels
+    ]
     arr = F.array(*parts)
     return df.select(*keys, F.posexplode(arr).alias("pos", "line")).select(
         *keys, (F.col("pos") + 1).cast("int").alias("line_no"), "line"

@@ -34,7 +34,8 @@ def read_response_archive(spark: SparkSession, path: str, records_path: str) ->
     )
     pages = files.select("file_name", F.posexplode(F.try_variant_get("j", "$", "array<variant>")).alias("page", "p"))
     recs = pages.select(
-        "file_name", "page", F.posexplode(F.try_variant_get("p", f"$.{records_path}", "array<variant>")).alias("position", "r")
+        "file_name", "page",
+        F.posexplode(F.try_variant_get("p", f"$.{records_path}", "array<variant>")).alias("position", "r"),
     )
     return recs.select("file_name", (F.col("page") + 1).alias("page"), (F.col("position") + 1).alias("position"),
                        F.to_json("r").alias("record"))

@@ -94,11 +94,14 @@ def offset_page_urls(searches: DataFrame, base_url: str | Column, page_size: int
 def numbered_page_urls(lists: DataFrame, list_url: Column, max_pages: int) -> DataFrame:
     """Request URLs ``<list_url>?page=1..max_pages`` for each listing."""
     sep = F.when(list_url.contains("?"), F.lit("&")).otherwise(F.lit("?"))
-    pages = lists.select(list_url.alias("u"), sep.alias("sep"), F.explode(F.sequence(F.lit(1), F.lit(max_pages))).alias("page"))
+    pages = lists.select(list_url.alias("u"), sep.alias("sep"),
+                         F.explode(F.sequence(F.lit(1), F.lit(max_pages))).alias("page"))
     return pages.select(F.concat("u", "sep", F.lit("page="), F.col("page").cast("string")).alias("url"))
 
 
-def search_term_urls(spark: SparkSession, base_url: str, terms: list[str], limit: int = 50, extra: str = "type=track") -> DataFrame:
+def search_term_urls(spark: SparkSession, base_url: str, terms: list[str], limit: int = 50,
+                     extra: str = "type=track") -> DataFrame:
     """One search URL per term (for example the letters a to z)."""
     df = spark.createDataFrame([(t,) for t in terms], "q string")
-    return df.select(F.concat(F.lit(f"{base_url}?q="), F.col("q"), F.lit(f"&{extra}&limit={limit}&offset=0")).alias("url"))
+    url = F.concat(F.lit(f"{base_url}?q="), F.col("q"), F.lit(f"&{extra}&limit={limit}&offset=0"))
+    return df.select(url.alias("url"))
