@@ -17,6 +17,14 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a plain file on its (Hadoop-compatible) file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of a Parquet table stored as one file or as a folder of files.
 
@@ -28,6 +36,6 @@ def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if p.endswith(".parquet") and not os.path.isdir(p.removeprefix("file:")):
+    if is_file(spark, p):
         return reader.option("pathGlobFilter", os.path.basename(p)).parquet(os.path.dirname(p))
     return reader.parquet(p)
