@@ -9,7 +9,6 @@ session's checkpoint folder so that later jobs reuse it.
 
 from __future__ import annotations
 
-import os
 import re
 import tempfile
 import uuid
@@ -43,8 +42,9 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` inside the shared folder."""
     safe = re.sub(r"[^A-Za-z0-9_]+", "_", job)
     folder = f"{shared_folder(spark)}/feedloom/{safe}/{uuid.uuid4().hex}"
-    if "://" not in folder or folder.startswith("file:"):
-        os.makedirs(folder.removeprefix("file:"), exist_ok=True)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
     return folder
 
 
