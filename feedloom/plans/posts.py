@@ -36,11 +36,12 @@ NORMALIZED_COLUMNS = [c.split()[0] for c in NORMALIZED_SCHEMA.split(", ")]
 CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
-def post_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def post_lines(spark: SparkSession, folder: str, streaming: bool = False,
+               max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed post lines, in batch or as a stream."""
     if not streaming:
         return table(spark, folder, TABLE)
-    return stream_parquet(spark, f"{folder.rstrip('/')}/{TABLE}.parquet")
+    return stream_parquet(spark, f"{folder.rstrip('/')}/{TABLE}.parquet", max_files_per_trigger)
 
 
 def _complete(j: Column, prefix: str) -> Column:
@@ -242,7 +243,8 @@ def first_copies_partial(batch: DataFrame) -> DataFrame:
 
 
 def post_dedup_by_id(spark: SparkSession, folder: str, table_name: str | None = None,
-                     checkpoint: str | None = None, trigger: dict | None = None) -> DataFrame:
+                     checkpoint: str | None = None, trigger: dict | None = None,
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per post id, from the first-landed copy, over a restartable stream.
 
     Every micro-batch lands its per-id partial (first copy, count) in its own
@@ -255,7 +257,8 @@ def post_dedup_by_id(spark: SparkSession, folder: str, table_name: str | None =
     ensure_database(spark, "feedloom")
     ddl = ("id_str string, first struct<pos:struct<epoch:bigint,file_name:string,line_no:bigint>,"
            "created_at:string,screen_name:string>, n_copies bigint")
-    land_batches(post_lines(spark, folder, streaming=True), lambda b: (first_copies_partial(b), None),
+    stream = post_lines(spark, folder, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    land_batches(stream, lambda b: (first_copies_partial(b), None),
                  table_name, ddl, checkpoint or f"{work}/checkpoint", trigger=trigger)
     seen = spark.table(table_name)
     merged = seen.groupBy("id_str").agg(
@@ -277,12 +280,14 @@ def hourly_tag_partial(batch: DataFrame) -> DataFrame:
 
 
 def post_hourly_hashtag_trends(spark: SparkSession, folder: str, table_name: str | None = None,
-                               checkpoint: str | None = None, trigger: dict | None = None) -> DataFrame:
+                               checkpoint: str | None = None, trigger: dict | None = None,
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Tag counts per hour of creation, updated batch by batch; late posts count in their own hour."""
     work = run_folder(spark, "post_hourly_hashtag_trends")
     table_name = table_name or f"feedloom.{unique_name('post_hourly_tags')}"
     ensure_database(spark, "feedloom")
-    land_batches(post_lines(spark, folder, streaming=True), lambda b: (hourly_tag_partial(b), None),
+    stream = post_lines(spark, folder, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    land_batches(stream, lambda b: (hourly_tag_partial(b), None),
                  table_name, "hour timestamp, tag string, posts bigint", checkpoint or f"{work}/checkpoint",
                  trigger=trigger)
     return spark.table(table_name).groupBy("hour", "tag").agg(F.sum("posts").cast("long").alias("posts"))
@@ -317,7 +322,8 @@ def post_land_rolling_files(spark: SparkSession, folder: str, output: str | None
 
 
 def post_relay_stream(spark: SparkSession, folder: str, topic_folder: str | None = None,
-                      checkpoint: str | None = None, trigger: dict | None = None) -> DataFrame:
+                      checkpoint: str | None = None, trigger: dict | None = None,
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Normalize the landed posts, publish each as one JSON message, parse the topic downstream.
 
     Each micro-batch publishes its normalized posts as batch ``batch_id`` of
@@ -348,7 +354,8 @@ def post_relay_stream(spark: SparkSession, folder: str, topic_folder: str | None
             c.unpersist()
         return spark.createDataFrame(counts, "reason string, lines bigint"), None
 
-    land_batches(post_lines(spark, folder, streaming=True), relay, counts_table, "reason string, lines bigint",
+    stream = post_lines(spark, folder, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    land_batches(stream, relay, counts_table, "reason string, lines bigint",
                  checkpoint, pass_batch_id=True, trigger=trigger)
     msgs = read_published(spark, topic_folder)
     return msgs.select(F.from_json(F.col("value").cast("string"), NORMALIZED_SCHEMA).alias("p")).select("p.*")

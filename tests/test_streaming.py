@@ -47,10 +47,14 @@ def test_word_count_stream_any_split(spark, data_dir, split_feed):
     assert split == whole
 
 
-def test_dedup_any_split(spark, data_dir, split_feed):
-    whole = bag(posts.post_dedup_by_id(spark, f"{data_dir}/sf0.001"))
-    split = bag(posts.post_dedup_by_id(spark, split_feed))
-    assert split == whole
+def test_post_streams_over_three_batches(spark, data_dir, split_feed):
+    whole = f"{data_dir}/sf0.001"
+    assert bag(posts.post_dedup_by_id(spark, split_feed, max_files_per_trigger=1)) == bag(
+        posts.post_dedup_by_id(spark, whole))
+    assert bag(posts.post_hourly_hashtag_trends(spark, split_feed, max_files_per_trigger=1)) == bag(
+        posts.post_hourly_hashtag_trends(spark, whole))
+    relayed = posts.post_relay_stream(spark, split_feed, max_files_per_trigger=1)
+    assert bag(relayed) == bag(posts.post_normalize(spark, whole))
 
 
 def test_raw_landing_restart_has_no_duplicates(spark, data_dir):
