@@ -242,6 +242,14 @@ def first_copies_partial(batch: DataFrame) -> DataFrame:
     )
 
 
+def merge_first_copies(partials: DataFrame) -> DataFrame:
+    """Merge per-batch first copies: the earliest-landed copy and the summed count per id
+    (also the merge for compacting the partials)."""
+    return partials.groupBy("id_str").agg(
+        F.min_by("first", F.col("first.pos")).alias("first"), F.sum("n_copies").cast("long").alias("n_copies")
+    )
+
+
 def post_dedup_by_id(spark: SparkSession, folder: str, table_name: str | None = None,
                      checkpoint: str | None = None, trigger: dict | None = None,
         max_files_per_trigger: int | None = None) -> DataFrame:
@@ -260,10 +268,7 @@ def post_dedup_by_id(spark: SparkSession, folder: str, table_name: str | None =
     stream = post_lines(spark, folder, streaming=True, max_files_per_trigger=max_files_per_trigger)
     land_batches(stream, lambda b: (first_copies_partial(b), None),
                  table_name, ddl, checkpoint or f"{work}/checkpoint", trigger=trigger)
-    seen = spark.table(table_name)
-    merged = seen.groupBy("id_str").agg(
-        F.min_by("first", F.col("first.pos")).alias("first"), F.sum("n_copies").cast("long").alias("n_copies")
-    )
+    merged = merge_first_copies(spark.table(table_name).drop("batch_id"))
     return merged.select("id_str", "first.created_at", "first.screen_name", "n_copies")
 
 
@@ -279,6 +284,11 @@ def hourly_tag_partial(batch: DataFrame) -> DataFrame:
     )
 
 
+def merge_hourly_tags(partials: DataFrame) -> DataFrame:
+    """Sum per-batch post counts per hour and tag (also the merge for compacting the partials)."""
+    return partials.groupBy("hour", "tag").agg(F.sum("posts").cast("long").alias("posts"))
+
+
 def post_hourly_hashtag_trends(spark: SparkSession, folder: str, table_name: str | None = None,
                                checkpoint: str | None = None, trigger: dict | None = None,
         max_files_per_trigger: int | None = None) -> DataFrame:
@@ -290,7 +300,7 @@ def post_hourly_hashtag_trends(spark: SparkSession, folder: str, table_name: str
     land_batches(stream, lambda b: (hourly_tag_partial(b), None),
                  table_name, "hour timestamp, tag string, posts bigint", checkpoint or f"{work}/checkpoint",
                  trigger=trigger)
-    return spark.table(table_name).groupBy("hour", "tag").agg(F.sum("posts").cast("long").alias("posts"))
+    return merge_hourly_tags(spark.table(table_name).drop("batch_id"))
 
 
 def post_land_rolling_files(spark: SparkSession, folder: str, output: str | None = None,
