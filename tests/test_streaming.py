@@ -137,3 +137,15 @@ def test_new_checkpoint_starts_cutoffs_afresh(spark, data_dir):
     for run in ("a", "b"):
         cp = f"{run_folder(spark, 'test_sentinel_fresh_' + run)}/cp"
         assert bag(feed.text_stream_until_sentinel(spark, f"{data_dir}/sf0.001", table_name=name, checkpoint=cp)) == want
+
+
+def test_compacting_seen_ids_keeps_first_copies(spark, data_dir, split_feed):
+    from feedloom.streaming.runner import compact_batches
+
+    name = "feedloom.test_compacted_seen_ids"
+    cp = f"{run_folder(spark, 'test_compact_ids')}/cp"
+    want = bag(posts.post_dedup_by_id(spark, f"{data_dir}/sf0.001"))
+    assert bag(posts.post_dedup_by_id(spark, split_feed, table_name=name, checkpoint=cp, max_files_per_trigger=1)) == want
+    compact_batches(spark, name, posts.merge_first_copies)
+    assert spark.table(name).select("batch_id").distinct().count() == 1
+    assert bag(posts.post_dedup_by_id(spark, split_feed, table_name=name, checkpoint=cp, max_files_per_trigger=1)) == want
