@@ -51,3 +51,14 @@ def test_string_columns_keep_json_text(spark):
 def test_rating_range_drops_text_ratings(spark):
     got = [tuple(r) for r in business.rating_range_by_city(parsed(spark, "biz-feed", VALUES)).collect()]
     assert got == [("Northmere", 4.5, 4.5, 4)]
+
+
+def test_inferred_schema_handles_unusual_keys(spark):
+    # Made-up messages with awkward key names for the test.
+    texts = ['{"a b": 1, "x-y": {"1st": "v", "n": [1.5, 2]}, "ok": null}', '{"a b": 2, "extra": [{"k": true}]}', "broken"]
+    df = parsed(spark, "biz-feed", texts)
+    out = business.inferred_parse(df)
+    assert set(out.columns) == {"partition", "offset", "a b", "x-y", "ok", "extra"}
+    rows = {r["offset"]: r for r in out.collect()}
+    assert rows[0]["a b"] == 1 and rows[0]["x-y"]["1st"] == "v" and rows[0]["x-y"]["n"] == [1.5, 2.0]
+    assert rows[1]["extra"][0]["k"] is True and len(rows) == 2
