@@ -159,11 +159,15 @@ def business_batch_sql_filter(spark: SparkSession, folder: str, transport: str =
 
 # ---------------------------------------------------------------- schema
 
+# Type names of an inferred VARIANT schema and their DDL counterparts.  Types
+# only ever follow ": " or "ARRAY<" (or open the string), so keys that happen
+# to read like type names are left alone.
+_TYPE_POS = r"(^|(?<=: )|(?<=ARRAY<))"
 _VARIANT_TO_DDL = [
-    (r"OBJECT<", "STRUCT<"),
-    (r"\bVOID\b", "STRING"),
-    (r"\bVARIANT\b", "STRING"),
-    (r"DECIMAL\(\d+,\d+\)", "DOUBLE"),
+    (_TYPE_POS + r"OBJECT<", "STRUCT<"),
+    (_TYPE_POS + r"VOID\b", "STRING"),
+    (_TYPE_POS + r"VARIANT\b", "STRING"),
+    (_TYPE_POS + r"DECIMAL\(\d+,\d+\)", "DOUBLE"),
 ]
 
 

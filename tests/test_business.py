@@ -62,3 +62,10 @@ def test_inferred_schema_handles_unusual_keys(spark):
     rows = {r["offset"]: r for r in out.collect()}
     assert rows[0]["a b"] == 1 and rows[0]["x-y"]["1st"] == "v" and rows[0]["x-y"]["n"] == [1.5, 2.0]
     assert rows[1]["extra"][0]["k"] is True and len(rows) == 2
+
+
+def test_keys_named_like_types_survive_inference(spark):
+    # Made-up message whose keys read like type names, for the test.
+    df = parsed(spark, "biz-feed", ['{"VOID": null, "OBJECT": {"VARIANT": 1.5}, "items": [{"DECIMAL": 2}]}'])
+    row = business.inferred_parse(df).first()
+    assert row["VOID"] is None and row["OBJECT"]["VARIANT"] == 1.5 and row["items"][0]["DECIMAL"] == 2
