@@ -138,3 +138,16 @@ def test_head_elements_and_link_enrichment(spark):
     items = spark.createDataFrame([(1, "/p/1"), (2, "/p/2")], "id int, link string")
     details = spark.createDataFrame([("/p/1", "Rose")], "url string, name string")
     assert sorted(tuple(r) for r in enrich_by_link(items, details, "link", "url").collect()) == [("/p/1", 1, "Rose"), ("/p/2", 2, None)]
+
+
+def test_url_helpers(spark):
+    from feedloom.sources.responses import drop_params, url_param
+    urls = ["https://h/s?limit=50&term=tea&offset=0&sid=1", "https://h/s?term=tea&offset=100", "https://h/s?offset=5",
+            "https://h/s", "https://h/s?sq=x&q=a&limit=2"]
+    df = spark.createDataFrame([(u,) for u in urls], "u string")
+    got = df.select(drop_params(F.col("u"), ["limit", "offset"]).alias("d"), url_param(F.col("u"), "q").alias("q"),
+                    url_param(F.col("u"), "offset").alias("o")).collect()
+    assert [r["d"] for r in got] == ["https://h/s?term=tea&sid=1", "https://h/s?term=tea", "https://h/s",
+                                     "https://h/s", "https://h/s?sq=x&q=a"]
+    assert [r["q"] for r in got] == [None, None, None, None, "a"]
+    assert [r["o"] for r in got] == ["0", "100", "5", None, None]
