@@ -1,0 +1,185 @@
+"""Secrets in texts: three fixed patterns, and a small network that finds more.
+
+The patterns find assigned passwords and keys, cloud access key ids and long
+hexadecimal strings.  Their findings are the labelled examples of a
+convolutional network over characters, which then judges every long unbroken
+string that no pattern covers, together with the text around it.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import re
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedloom.llm.batches import documents, map_batches, stored, text_or_empty
+
+ASSIGN = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ACCESS = re.compile(r"AKIA[A-Z0-9]+")
+HEX = re.compile(r"[0-9a-f]{24,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+KINDS = ("assign", "access", "hex", "learned")
+
+BEFORE, INSIDE, AFTER = 24, 40, 8
+WINDOW = BEFORE + INSIDE + AFTER
+FINDING = "struct<kind:int, start:long, end:long, window:binary>"
+
+
+def pattern_spans(text: str) -> list[tuple[int, int, int]]:
+    """(start, number of the kind, end) of each pattern's findings, by start."""
+    found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
+    found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    return sorted(found)
+
+
+def window(text: str, start: int, end: int) -> bytes:
+    """The characters around and in a finding, those inside it marked by their highest bit; 0 is padding."""
+    code = lambda part, mark: bytes(min(ord(c), 127) | mark for c in part)
+    inside = code(text[start:min(end, start + INSIDE)], 128)
+    before = code(text[max(0, start - BEFORE):start], 0)
+    return before.rjust(BEFORE, b"\0") + inside.ljust(INSIDE, b"\0") + code(text[end:end + AFTER], 0).ljust(AFTER, b"\0")
+
+
+def findings(text: str) -> list[dict]:
+    """Pattern findings (kinds 0 to 2) and the long strings that none of them touches (kind 3)."""
+    spans = pattern_spans(text)
+    covered = [(start, end) for start, _, end in spans]
+    spans += [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)
+              if not any(a < m.end() and m.start() < b for a, b in covered)]
+    return [{"kind": kind, "start": start, "end": end, "window": window(text, start, end)}
+            for start, kind, end in sorted(spans)]
+
+
+@dataclass
+class SecretNetwork:
+    """One convolution over characters, the maximum of each filter, and a logistic output.
+
+    ``scale`` and ``shift`` calibrate the output to a probability;
+    ``threshold`` is the largest one that keeps the asked recall.
+    """
+
+    filters: np.ndarray
+    bias: np.ndarray
+    weights: np.ndarray
+    constant: float = 0.0
+    scale: float = 1.0
+    shift: float = 0.0
+    threshold: float = 1.0
+
+    def _pooled(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        width = len(self.filters)
+        places = x.shape[1] - width + 1
+        response = sum(self.filters[k][x[:, k:k + places]] for k in range(width)) + self.bias
+        at = response.argmax(axis=1)
+        return np.maximum(np.take_along_axis(response, at[:, None], 1)[:, 0], 0), at
+
+    def logits(self, x: np.ndarray) -> np.ndarray:
+        return self._pooled(x)[0] @ self.weights + self.constant
+
+    def probability(self, x: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.scale * self.logits(x) + self.shift, -30, 30)))
+
+
+def train_network(x: np.ndarray, y: np.ndarray, recall: float = 0.95, filters: int = 16, width: int = 5,
+                  steps: int = 600, seed: int = 0) -> SecretNetwork:
+    """Fits the network on three quarters of the examples and calibrates it on the rest.
+
+    In half of the training windows the text before the finding is blanked, so
+    that the network also learns what the secrets themselves look like.
+    """
+    rng = np.random.default_rng(seed)
+    order = rng.permutation(len(y))
+    held, train = order[::4], np.setdiff1d(order, order[::4])
+    net = SecretNetwork(rng.normal(0, 0.1, (width, 256, filters)), np.zeros(filters), rng.normal(0, 0.3, filters))
+    groups = [train[y[train] == label] for label in (0, 1)]
+    for step in range(steps):
+        rate = 0.3 * (1 - step / steps) + 0.01
+        pick = np.concatenate([rng.choice(group, 32) for group in groups])
+        batch = x[pick].copy()
+        batch[::2, :BEFORE] = 0
+        pooled, at = net._pooled(batch)
+        error = (1 / (1 + np.exp(-np.clip(pooled @ net.weights + net.constant, -30, 30))) - y[pick]) / len(pick)
+        back = error[:, None] * net.weights * (pooled > 0)
+        net.weights -= rate * (pooled.T @ error + 1e-4 * net.weights)
+        net.constant -= rate * error.sum()
+        net.bias -= rate * back.sum(axis=0)
+        column = np.arange(filters)[None, :]
+        for k in range(width):
+            np.add.at(net.filters[k], (np.take_along_axis(batch, at + k, 1), column), -rate * back)
+    logits, truth = net.logits(x[held]), y[held]
+    for _ in range(200):
+        p = 1 / (1 + np.exp(-np.clip(net.scale * logits + net.shift, -30, 30)))
+        net.scale -= 0.1 * ((p - truth) @ logits / len(truth) + 1e-3 * (net.scale - 1))
+        net.shift -= 0.1 * (p - truth).mean()
+    positive = np.sort(net.probability(x[held][truth == 1]))
+    net.threshold = float(positive[int((1 - recall) * len(positive))])
+    return net
+
+
+def windows_of(values: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(values), np.uint8).reshape(-1, WINDOW).astype(np.int64)
+
+
+def fit_on_findings(found: DataFrame, examples: int = 2000, least: int = 24) -> SecretNetwork | None:
+    """Trains on at most ``examples`` findings of the patterns and as many other strings.
+
+    The examples are those with the smallest hashes, a random choice that is
+    the same in every run.  With fewer than ``least`` of either sort there is
+    nothing to learn from, and the result is None.
+    """
+    each = found.select("doc_id", F.explode("found").alias("f")).select("doc_id", "f.*")
+    order = F.xxhash64("doc_id", "start", "window")
+    parts = [[bytes(row.window) for row in each.where(side).select("window", order.alias("order"))
+              .orderBy("order", "window").limit(examples).collect()] for side in ("kind = 3", "kind < 3")]
+    if min(map(len, parts)) < least:
+        return None
+    return train_network(windows_of(parts[0] + parts[1]), np.repeat([0.0, 1.0], [len(p) for p in parts]))
+
+
+def find_secrets(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``secrets``, an array of kind, start, end (code points) and score, for every document.
+
+    Findings of the patterns always stay and have their score beside them;
+    other strings are added where the network's probability reaches its
+    threshold.  A null or empty text has no findings; repeated rows stay.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def search(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = [findings(text) for text in batch.column("text").to_pylist()]
+        shape = pa.list_(pa.struct({"kind": pa.int32(), "start": pa.int64(), "end": pa.int64(), "window": pa.binary()}))
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, shape)], ["doc_id", "found"])
+
+    found = stored(map_batches(docs.select("doc_id", text_or_empty()), lambda: search,
+                               f"doc_id {kind}, found array<{FINDING}>"), "secret_findings")
+    network = fit_on_findings(found)
+
+    def judge(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = batch.column("found").to_pylist()
+        flat = [f["window"] for row in rows for f in row or ()]
+        scores = iter(network.probability(windows_of(flat)) if network and flat else [None] * len(flat))
+        kept = [[{"kind": KINDS[f["kind"]], "start": f["start"], "end": f["end"], "score": score}
+                 for f, score in zip(row or (), scores)
+                 if f["kind"] < 3 or score is not None and score >= network.threshold] for row in rows]
+        shape = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}))
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(kept, shape)], ["doc_id", "secrets"])
+
+    return map_batches(found, lambda: judge,
+                       f"doc_id {kind}, secrets array<struct<kind:string, start:long, end:long, score:double>>")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets per document: a count for each pattern, a digest of the pattern findings and the list of all findings."""
+    found = find_secrets(documents(spark, folder))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    base = F.filter("secrets", lambda s: s.kind != "learned")
+    return found.select("doc_id", *[count(kind) for kind in KINDS[:3]],
+                        F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
