@@ -147,7 +147,7 @@ def _turned_back(values: np.ndarray, turns: np.ndarray) -> np.ndarray:
     return np.where(turns == 0, values, (values >> shift) | (values << ((np.uint64(64) - shift) % np.uint64(64))))
 
 
-def near_fingerprints(fingerprints: DataFrame, distance: int = 3, most: int = 2000) -> DataFrame:
+def near_fingerprints(fingerprints: DataFrame, distance: int = 3, most: int = 20_000) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct ``fingerprint`` values within ``distance`` (at most 3) bits.
 
     Of the links in one node pair only those to the first fingerprint of each
