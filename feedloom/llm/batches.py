@@ -41,5 +41,5 @@ def map_batches(frame: DataFrame, setup: Callable[[], Callable[[pa.RecordBatch],
 def stored(frame: DataFrame, job: str) -> DataFrame:
     """Writes a frame to the shared folder and reads it back, so that it is computed once and survives lost executors."""
     path = f"{run_folder(frame.sparkSession, job)}/rows"
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from feedloom.llm.batches import documents, map_batches, stored, text_or_empty
 
 END = 255
-DEPTH = 6
+DEPTH = 5
 LANE = 512
 
 
@@ -32,7 +33,7 @@ def byte_stream(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_windows(docs: DataFrame) -> DataFrame:
-    """``gram``, seven successive bytes as one number, and ``n``, how often they occur."""
+    """``gram``, six successive bytes as one number, and ``n``, how often they occur."""
 
     def run(batches):
         keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -147,21 +148,21 @@ def fit_suffix_tree(docs: DataFrame, share: float = 5e-6, evidence: float = 20.0
     log-likelihood that it gains over its shorter suffix must reach
     ``evidence``.
     """
-    grams = stored(count_windows(docs), "byte_windows")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    levels: list[Level] = []
-    code = np.zeros(256, np.int64)
-    for depth in range(DEPTH + 1):
-        cut = F.col("gram").bitwiseAND((1 << 8 * (depth + 1)) - 1)
-        pairs = grams.groupBy(cut.alias("gram")).agg(F.sum("n").alias("n"))
-        rows = pairs.groupBy(F.shiftright("gram", 8).alias("context")).agg(
-            F.sum("n").alias("all"), F.collect_list(F.struct((F.col("gram") % 256).alias("byte"), "n")).alias("next")
-        ).where(F.col("all") >= share * total).select("context", F.inline("next")).toArrow()
-        if not depth:
-            seen = np.unique(rows.column("byte").to_numpy())
-            code[:] = len(seen)
-            code[seen] = np.arange(len(seen))
-        levels.append(Level(rows, code))
+    pairs = stored(count_windows(docs), "byte_windows")
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+    found: list[pa.Table] = []
+    context = F.shiftright("gram", 8).alias("context")
+    for depth in range(DEPTH, -1, -1):
+        frequent = pairs.groupBy(context).agg(F.sum("n").alias("all")).where(F.col("all") >= share * total)
+        next_bytes = pairs.select(context, (F.col("gram") % 256).alias("byte"), "n")
+        found.append(next_bytes.join(F.broadcast(frequent.select("context")), "context", "left_semi").toArrow())
+        if depth:
+            shorter = F.col("gram").bitwiseAND((1 << 8 * depth) - 1).alias("gram")
+            pairs = stored(pairs.groupBy(shorter).agg(F.sum("n").alias("n")), "byte_windows")
+    seen = np.unique(found[-1].column("byte").to_numpy())
+    code = np.full(256, len(seen))
+    code[seen] = np.arange(len(seen))
+    levels = [Level(rows, code) for rows in reversed(found)]
     return SuffixTree(levels, code, evidence)
 
 
@@ -170,16 +171,16 @@ def word_score(docs: DataFrame, learn: Column, model: Callable[[list[str]], np.n
 
     Documents are taken in blocks.  A block sends each of its distinct words
     once to be counted, and gets its count over all learning documents back,
-    so that no task ever holds the whole vocabulary.
+    so that no task ever holds the whole vocabulary.  Words travel as 64-bit
+    hashes.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def split(batches):
         part, block = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 4000):
-                yield from one(batch.slice(start, 4000), (part << 32) | block)
-                block += 1
+            yield from one(batch, (part << 32) | block)
+            block += 1
 
     def one(batch: pa.RecordBatch, block: int):
         number: dict[bytes, int] = {}
@@ -191,25 +192,27 @@ def word_score(docs: DataFrame, learn: Column, model: Callable[[list[str]], np.n
             found = Counter(text.encode().lower().split())
             found[b""] = 1
             at = np.array([number.setdefault(word, len(number)) for word in found], "<i4")
-            packed.append(at.tobytes() + np.array(list(found.values()), "<i4").tobytes())
+            order = np.argsort(at)
+            packed.append(np.stack((np.diff(at[order], prepend=0), np.array(list(found.values()), "<i4")[order])).tobytes())
             sizes.append(sum(found.values()))
             if learns:
                 learned.update(found)
         words, rows, n = list(number), batch.num_rows, len(number)
+        keys = np.array([xxhash.xxh3_64_intdigest(word) for word in words], np.uint64)
         empty = lambda size, kind: pa.nulls(size, kind)
         names = ["block", "at", "word", "n", "doc_id", "score", "counts"]
         blocks = lambda size: pa.array(np.full(size, block, np.int64))
         yield pa.RecordBatch.from_arrays(
-            [blocks(rows), pa.array(np.arange(rows, dtype=np.int32)), empty(rows, pa.binary()), pa.array(sizes, pa.int64()),
+            [blocks(rows), pa.array(np.arange(rows, dtype=np.int32)), empty(rows, pa.int64()), pa.array(sizes, pa.int64()),
              batch.column("doc_id"), pa.array(np.concatenate(scores)), pa.array(packed, pa.binary())], names)
         yield pa.RecordBatch.from_arrays(
-            [blocks(n), pa.array(np.arange(n, dtype=np.int32)), pa.array(words, pa.binary()),
+            [blocks(n), pa.array(np.arange(n, dtype=np.int32)), pa.array(keys.view(np.int64)),
              pa.array([learned[word] for word in words], pa.int64()), empty(n, batch.column("doc_id").type),
              empty(n, pa.float64()), empty(n, pa.binary())], names)
 
     texts = docs.select("doc_id", text_or_empty(), F.coalesce(learn, F.lit(False)).alias("learn"))
     both = stored(texts.mapInArrow(
-        split, f"block long, at int, word binary, n long, doc_id {kind}, score double, counts binary"), "word_blocks")
+        split, f"block long, at int, word long, n long, doc_id {kind}, score double, counts binary"), "word_blocks")
     words = both.where("word is not null").select("block", "at", "word", "n")
     counts = words.groupBy("word").agg(F.sum("n").alias("count"))
     total, distinct = counts.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
@@ -222,7 +225,8 @@ def word_score(docs: DataFrame, learn: Column, model: Callable[[list[str]], np.n
         logs = np.log10((known + 0.5) / (total + 0.5 * (distinct + 1)))
         sums, seen = [], []
         for value in rows.column("counts").to_pylist():
-            at, n = np.frombuffer(value, "<i4").reshape(2, -1)
+            steps, n = np.frombuffer(value, "<i4").reshape(2, -1)
+            at = np.cumsum(steps)
             sums.append(float(logs[at] @ n))
             seen.append(int(n[known[at] > 0].sum()))
         return pa.table({"doc_id": rows.column("doc_id"), "n_tokens": rows.column("n"), "n_known": pa.array(seen, pa.int64()),
