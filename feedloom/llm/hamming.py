@@ -150,8 +150,8 @@ def _turned_back(values: np.ndarray, turns: np.ndarray) -> np.ndarray:
 def near_fingerprints(fingerprints: DataFrame, distance: int = 3, most: int = 20_000) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct ``fingerprint`` values within ``distance`` (at most 3) bits.
 
-    Of the links in one node pair only those to the first fingerprint of each
-    connected group are returned; they connect the same fingerprints as all
+    Of the links in one node pair only those to the smallest fingerprint of
+    each connected group are returned; they connect the same fingerprints as all
     links would, without their number growing with the square of a group.
     """
     if not 0 <= distance <= 3:
@@ -170,11 +170,13 @@ def near_fingerprints(fingerprints: DataFrame, distance: int = 3, most: int = 20
             keys, forest = value.view(np.uint64), Forest(len(value))
             for i, j in trie_pairs(keys, roots, distance):
                 forest.link(i, j)
-            linked = np.flatnonzero(forest.root != np.arange(len(value)))
-            first = forest.root[linked]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(_turned_back(keys[rows], turn[rows]).view(np.int64)) for rows in (linked, first)], ["a", "b"])
+            found = _turned_back(keys, turn).view(np.int64)
+            first = found.copy()
+            np.minimum.at(first, forest.root, found)
+            first = first[forest.root]
+            linked = found != first
+            yield pa.RecordBatch.from_arrays([pa.array(found[linked]), pa.array(first[linked])], ["a", "b"])
 
     order = [*PAIR, "side", "value"]
     dealt = _node_pairs(fingerprints, distance, most).repartition(*PAIR).sortWithinPartitions(order).select(order)
-    return dealt.mapInArrow(join, "a long, b long")
+    return dealt.mapInArrow(join, "a long, b long").distinct()
