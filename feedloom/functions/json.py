@@ -27,10 +27,17 @@ def parse_object(text: Column | str) -> Column:
     """VARIANT of a JSON object, or NULL for anything else.
 
     Empty text, broken JSON and other JSON types (arrays, strings, numbers,
-    the literal null) all give NULL.
+    the literal null) all give NULL, and so does an object with other text
+    after it.  Objects that repeat a key are read only where the session sets
+    ``spark.sql.variant.allowDuplicateKeys``.
     """
     t = _col(text)
-    return F.when(t.rlike(r"^\s*\{"), F.try_parse_json(t))
+    # The parser stops after the first value; in an array, what follows it shows.
+    parsed = F.array(F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]"))))
+    alone = F.transform(parsed, lambda a: F.when(
+        F.try_variant_get(a, "$[1]", "variant").isNotNull() & F.try_variant_get(a, "$[2]", "variant").isNull(),
+        F.try_variant_get(a, "$[0]", "variant")))
+    return F.when(t.rlike(r"^\s*\{"), F.get(alone, F.lit(0)))
 
 
 def node(j: Column, path: str) -> Column:
@@ -68,7 +75,9 @@ def get_string(j: Column, path: str) -> Column:
 
 def get_long(j: Column, path: str) -> Column:
     """A JSON number at ``path`` as bigint; NULL for other types or fractions."""
-    return F.when(json_type(j, path).rlike(_NUMBER_TYPES), F.try_variant_get(j, path, "bigint"))
+    value = F.try_variant_get(j, path, "double")
+    whole = json_type(j, path).rlike(_NUMBER_TYPES) & (value == F.floor(value))
+    return F.when(whole, F.try_variant_get(j, path, "bigint"))
 
 
 def get_double(j: Column, path: str) -> Column:

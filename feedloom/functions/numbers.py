@@ -14,7 +14,7 @@ def pct_half_up(n: Column, total: Column) -> Column:
     """
     n = n.cast("long")
     total = total.cast("long")
-    hundredths = F.floor((n * 20000 + total) / (total * 2)).cast("long")
+    hundredths = F.call_function("div", n * 20000 + total, total * 2)
     return (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("double")
 
 

@@ -25,19 +25,6 @@ def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch scan of fewer files than the session has cores.
-
-    A table stored as one file (often one row group) is read by one task,
-    leaving per-row work such as JSON or HTML parsing on one core.  Inputs of
-    many files are returned unchanged, so large inputs pay no shuffle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if len(df.inputFiles()) < cores else df
-
-
 def project(df: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     """Select, rename and drop columns by dotted path: ``{alias: "a.b.c"}``."""
     return df.select(*[F.col(p).alias(a) for a, p in paths.items()])

@@ -15,7 +15,7 @@ from feedloom.functions import json as J
 from feedloom.operators.aggregate import category_share, latest_by_key, profile_keys
 from feedloom.operators.window import sorted_head
 from feedloom.plans.inputs import table, topic_messages, topic_stream, with_json
-from feedloom.session import run_folder, unique_name
+from feedloom.session import run_folder, stream_name, unique_name
 from feedloom.sinks.tables import write_snapshot
 from feedloom.sinks.topic import envelope, header, publish, read_published
 from feedloom.sources.responses import drop_params, latest_per_url, url_param
@@ -113,7 +113,7 @@ def priced_businesses_to_table(spark: SparkSession, folder: str, table_name: str
     side table ``<table>_rejects`` with their reason.
     """
     work = run_folder(spark, "priced_businesses")
-    table_name = table_name or f"feedloom.{unique_name('priced_businesses')}"
+    table_name = table_name or f"feedloom.{stream_name('priced_businesses', checkpoint)}"
     stream = with_json(topic_stream(spark, folder, TOPIC, transport))
     land_batches(
         stream, priced_rows, table_name, PRICED_SCHEMA, checkpoint or f"{work}/checkpoint",
@@ -132,6 +132,8 @@ def batch_sql_filter(batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     spark = batch.sparkSession
     objects = batch.where(F.col("j").isNotNull())
     ddl = inferred_ddl(objects)
+    if ddl is None:
+        return objects.select("partition", "offset")
     if ddl is None:
         return spark.createDataFrame([], PRICED_SCHEMA), None
     parsed = objects.select(F.from_json("text", ddl).alias("r")).select("r.*")
@@ -193,6 +195,8 @@ def inferred_parse(messages: DataFrame) -> DataFrame:
     """Every message parsed with one schema inferred across all of them."""
     objects = messages.where(F.col("j").isNotNull())
     ddl = inferred_ddl(objects)
+    if ddl is None:
+        return objects.select("partition", "offset")
     parsed = objects.select("partition", "offset", F.from_json("text", ddl).alias("r"))
     return parsed.select("partition", "offset", "r.*")
 
@@ -220,11 +224,11 @@ def wide_string_columns(messages: DataFrame) -> DataFrame:
     """Wide form: one text column per key, the columns being the sorted union of keys.
 
     The distinct keys (one per schema field, not per message) are read first
-    and fix the pivot's columns; a message lacking a key gets NULL there.
+    and fix the columns; a message lacking a key gets NULL there.
     """
-    longf = string_columns(messages)
-    keys = sorted(r[0] for r in longf.select("key").distinct().collect())
-    return longf.groupBy("partition", "offset").pivot("key", keys).agg(F.first("value_text"))
+    texts = messages.where(F.col("j").isNotNull()).select("partition", "offset", J.text_map(F.col("j")).alias("m"))
+    keys = sorted(r[0] for r in texts.select(F.explode(F.map_keys("m"))).distinct().collect())
+    return texts.select("partition", "offset", *[F.col("m")[key].alias(key) for key in keys])
 
 
 def business_string_columns_wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,14 +305,14 @@ def latest_businesses(messages: DataFrame) -> DataFrame:
     messages it has already seen changes nothing.
     """
     j = F.col("j")
-    rows = messages.dropDuplicates(["topic", "partition", "offset"]).select(
+    rows = messages.select(
         J.get_string(j, "$.id").alias("business_id"),
-        "timestamp", "partition", "offset",
+        "timestamp", "topic", "partition", "offset",
         J.get_string(j, "$.name").alias("name"),
         J.get_string(j, "$.price").alias("price"),
         J.get_double(j, "$.rating").alias("rating"),
         J.get_long(j, "$.review_count").alias("review_count"),
-    ).where(F.col("business_id").isNotNull())
+    ).where(F.col("business_id").isNotNull()).dropDuplicates(["topic", "partition", "offset"])
     latest = latest_by_key(
         rows, "business_id", ["timestamp", "partition", "offset"],
         ["name", "price", "rating", "review_count", F.col("timestamp").alias("last_ts")],

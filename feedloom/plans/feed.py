@@ -12,7 +12,7 @@ from feedloom.functions.text import space_tokens, utf8
 from feedloom.operators.window import take_until_sentinel
 from feedloom.plans.inputs import feed_path, topic_stream
 from feedloom.sinks.tables import ensure_database
-from feedloom.session import run_folder, unique_name
+from feedloom.session import run_folder, stream_name, unique_name
 from feedloom.sources.topic import decode_messages, read_topic
 from feedloom.streaming.runner import land_batches, run_until_caught_up
 from feedloom.streaming.sentinel import stream_until_sentinel
@@ -77,22 +77,23 @@ def feed_parse_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_feed_landing(spark: SparkSession, folder: str, table_name: str | None = None,
-                     checkpoint: str | None = None, transport: str = "files", topic: str | None = None) -> DataFrame:
+                     checkpoint: str | None = None, transport: str = "files", topic: str | None = None,
+                     options: dict | None = None) -> DataFrame:
     """Land every topic unchanged (value as UTF-8 text) in a catalog table, as a restartable stream.
 
     The file sink's commit log makes each micro-batch land exactly once,
     across stops and restarts; the table is created on the first start.
     """
     work = run_folder(spark, "raw_feed_landing")
-    table_name = table_name or f"feedloom.{unique_name('raw_feed')}"
+    table_name = table_name or f"feedloom.{stream_name('raw_feed', checkpoint)}"
     ensure_database(spark, "feedloom")
-    stream = topic_stream(spark, folder, topic, transport).select(
+    stream = topic_stream(spark, folder, topic, transport, options=options).select(
         "topic", "partition", "offset", "timestamp", utf8("value").alias("value")
     )
     query = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint or f"{work}/checkpoint")
-        .option("path", f"{work}/table")
+        .option("path", f"{checkpoint.rstrip('/')}_table" if checkpoint else f"{work}/table")
         .trigger(availableNow=True)
         .toTable(table_name)
     )
@@ -116,7 +117,7 @@ def text_stream_until_sentinel(spark: SparkSession, folder: str, table_name: str
                                transport: str = "files", trigger: dict | None = None) -> DataFrame:
     """Stream form: the cut-off of each partition persists across batches and restarts."""
     work = run_folder(spark, "text_stream_until_sentinel")
-    table_name = table_name or f"feedloom.{unique_name('text_until_sentinel')}"
+    table_name = table_name or f"feedloom.{stream_name('text_until_sentinel', checkpoint)}"
     ensure_database(spark, "feedloom")
     stream = text_lines(topic_stream(spark, folder, TEXT_TOPIC, transport, max_files_per_trigger))
     return stream_until_sentinel(stream, "line", table_name, checkpoint or f"{work}/checkpoint", SENTINEL,
@@ -148,7 +149,7 @@ def stream_word_count(spark: SparkSession, folder: str, table_name: str | None =
     its timestamp falls in.
     """
     work = run_folder(spark, "stream_word_count")
-    table_name = table_name or f"feedloom.{unique_name('stream_word_count')}"
+    table_name = table_name or f"feedloom.{stream_name('stream_word_count', checkpoint)}"
     ensure_database(spark, "feedloom")
     stream = text_lines(topic_stream(spark, folder, TEXT_TOPIC, transport, max_files_per_trigger))
     land_batches(stream, lambda b: (slice_token_counts(b), None), table_name,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.functions.json import parse_object
 from feedloom.functions.text import utf8
-from feedloom.operators.shape import compute_once, spread
+from feedloom.operators.shape import compute_once
 from feedloom.sources.tables import read_parquet_table
 from feedloom.sources.topic import read_topic
 
@@ -22,16 +22,17 @@ def topic_messages(spark: SparkSession, folder: str, topic: str, streaming: bool
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Envelope rows of one topic of the message dump, plus ``text`` and the parsed object ``j``."""
     df = read_topic(spark, feed_path(folder), topic, streaming=streaming, max_files_per_trigger=max_files_per_trigger)
-    return with_json(spread(df))
+    return with_json(df)
 
 
 def topic_stream(spark: SparkSession, source: str, topic: str | None, transport: str = "files",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
     """A topic as a stream: from the folder's message dump, or from Kafka when
-    ``transport="kafka"`` (``source`` then names the bootstrap servers)."""
+    ``transport="kafka"`` (``source`` then names the bootstrap servers and ``options`` go to the Kafka reader,
+    for example ``maxOffsetsPerTrigger``)."""
     path = feed_path(source) if transport == "files" else source
     return read_topic(spark, path, topic, streaming=True, transport=transport,
-                      max_files_per_trigger=max_files_per_trigger)
+                      max_files_per_trigger=max_files_per_trigger, options=options)
 
 
 def with_json(messages: DataFrame) -> DataFrame:
@@ -40,5 +41,5 @@ def with_json(messages: DataFrame) -> DataFrame:
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of the folder, spread over the session's cores when its scan is a single task."""
-    return spread(read_parquet_table(spark, folder, name))
+    """A table of the folder."""
+    return read_parquet_table(spark, folder, name)

@@ -64,12 +64,23 @@ def track_search_live_fetch(spark: SparkSession, folder: str, headers: Mapping[s
 
 
 def plant_live_fetch(spark: SparkSession, folder: str, headers: Mapping[str, str] | None = None,
-                     max_pages: int = 20) -> DataFrame:
-    """Read each recorded plant listing page by page, then fetch every listed plant's detail."""
+                     at_once: int = 20) -> DataFrame:
+    """Read each recorded plant listing to its end, then fetch every listed plant's detail.
+
+    Pages are fetched ``at_once`` per listing; a listing goes on as long as
+    one of the last fetched pages holds plants.
+    """
     lists = recorded_urls(spark, folder, "plant_list").select(
         drop_params(F.col("url"), ["page"]).alias("list_url")).distinct()
-    pages = record(spark, fetch_urls(numbered_page_urls(lists, F.col("list_url"), max_pages), api="plant_list",
-                                     headers=headers), "plant_live_fetch_lists")
+    pages, first = None, 1
+    while pages is None or not lists.isEmpty():
+        urls = numbered_page_urls(lists, F.col("list_url"), first + at_once - 1, first)
+        part = record(spark, fetch_urls(urls, api="plant_list", headers=headers), "plant_live_fetch_lists")
+        pages = part if pages is None else pages.unionByName(part)
+        plants = J.get_array(J.parse_object(F.col("body")), "$.data", "variant")
+        lists = part.where((F.col("status") == 200) & (F.size(plants) > 0)).select(
+            drop_params(F.col("url"), ["page"]).alias("list_url")).distinct()
+        first += at_once
     items = pages.where(F.col("status") == 200).select(
         F.regexp_extract("url", r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)", 1).alias("origin"),
         F.explode(J.get_array(J.parse_object(F.col("body")), "$.data", "variant")).alias("e"),

@@ -17,7 +17,7 @@ from feedloom.functions.text import head_elements, midpoint
 from feedloom.operators.aggregate import category_share, range_by_group, ranked, share_labels
 from feedloom.operators.window import ordered_within
 from feedloom.plans.inputs import table, topic_messages, topic_stream, with_json
-from feedloom.session import run_folder, shared_folder, unique_name
+from feedloom.session import run_folder, shared_folder, stream_name, unique_name
 from feedloom.sinks.tables import write_snapshot
 from feedloom.sources.responses import drop_params, latest_per_url, url_param
 from feedloom.streaming.runner import land_batches, stamp_batch_id
@@ -386,7 +386,7 @@ def plants_to_table(spark: SparkSession, folder: str, table_name: str | None = N
     partition, and the checkpoint resumes the stream after a stop.
     """
     work = run_folder(spark, "plants_to_table")
-    table_name = table_name or f"feedloom.{unique_name('plants')}"
+    table_name = table_name or f"feedloom.{stream_name('plants', checkpoint)}"
     stream = with_json(topic_stream(spark, folder, TOPIC, transport, max_files_per_trigger))
 
     def transform(batch: DataFrame):

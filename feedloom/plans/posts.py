@@ -16,7 +16,7 @@ from feedloom.functions.text import keyword_tokens
 from feedloom.operators.shape import compute_once
 from feedloom.plans.inputs import table
 from feedloom.sinks.tables import ensure_database
-from feedloom.session import run_folder, shared_folder, unique_name
+from feedloom.session import run_folder, shared_folder, stream_name, unique_name
 from feedloom.sinks.tables import write_snapshot
 from feedloom.sinks.topic import envelope, publish, read_published
 from feedloom.sources.tables import stream_parquet
@@ -261,7 +261,7 @@ def post_dedup_by_id(spark: SparkSession, folder: str, table_name: str | None =
     same answer.
     """
     work = run_folder(spark, "post_dedup_by_id")
-    table_name = table_name or f"feedloom.{unique_name('post_seen_ids')}"
+    table_name = table_name or f"feedloom.{stream_name('post_seen_ids', checkpoint)}"
     ensure_database(spark, "feedloom")
     ddl = ("id_str string, first struct<pos:struct<epoch:bigint,file_name:string,line_no:bigint>,"
            "created_at:string,screen_name:string>, n_copies bigint")
@@ -294,7 +294,7 @@ def post_hourly_hashtag_trends(spark: SparkSession, folder: str, table_name: str
         max_files_per_trigger: int | None = None) -> DataFrame:
     """Tag counts per hour of creation, updated batch by batch; late posts count in their own hour."""
     work = run_folder(spark, "post_hourly_hashtag_trends")
-    table_name = table_name or f"feedloom.{unique_name('post_hourly_tags')}"
+    table_name = table_name or f"feedloom.{stream_name('post_hourly_tags', checkpoint)}"
     ensure_database(spark, "feedloom")
     stream = post_lines(spark, folder, streaming=True, max_files_per_trigger=max_files_per_trigger)
     land_batches(stream, lambda b: (hourly_tag_partial(b), None),
@@ -315,7 +315,7 @@ def post_land_rolling_files(spark: SparkSession, folder: str, output: str | None
     stops.  Returns the landed lines read back.
     """
     work = run_folder(spark, "post_land_rolling_files")
-    output = output or f"{work}/landed"
+    output = output or (f"{checkpoint.rstrip('/')}_landed" if checkpoint else f"{work}/landed")
     stream = post_lines(spark, folder, streaming=True).select(F.col("line").alias("value"))
     writer = (
         stream.writeStream.format("text")
@@ -327,27 +327,27 @@ def post_land_rolling_files(spark: SparkSession, folder: str, output: str | None
     query = writer.start()
     if once:
         run_until_caught_up(query)
-    landed = spark.read.text(output)
+    landed = spark.read.option("lineSep", "\n").text(output)
     return landed.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
 def post_relay_stream(spark: SparkSession, folder: str, topic_folder: str | None = None,
                       checkpoint: str | None = None, trigger: dict | None = None,
-        max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, rejects_table: str | None = None) -> DataFrame:
     """Normalize the landed posts, publish each as one JSON message, parse the topic downstream.
 
     Each micro-batch publishes its normalized posts as batch ``batch_id`` of
     the topic (a replay replaces it, so nothing is sent twice) and counts the
-    lines it could not parse or normalize per reason in a side table.
+    lines it could not parse or normalize per reason in ``rejects_table``.
     Downstream the topic is parsed with the declared seven-column schema.
     """
     work = run_folder(spark, "post_relay_stream")
-    topic_folder = topic_folder or f"{work}/topic"
+    topic_folder = topic_folder or (f"{checkpoint.rstrip('/')}_topic" if checkpoint else f"{work}/topic")
+    counts_table = rejects_table or f"feedloom.{stream_name('post_relay_rejects', checkpoint)}"
     checkpoint = checkpoint or f"{work}/checkpoint"
     if not path_exists(spark, f"{checkpoint}/offsets") and path_exists(spark, topic_folder):
         # batch numbers restart with a new checkpoint, so older batches would be read again
         raise ValueError(f"{topic_folder} already holds messages; a new checkpoint needs a new topic folder")
-    counts_table = f"feedloom.{unique_name('post_relay_rejects')}"
     ensure_database(spark, "feedloom")
 
     def relay(batch: DataFrame, batch_id: int):

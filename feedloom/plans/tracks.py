@@ -10,7 +10,7 @@ from feedloom.functions import json as J
 from feedloom.operators.aggregate import latest_by_key
 from feedloom.operators.window import complement, dominant_subset
 from feedloom.plans.inputs import table, topic_messages, topic_stream, with_json
-from feedloom.session import run_folder, shared_folder, unique_name
+from feedloom.session import run_folder, shared_folder, stream_name, unique_name
 from feedloom.sinks.files import read_json, write_json
 from feedloom.sinks.tables import write_snapshot
 from feedloom.sources.responses import latest_per_url, url_param
@@ -159,7 +159,7 @@ def track_flatten_to_table(spark: SparkSession, folder: str, table_name: str | N
     from the distinct batch ids (a handful of rows, broadcast).
     """
     work = run_folder(spark, "track_flatten_to_table")
-    table_name = table_name or f"feedloom.{unique_name('tracks_flat')}"
+    table_name = table_name or f"feedloom.{stream_name('tracks_flat', checkpoint)}"
     stream = with_json(topic_stream(spark, folder, TOPIC, transport, max_files_per_trigger))
 
     def transform(batch: DataFrame):
@@ -175,13 +175,13 @@ def track_flatten_to_table(spark: SparkSession, folder: str, table_name: str | N
 def winners(messages: DataFrame) -> DataFrame:
     """The latest message per track id (time, partition, offset) with its album and popularity."""
     j = F.col("j")
-    rows = messages.dropDuplicates(["topic", "partition", "offset"]).select(
-        J.get_string(j, "$.id").alias("track_id"), "timestamp", "partition", "offset",
+    rows = messages.select(
+        J.get_string(j, "$.id").alias("track_id"), "timestamp", "topic", "partition", "offset",
         J.get_string(j, "$.name").alias("name"),
         J.get_string(j, "$.album.id").alias("album_id"),
         J.get_long(j, "$.popularity").alias("popularity"),
         J.get_bool(j, "$.explicit").alias("explicit"),
-    ).where(F.col("track_id").isNotNull())
+    ).where(F.col("track_id").isNotNull()).dropDuplicates(["topic", "partition", "offset"])
     return latest_by_key(rows, "track_id", ["timestamp", "partition", "offset"],
                          ["name", "album_id", "popularity", "explicit"])
 

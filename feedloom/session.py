@@ -9,6 +9,7 @@ session's checkpoint folder so that later jobs reuse it.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -48,6 +49,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return folder
 
 
+def stream_name(prefix: str, checkpoint: str | None) -> str:
+    """The name of a stream's target: always the same for one checkpoint, else a new one.
+
+    A stream that resumes from its checkpoint then finds what it landed before.
+    """
+    if not checkpoint:
+        return unique_name(prefix)
+    return f"{prefix}_{hashlib.sha256(checkpoint.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe name that no earlier run has used."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

@@ -25,6 +25,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
+FILES_PER_BATCH = 256
+"""Files that a micro-batch takes unless told otherwise, so that a backlog is worked off in parts."""
+
+
 def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of a Parquet table stored as one file or as a folder of files.
 
@@ -34,8 +38,7 @@ def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int |
     p = path.rstrip("/")
     schema = spark.read.parquet(p).schema
     reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     if is_file(spark, p):
         return reader.option("pathGlobFilter", os.path.basename(p)).parquet(os.path.dirname(p))
     return reader.parquet(p)

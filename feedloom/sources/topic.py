@@ -22,7 +22,8 @@ ENVELOPE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 def utc_instant(ts: Column) -> Column:
     """A zone-less timestamp column read as UTC, as an instant."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ts.cast("timestamp_ntz")).cast("timestamp")
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", start, ts.cast("timestamp_ntz")))
 
 
 def _read_files(spark: SparkSession, path: str, streaming: bool, max_files: int | None) -> DataFrame:
@@ -31,12 +32,12 @@ def _read_files(spark: SparkSession, path: str, streaming: bool, max_files: int
     return stream_parquet(spark, path, max_files)
 
 
-def _read_kafka(spark: SparkSession, servers: str, topic: str, streaming: bool, options: dict | None) -> DataFrame:
+def _read_kafka(spark: SparkSession, servers: str, topic: str | None, streaming: bool, options: dict | None) -> DataFrame:
     reader = spark.readStream if streaming else spark.read
     reader = (
         reader.format("kafka")
         .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
+        .option(*(("subscribe", topic) if topic else ("subscribePattern", ".*")))
         .option("startingOffsets", "earliest")
     )
     for k, v in (options or {}).items():
@@ -61,8 +62,6 @@ def read_topic(
     instant; zone-less stored times are taken as UTC.
     """
     if transport == "kafka":
-        if topic is None:
-            raise ValueError("the kafka transport needs a topic")
         df = _read_kafka(spark, source, topic, streaming, options)
     elif transport == "files":
         df = _read_files(spark, source, streaming, max_files_per_trigger)

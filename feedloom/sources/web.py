@@ -82,7 +82,7 @@ def offset_page_urls(searches: DataFrame, base_url: str | Column, page_size: int
     """
     names = params if params is not None else searches.columns
     base = F.lit(base_url) if isinstance(base_url, str) else base_url
-    query = [F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in names]
+    query = [F.concat(F.lit(f"{c}="), F.url_encode(F.col(c).cast("string"))) for c in names]
     offsets = searches.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(cap - 1), F.lit(page_size))))
     limit = F.least(F.lit(page_size), F.lit(cap) - F.col("offset"))
     return offsets.select(F.concat_ws(
@@ -91,11 +91,11 @@ def offset_page_urls(searches: DataFrame, base_url: str | Column, page_size: int
     ).alias("url"))
 
 
-def numbered_page_urls(lists: DataFrame, list_url: Column, max_pages: int) -> DataFrame:
-    """Request URLs ``<list_url>?page=1..max_pages`` for each listing."""
+def numbered_page_urls(lists: DataFrame, list_url: Column, last: int, first: int = 1) -> DataFrame:
+    """Request URLs ``<list_url>?page=first..last`` for each listing."""
     sep = F.when(list_url.contains("?"), F.lit("&")).otherwise(F.lit("?"))
     pages = lists.select(list_url.alias("u"), sep.alias("sep"),
-                         F.explode(F.sequence(F.lit(1), F.lit(max_pages))).alias("page"))
+                         F.explode(F.sequence(F.lit(first), F.lit(last))).alias("page"))
     return pages.select(F.concat("u", "sep", F.lit("page="), F.col("page").cast("string")).alias("url"))
 
 

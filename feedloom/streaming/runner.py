@@ -69,14 +69,16 @@ def land_batches(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch = batch.persist()
+        if reject_table:
+            batch = batch.persist()
         try:
             accepted, rejected = transform(batch, batch_id) if pass_batch_id else transform(batch)
             overwrite_partition(accepted, table, batch_column, batch_id)
             if reject_table and rejected is not None:
                 overwrite_partition(rejected, reject_table, batch_column, batch_id)
         finally:
-            batch.unpersist()
+            if reject_table:
+                batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -104,30 +106,40 @@ def for_each_batch(stream: DataFrame, transform, table: str, table_schema: str,
     return land_batches(stream, lambda b: (transform(b), None), table, table_schema, checkpoint, trigger=trigger)
 
 
-def compact_batches(spark: SparkSession, table: str, merge=None, batch_column: str = "batch_id") -> int | None:
-    """Fold every landed micro-batch partition of ``table`` into one partition.
-
-    ``merge`` turns the landed rows (without the batch column) into their
-    merged form, for example summing partial counts; by default rows are
-    kept as they are and only the partitions are folded.  The merged rows
-    are written to a new folder under the shared folder, stamped with the
-    last batch id, and the table is re-declared there; the old files are
-    left in place.  Run it while the stream is stopped: the stream then
-    resumes from its checkpoint and keeps adding later batches.  Returns the
-    batch id the merged rows carry, or None for an empty table.
+def last_committed(spark: SparkSession, checkpoint: str) -> int | None:
+    """The last micro-batch that a checkpoint has committed; a stream never repeats it."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    return max((int(name) for name in names if name.isdigit()), default=None)
+
+
+def compact_batches(spark: SparkSession, table: str, merge: Callable[[DataFrame], DataFrame], checkpoint: str,
+                    batch_column: str = "batch_id") -> int | None:
+    """Fold the committed micro-batches of a table of partial results into one partition.
+
+    ``merge`` turns landed rows (without the batch column) into their merged
+    form, for example summing partial counts.  Only batches that the stream's
+    ``checkpoint`` has committed are folded: a later one may be repeated and
+    then replaces its own partition.  Tables whose rows keep the number of
+    their batch can't be folded this way.  The new files go to a new folder,
+    where the table is re-declared; the old ones are left in place.  Run it
+    while the stream is stopped.  Returns the batch id that the merged rows
+    carry, or None if there is nothing to fold.
     """
-    landed = spark.table(table)
-    last = landed.agg(F.max(batch_column)).first()[0]
+    if spark.catalog.getTable(table).tableType == "MANAGED":
+        raise ValueError(f"{table} is a managed table; compaction only re-declares external tables")
+    landed, committed = spark.table(table), last_committed(spark, checkpoint)
+    old = landed.where(F.col(batch_column) <= committed) if committed is not None else None
+    last = old.agg(F.max(batch_column)).first()[0] if old is not None else None
     if last is None:
         return None
-    cols = landed.columns
-    body = landed.drop(batch_column)
-    merged = (merge(body) if merge else body).withColumn(batch_column, F.lit(last).cast("bigint"))
+    cols, number = landed.columns, F.lit(last).cast("bigint")
+    merged = merge(old.drop(batch_column)).withColumn(batch_column, number).select(*cols)
     location = f"{run_folder(spark, 'compacted')}/{table.replace('.', '_')}"
-    merged.select(*cols).write.mode("errorifexists").partitionBy(batch_column).parquet(location)
+    merged.union(landed.where(F.col(batch_column) > committed)).write.partitionBy(batch_column).parquet(location)
     ddl = landed.schema.toDDL()
-    if spark.catalog.getTable(table).tableType == "MANAGED":
-        raise ValueError(f"{table} is a managed table; compaction only re-declares external tables")
     spark.sql(f"DROP TABLE {table}")
     spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet PARTITIONED BY ({batch_column}) LOCATION '{location}'")
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")

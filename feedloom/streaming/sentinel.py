@@ -6,8 +6,8 @@ partition in a small cut-off table (one row per partition and batch,
 written as that batch's partition so a replay overwrites it), takes the
 minimum over all batches so far and emits only messages below it.  A
 sentinel seen in an earlier batch or an earlier run therefore keeps
-suppressing everything after it.  Messages of a partition are assumed to
-arrive in offset order across batches, as a broker delivers them.
+suppressing everything after it.  Reading the landed table applies the final
+cut-offs once more, for messages that came before a lower sentinel did.
 """
 
 from __future__ import annotations
@@ -46,4 +46,6 @@ def stream_until_sentinel(
         return kept.select(*out_cols), None
 
     land_batches(stream, transform, table, output_schema, checkpoint, pass_batch_id=True, trigger=trigger)
-    return spark.table(table).drop("batch_id")
+    final = spark.table(cut_table).groupBy(*keys).agg(F.min("cut").alias("_cut"))
+    landed = spark.table(table).join(F.broadcast(final), list(keys), "left")
+    return landed.where(F.col("_cut").isNull() | (F.col("offset") < F.col("_cut"))).select(*out_cols)

@@ -124,7 +124,7 @@ def test_compaction_keeps_results_and_restart(spark, data_dir, split_feed):
     whole = bag(feed.stream_word_count(spark, f"{data_dir}/sf0.001"))
     assert bag(feed.stream_word_count(spark, split_feed, table_name=name, checkpoint=cp, max_files_per_trigger=1)) == whole
     assert spark.table(name).select("batch_id").distinct().count() == 3
-    last = compact_batches(spark, name, feed.merge_token_counts)
+    last = compact_batches(spark, name, feed.merge_token_counts, cp)
     assert last == 2 and spark.table(name).select("batch_id").distinct().count() == 1
     assert bag(feed.merge_token_counts(spark.table(name).drop("batch_id"))) == whole
     again = feed.stream_word_count(spark, split_feed, table_name=name, checkpoint=cp, max_files_per_trigger=1)
@@ -146,6 +146,6 @@ def test_compacting_seen_ids_keeps_first_copies(spark, data_dir, split_feed):
     cp = f"{run_folder(spark, 'test_compact_ids')}/cp"
     want = bag(posts.post_dedup_by_id(spark, f"{data_dir}/sf0.001"))
     assert bag(posts.post_dedup_by_id(spark, split_feed, table_name=name, checkpoint=cp, max_files_per_trigger=1)) == want
-    compact_batches(spark, name, posts.merge_first_copies)
+    compact_batches(spark, name, posts.merge_first_copies, cp)
     assert spark.table(name).select("batch_id").distinct().count() == 1
     assert bag(posts.post_dedup_by_id(spark, split_feed, table_name=name, checkpoint=cp, max_files_per_trigger=1)) == want
