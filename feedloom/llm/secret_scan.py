@@ -92,7 +92,8 @@ def train_network(x: np.ndarray, y: np.ndarray, recall: float = 0.95, filters: i
     """Fits the network on three quarters of the examples and calibrates it on the rest.
 
     In half of the training windows the text before the finding is blanked, so
-    that the network also learns what the secrets themselves look like.
+    that the network also learns what the secrets themselves look like; the
+    recall must hold with and without that text.
     """
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(y))
@@ -113,12 +114,15 @@ def train_network(x: np.ndarray, y: np.ndarray, recall: float = 0.95, filters: i
         column = np.arange(filters)[None, :]
         for k in range(width):
             np.add.at(net.filters[k], (np.take_along_axis(batch, at + k, 1), column), -rate * back)
-    logits, truth = net.logits(x[held]), y[held]
+    blank = x[held].copy()
+    blank[:, :BEFORE] = 0
+    tests, truth = np.concatenate((x[held], blank)), np.tile(y[held], 2)
+    logits = net.logits(tests)
     for _ in range(200):
         p = 1 / (1 + np.exp(-np.clip(net.scale * logits + net.shift, -30, 30)))
         net.scale -= 0.1 * ((p - truth) @ logits / len(truth) + 1e-3 * (net.scale - 1))
         net.shift -= 0.1 * (p - truth).mean()
-    positive = np.sort(net.probability(x[held][truth == 1]))
+    positive = np.sort(net.probability(tests[truth == 1]))
     net.threshold = float(positive[int((1 - recall) * len(positive))])
     return net
 

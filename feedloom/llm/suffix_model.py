@@ -86,7 +86,7 @@ class SuffixTree:
 
     def __init__(self, levels: list[Level], code: np.ndarray, evidence: float, strength: float = 4.0):
         self.code, width = code, code.max() + 1
-        kept = [np.zeros(1, bool)]
+        kept = [np.zeros(len(levels[0].contexts), bool)]
         for depth, (level, shorter) in enumerate(zip(levels[1:], levels), 1):
             before = shorter.counts[shorter.rows(suffix(level.contexts, depth - 1))]
             share = level.counts / level.counts.sum(1, keepdims=True)

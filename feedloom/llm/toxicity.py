@@ -18,6 +18,7 @@ LETTERS = bytes(i if i >= 128 or chr(i).isalpha() else 32 for i in range(256))
 CAPITALS = bytes(range(65, 91))
 MARKS = b"!?"
 DISGUISED = re.compile(rb"[A-Za-z][0-9@$*#]+[A-Za-z]")
+MEASURES = 10
 START = 5
 """Words are looked up by their first five bytes, which covers most endings."""
 
@@ -141,7 +142,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, examples:
         "part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(6)).cast("int"))
     lexicon = learn_lexicon(labelled.where("part < 2"))
     rows = with_measures(labelled.where("part >= 2"), lexicon, "doc_id", "toxic", "part").orderBy("doc_id", "measures").collect()
-    x, y = np.array([row.measures for row in rows]).reshape(len(rows), -1), np.array([row.toxic for row in rows], float)
+    x, y = np.array([row.measures for row in rows]).reshape(len(rows), MEASURES), np.array([row.toxic for row in rows], float)
     fit = np.array([row.part < 5 for row in rows], bool)
     ready = len(rows) and 0 < y[fit].sum() < fit.sum() and (~fit).any()
     trees = BoostedTrees(x[fit], y[fit]) if ready else None
@@ -149,7 +150,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, examples:
     constant = float(y.mean()) if len(rows) else 0.0
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        values = np.array([measures(text, lexicon) for text in batch.column("text").to_pylist()]).reshape(batch.num_rows, -1)
+        values = np.array([measures(text, lexicon) for text in batch.column("text").to_pylist()]).reshape(batch.num_rows, MEASURES)
         found = (np.interp(trees.margin(values), steps, chances) if trees and batch.num_rows
                  else np.full(batch.num_rows, constant))
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.float64())], ["doc_id", "score"])
