@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     larger_first = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     now = stored(larger_first.distinct(), "components")
     while not _is_settled(now):
-        large = _to_smallest(now.union(now.select("b", "a")), "b > a").distinct()
+        large = stored(_to_smallest(now.union(now.select("b", "a")), "b > a").distinct(), "components")
         smallest = large.groupBy("a").agg(F.min("b").alias("b"))
         small = _to_smallest(large, "b <> least").union(smallest)
         now = stored(small.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
