@@ -68,24 +68,28 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(each.ids, "<u4").tobytes() for each in found]
 
-    def _is_one_word(self, word: str) -> bool:
-        """Whether a tokenized run of such words shows where each begins or ends."""
-        if self.marks_ends:
-            return word.strip(" \n").isalpha()
-        return len(word) > 1 and word[0] == " " and word[1] not in " \n"
+    def _edges(self, word: str) -> int:
+        """How many tokens with an edge mark the word has within a run of words; 0 if that isn't sure."""
+        if not self.marks_ends:
+            return int(len(word) > 1 and word[0] == " " and word[1] not in " \n")
+        bare = word.strip(" \n")
+        if bare.isalpha():
+            return 1
+        return 2 if bare[:-1].isalpha() and bare[-1] in ".,;:!?" else 0
 
     def _learn(self, words: list[str], run: int = 1000) -> None:
-        together = [word for word in words if self._is_one_word(word)]
-        alone = [word for word in words if not self._is_one_word(word)]
+        counts = [self._edges(word) for word in words]
+        together = [(word, n) for word, n in zip(words, counts) if n]
+        alone = [word for word, n in zip(words, counts) if not n]
         joint = " " if self.marks_ends else ""
         for k in range(0, len(together), run):
-            part = together[k:k + run]
+            part, sizes = zip(*together[k:k + run])
             ids = np.array(self.tokenizer.encode(joint.join(part), add_special_tokens=False).ids, "<u4")
-            edges = np.flatnonzero(self.is_edge[ids])
-            if len(edges) != len(part):
+            edges, last = np.flatnonzero(self.is_edge[ids]), np.cumsum(sizes)
+            if len(edges) != last[-1]:
                 alone += part
                 continue
-            cuts = [0, *(edges + 1), len(ids)] if self.marks_ends else [*edges, len(ids)]
+            cuts = [0, *(edges[last - 1] + 1)] if self.marks_ends else [*edges, len(ids)]
             data = ids.tobytes()
             for word, start, end in zip(part, cuts, cuts[1:]):
                 self.known[word] = data[4 * start:4 * end]
