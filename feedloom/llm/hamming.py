@@ -9,13 +9,15 @@ leaves a pair as soon as they are too many.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.llm.batches import stored
+
 BLOCK = 16
 STEP = 8
 LEAVES = 64
@@ -76,8 +78,8 @@ def trie_pairs(values: np.ndarray, roots: np.ndarray, distance: int, top: int =
 class Forest:
     """Groups of linked rows, each named by its smallest row number."""
 
-    def __init__(self, size: int):
-        self.root = np.arange(size)
+    def __init__(self, root: np.ndarray):
+        self.root = root
 
     def link(self, i: np.ndarray, j: np.ndarray) -> None:
         while len(i):
@@ -95,17 +97,17 @@ def _rotated(turn: Column) -> Column:
         F.expr("shiftleft(fingerprint, 16 * turn) | shiftrightunsigned(fingerprint, 64 - 16 * turn)"))
 
 
-def _node_pairs(fingerprints: DataFrame, distance: int, most: int) -> DataFrame:
-    """Rows of the tries to join: a node pair (``turn``, ``depth``, ``a``, ``b``), the rotated ``value`` and its ``side``.
+def _node_pairs(fingerprints: DataFrame, distance: int, most: int, *carry: str) -> DataFrame:
+    """Rows of the tries to join: a node pair (``turn``, ``depth``, ``a``, ``b``), the rotated ``value``, its ``side`` and the columns ``carry``.
 
     Node pairs with more than ``most`` rows are split at the next eight bits
     into the pairs of their children that can still hold a link, again and
     again, so that no task gets a large group of similar fingerprints.
     """
-    turns = fingerprints.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(3))).alias("turn"))
+    turns = fingerprints.select("fingerprint", *carry, F.explode(F.sequence(F.lit(0), F.lit(3))).alias("turn"))
     node = F.expr(f"shiftrightunsigned(value, {64 - BLOCK})")
-    rows = turns.select("turn", _rotated(F.col("turn")).alias("value")).select(
-        "turn", F.lit(BLOCK).alias("depth"), node.alias("a"), node.alias("b"), F.lit(0).alias("side"), "value")
+    rows = turns.select("turn", _rotated(F.col("turn")).alias("value"), *carry).select(
+        "turn", F.lit(BLOCK).alias("depth"), node.alias("a"), node.alias("b"), F.lit(0).alias("side"), "value", *carry)
     ready = None
     for depth in range(BLOCK + STEP, 65, STEP):
         large = rows.groupBy(PAIR).count().where(F.col("count") > most).select(PAIR)
@@ -119,27 +121,46 @@ def _node_pairs(fingerprints: DataFrame, distance: int, most: int) -> DataFrame:
         apart = F.bit_count(F.col("child").bitwiseXOR(F.col("other.child"))) <= distance
         across = (F.col("a") == F.col("b")) | (F.col("side") != F.col("other.side"))
         pairs = inside.join(children, PAIR).withColumn("other", F.explode("others")).where(apart & across)
-        rows = pairs.select("turn", F.lit(depth).alias("depth"), F.least("child", "other.child").alias("a"),
-                            F.greatest("child", "other.child").alias("b"),
-                            (F.col("child") > F.col("other.child")).cast("int").alias("side"), "value")
+        rows = stored(pairs.select("turn", F.lit(depth).alias("depth"), F.least("child", "other.child").alias("a"),
+                                   F.greatest("child", "other.child").alias("b"),
+                                   (F.col("child") > F.col("other.child")).cast("int").alias("side"), "value", *carry),
+                      "node_pairs")
     return rows if ready is None else ready.union(rows)
 
 
-def _whole_pairs(batches: Iterator[pa.RecordBatch], rows: int = 100_000) -> Iterator[np.ndarray]:
-    """Joins batches and cuts them between node pairs: arrays of turn, depth, a, b, side and value."""
-    held: list[np.ndarray] = []
+def _starts(table: pa.Table) -> np.ndarray:
+    """The rows at which a node pair begins."""
+    changes = np.zeros(max(table.num_rows - 1, 0), bool)
+    for name in PAIR:
+        column = table.column(name).to_numpy()
+        changes |= column[1:] != column[:-1]
+    return np.concatenate(([0], np.flatnonzero(changes) + 1))
+
+
+def _whole_pairs(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Joins batches to tables of about ``rows`` rows, cut between node pairs."""
+    held: list[pa.Table] = []
     for batch in batches:
-        held.append(np.vstack([column.to_numpy(zero_copy_only=False).astype(np.int64) for column in batch.columns]))
-        if sum(part.shape[1] for part in held) < rows:
+        held.append(pa.Table.from_batches([batch]))
+        if sum(part.num_rows for part in held) < rows:
             continue
-        whole = np.concatenate(held, axis=1)
-        edges = np.flatnonzero((whole[:4, 1:] != whole[:4, :-1]).any(axis=0))
-        cut = edges[-1] + 1 if len(edges) else 0
+        whole = pa.concat_tables(held)
+        cut = int(_starts(whole)[-1])
         if cut:
-            yield whole[:, :cut]
-        held = [whole[:, cut:]]
-    if held:
-        yield np.concatenate(held, axis=1)
+            yield whole.slice(0, cut)
+        held = [whole.slice(cut)]
+    if held and sum(part.num_rows for part in held):
+        yield pa.concat_tables(held)
+
+
+def _roots(table: pa.Table) -> np.ndarray:
+    """The node pairs of a table as ``trie_pairs`` takes them."""
+    starts = _starts(table)
+    a, b, side = (table.column(name).to_numpy() for name in ("a", "b", "side"))
+    ends = np.append(starts[1:], table.num_rows)
+    middle = ends - np.add.reduceat(side.astype(np.int64), starts)
+    cross = a[starts] != b[starts]
+    return np.vstack([starts, np.where(cross, middle, ends), np.where(cross, middle, starts), ends])
 
 
 def _turned_back(values: np.ndarray, turns: np.ndarray) -> np.ndarray:
@@ -158,17 +179,10 @@ def near_fingerprints(fingerprints: DataFrame, distance: int = 3, most: int = 20
         raise ValueError("distance must be 0 to 3: four blocks find no more")
 
     def join(batches):
-        for whole in _whole_pairs(batches):
-            turn, _, a, b, side, value = whole
-            if not len(turn):
-                continue
-            starts = np.flatnonzero(np.concatenate(([True], (whole[:4, 1:] != whole[:4, :-1]).any(axis=0))))
-            ends = np.append(starts[1:], len(turn))
-            middle = ends - np.add.reduceat(side, starts)
-            cross = a[starts] != b[starts]
-            roots = np.vstack([starts, np.where(cross, middle, ends), np.where(cross, middle, starts), ends])
-            keys, forest = value.view(np.uint64), Forest(len(value))
-            for i, j in trie_pairs(keys, roots, distance):
+        for table in _whole_pairs(batches, 100_000):
+            turn, value = table.column("turn").to_numpy(), table.column("value").to_numpy()
+            keys, forest = value.view(np.uint64), Forest(np.arange(len(value)))
+            for i, j in trie_pairs(keys, _roots(table), distance):
                 forest.link(i, j)
             found = _turned_back(keys, turn).view(np.int64)
             first = found.copy()
@@ -180,3 +194,50 @@ def near_fingerprints(fingerprints: DataFrame, distance: int = 3, most: int = 20
     order = [*PAIR, "side", "value"]
     dealt = _node_pairs(fingerprints, distance, most).repartition(*PAIR).sortWithinPartitions(order).select(order)
     return dealt.mapInArrow(join, "a long, b long").distinct()
+
+
+def _first_met(values: np.ndarray, turns: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Whether pairs share no block that an earlier turn has at the front, where they were met already."""
+    apart, first = values[i] ^ values[j], np.ones(len(i), bool)
+    for turn in range(1, 4):
+        # The blocks of earlier turns stand at the end of a value, that of the last turn first.
+        block = (apart >> np.uint64(BLOCK * (turn - 1))) & np.uint64(0xFFFF)
+        first &= (turns[i] < turn) | (block != 0)
+    return first
+
+
+def near_texts(rows: DataFrame, agree: Callable[[str, str], bool], distance: int = 3, most: int = 2000,
+               step: int = 256) -> DataFrame:
+    """Links ``a``, ``b`` that connect all ``key`` whose fingerprints are within ``distance`` bits and whose texts agree.
+
+    ``rows`` has ``fingerprint``, ``key``, ``text`` and ``group``; keys of one
+    group are known to be connected.  Pairs are compared where they are met in
+    the trie, and only while nothing connects them yet, so that a large group
+    of similar texts needs about one comparison for each text.
+    """
+
+    def join(batches):
+        for table in _whole_pairs(batches, most):
+            turn, value, key, group = (table.column(name).to_numpy() for name in ("turn", "value", "key", "group"))
+            values, texts, links = value.view(np.uint64), table.column("text"), []
+            _, first, member = np.unique(group, return_index=True, return_inverse=True)
+            forest = Forest(first[member])
+            for i, j in trie_pairs(values, _roots(table), distance):
+                new = _first_met(values, turn, i, j)
+                i, j = i[new], j[new]
+                while len(i):
+                    apart = forest.root[i] != forest.root[j]
+                    i, j = i[apart], j[apart]
+                    near = np.array([agree(texts[a].as_py(), texts[b].as_py())
+                                     for a, b in zip(i[:step].tolist(), j[:step].tolist())], bool)
+                    a, b = i[:step][near], j[:step][near]
+                    forest.link(a, b)
+                    links.append(np.vstack([key[a], key[b]]))
+                    i, j = i[step:], j[step:]
+            found = np.concatenate([np.zeros((2, 0), np.int64), *links], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
+
+    order = [*PAIR, "side", "value"]
+    carry = ["key", "group", "text"]
+    dealt = _node_pairs(rows, distance, most, *carry).repartition(*PAIR).sortWithinPartitions(order)
+    return dealt.select(*order, *carry).mapInArrow(join, "a long, b long").distinct()
