@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -50,9 +52,9 @@ def window(text: str, start: int, end: int) -> bytes:
 def findings(text: str) -> list[dict]:
     """Pattern findings (kinds 0 to 2) and the long strings that none of them touches (kind 3)."""
     spans = pattern_spans(text)
-    covered = [(start, end) for start, _, end in spans]
+    starts, reach = [start for start, _, _ in spans], [0, *accumulate((end for _, _, end in spans), max)]
     spans += [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)
-              if not any(a < m.end() and m.start() < b for a, b in covered)]
+              if reach[bisect_left(starts, m.end())] <= m.start()]
     return [{"kind": kind, "start": start, "end": end, "window": window(text, start, end)}
             for start, kind, end in sorted(spans)]
 
