@@ -132,8 +132,6 @@ def batch_sql_filter(batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     spark = batch.sparkSession
     objects = batch.where(F.col("j").isNotNull())
     ddl = inferred_ddl(objects)
-    if ddl is None:
-        return objects.select("partition", "offset")
     if ddl is None:
         return spark.createDataFrame([], PRICED_SCHEMA), None
     parsed = objects.select(F.from_json("text", ddl).alias("r")).select("r.*")

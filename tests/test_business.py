@@ -69,3 +69,9 @@ def test_keys_named_like_types_survive_inference(spark):
     df = parsed(spark, "biz-feed", ['{"VOID": null, "OBJECT": {"VARIANT": 1.5}, "items": [{"DECIMAL": 2}]}'])
     row = business.inferred_parse(df).first()
     assert row["VOID"] is None and row["OBJECT"]["VARIANT"] == 1.5 and row["items"][0]["DECIMAL"] == 2
+
+
+def test_a_batch_without_json_objects_yields_no_rows(spark):
+    for values in (["broken", "null", None, "[1, 2]"], []):
+        rows, rejected = business.batch_sql_filter(parsed(spark, "biz-feed", values))
+        assert rows.columns == business.REQUIRED_KEYS and rows.count() == 0 and rejected is None
