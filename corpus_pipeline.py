@@ -8,6 +8,7 @@ the columns of ``docs``; the last returns pieces packed into sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedloom.llm.batches import documents, stored
 from feedloom.llm.bpe import tokenizer_path
@@ -31,9 +32,15 @@ def fresh_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id."""
-    first = near_copy_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """One document of each group of near copies, that with the smallest id.
+
+    Rows are told apart by a number of their own, since ids can be missing or
+    repeat; a document without an id stays where no copy has one.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered_documents")
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row").alias("doc_id")
+    first = near_copy_groups(rows.select(key, "doc.text")).where("doc_id.row = component_id.row").select("doc_id.row")
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def unseen_by_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
