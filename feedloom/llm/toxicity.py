@@ -13,28 +13,36 @@ from feedloom.llm.batches import documents, map_batches, text_or_empty
 
 # Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = frozenset(
-    "you your yours yourself du dich dir dein deine ihr euch tu te toi ton ta vous votre tú ti usted".encode().split())
-LETTERS = bytes(i if i >= 128 or chr(i).isalpha() else 32 for i in range(256))
+    "you your yours yourself du dich dir dein deine ihr euch tu te toi ton ta vous votre tú ti usted".split())
+WORD = re.compile(r"[^\W\d_]+")
 CAPITALS = bytes(range(65, 91))
 MARKS = b"!?"
 DISGUISED = re.compile(rb"[A-Za-z][0-9@$*#]+[A-Za-z]")
-MEASURES = 10
+MEASURES = 11
 START = 5
-"""Words are looked up by their first five bytes, which covers most endings."""
 
 
-def measures(text: str, lexicon: dict[bytes, float]) -> list[float]:
-    """Lexicon densities, nearness to second-person words, capitals, marks and disguised words of a text."""
+def beginning(word: str) -> str:
+    """The entry for all words that begin like this one, which finds endings that learning never met."""
+    return word[:START] + "*"
+
+
+def measures(text: str, lexicon: dict[str, float]) -> list[float]:
+    """Lexicon densities, nearness to second-person words, capitals, marks and disguised words of a text.
+
+    The last measure counts marked beginnings; all others look up whole words.
+    """
     data = text.encode()
-    words = data.lower().translate(LETTERS).split()
-    hits = [(i, weight) for i, word in enumerate(words) if (weight := lexicon.get(word[:START], 0))]
+    words = WORD.findall(text.lower())
+    hits = [(i, weight) for i, word in enumerate(words) if (weight := lexicon.get(word, 0))]
     total, size = max(len(words), 1), max(len(data), 1)
     strong = sum(weight >= 2 for _, weight in hits)
     near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - 3):i + 4]) for i, _ in hits)
     return [strong, 1000 * strong / total, sum(w for _, w in hits) / total * 1000, len(hits), near,
             1000 * sum(map(words.count, SECOND_PERSON)) / total if hits else 0.0,
             (len(data) - len(data.translate(None, CAPITALS))) / size, (len(data) - len(data.translate(None, MARKS))) / size,
-            1000 * len(DISGUISED.findall(data)) / total, float(np.log1p(len(words)))]
+            1000 * len(DISGUISED.findall(data)) / total, float(np.log1p(len(words))),
+            sum(beginning(word) in lexicon for word in words)]
 
 
 class BoostedTrees:
@@ -96,26 +104,32 @@ def isotonic(scores: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return table[:, 0], (table[:, 1] + 0.1) / (table[:, 2] + 1)
 
 
-def learn_lexicon(docs: DataFrame, most: int = 3000, evidence: float = 4.0) -> dict[bytes, float]:
-    """Word beginnings that toxic documents use far more often, with their log10 ratio; ``docs`` has ``text`` and ``toxic``.
+def learn_lexicon(docs: DataFrame, most: int = 3000, evidence: float = 4.0) -> dict[str, float]:
+    """Words and beginnings that toxic documents use far more often, with their log10 ratio; ``docs`` has ``text`` and ``toxic``.
 
     ``evidence`` is the least log10 likelihood gained over equal use, which
     keeps out rare words that stand in a few toxic documents by chance.
+    ``most`` holds for words and for beginnings.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
-    starts = docs.select("toxic", F.explode(F.array_distinct(F.transform(words, lambda w: F.substring(
-        F.encode(w, "UTF-8"), 1, START)))).alias("word"))
+
+    def split(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = [set(WORD.findall(text.lower())) for text in batch.column("text").to_pylist()]
+        return pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(
+            [[*found, *set(map(beginning, found))] for found in words], pa.list_(pa.string()))], ["toxic", "words"])
+
     sizes = docs.agg(F.sum("toxic"), F.count("*")).first()
     if not sizes[0] or sizes[0] == sizes[1]:
         return {}
-    counts = starts.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
+    found = map_batches(docs.select("toxic", "text"), lambda: split, "toxic int, words array<string>")
+    counts = found.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
     ratio = F.log10((F.col("bad") / sizes[0]) / ((F.col("n") - F.col("bad") + 0.5) / (sizes[1] - sizes[0])))
     gained = F.col("bad") * F.log10(F.col("bad") / F.col("n") / (sizes[0] / sizes[1]))
-    rows = counts.where("bad > 0").withColumn("ratio", ratio).where((F.col("ratio") > 1) & (gained >= evidence)).orderBy(F.desc("ratio"), "word").limit(most)
-    return {bytes(row.word): row.ratio for row in rows.collect()}
+    marked = counts.where("bad > 0").withColumn("ratio", ratio).where((F.col("ratio") > 1) & (gained >= evidence))
+    return {row.word: row.ratio for part in (~F.col("word").endswith("*"), F.col("word").endswith("*"))
+            for row in marked.where(part).orderBy(F.desc("ratio"), "word").limit(most).collect()}
 
 
-def with_measures(docs: DataFrame, lexicon: dict[bytes, float], *keep: str) -> DataFrame:
+def with_measures(docs: DataFrame, lexicon: dict[str, float], *keep: str) -> DataFrame:
     """The columns ``keep`` and the ``measures`` of every text."""
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
