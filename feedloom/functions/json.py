@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+# What closes a text while it is parsed, to tell where its own value ends.
+_END_MARK = "feedloom: end of text"
 # Text that reads as a decimal number: optional sign, digits with an
 # optional fraction (or a bare fraction), optional exponent.
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -28,15 +30,14 @@ def parse_object(text: Column | str) -> Column:
 
     Empty text, broken JSON and other JSON types (arrays, strings, numbers,
     the literal null) all give NULL, and so does an object with other text
-    after it.  Objects that repeat a key are read only where the session sets
-    ``spark.sql.variant.allowDuplicateKeys``.
+    after it.  Of a repeated key the last value counts, where the session
+    allows repeated keys (see ``plans.inputs.allow_repeated_keys``).
     """
     t = _col(text)
     # The parser stops after the first value; in an array, what follows it shows.
-    parsed = F.array(F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]"))))
+    parsed = F.array(F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{_END_MARK}"]'))))
     alone = F.transform(parsed, lambda a: F.when(
-        F.try_variant_get(a, "$[1]", "variant").isNotNull() & F.try_variant_get(a, "$[2]", "variant").isNull(),
-        F.try_variant_get(a, "$[0]", "variant")))
+        F.try_variant_get(a, "$[1]", "string") == _END_MARK, F.try_variant_get(a, "$[0]", "variant")))
     return F.when(t.rlike(r"^\s*\{"), F.get(alone, F.lit(0)))
 
 

@@ -7,13 +7,13 @@ punctuation stays part of a word.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import words
 from feedloom.operators.aggregate import ranked, word_count, word_count_raw
 from feedloom.plans.inputs import table
-from feedloom.session import run_folder
+from feedloom.session import run_folder, written
 from feedloom.sinks.files import read_json, write_json
 from feedloom.sinks.topic import envelope, header, publish, read_published
 
@@ -93,6 +93,26 @@ def corpus_distinct_words_approx(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_words_per_file(lines(spark, folder))
 
 
+def distinctive_words(df: DataFrame, n: int = 10) -> DataFrame:
+    """Per file the ``n`` words that set it most apart: frequent there, and in few other files.
+
+    Every task keeps its best ``n`` words of a file, so that no file's words are sorted in one place.
+    """
+    total = df.agg(F.count_distinct("file_name")).first()[0]
+    counts = written(df.select("file_name", F.explode(words("line")).alias("word")).groupBy("file_name", "word").agg(
+        F.count(F.lit(1)).alias("count")), "file_word_counts")
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")).where(F.col("files") < total)
+    scored = counts.join(files, "word").withColumn("score", F.col("count") * F.log(F.lit(float(total)) / F.col("files")))
+    order = Window.partitionBy("file_name").orderBy(F.round("score", 6).desc(), "word")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(
+        "file_name", "rank", "word", "count", "files", "score")
+
+
+def corpus_distinctive_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that most set each text file apart from the others."""
+    return distinctive_words(lines(spark, folder))
+
+
 def publish_lines(df: DataFrame, destination: str, topic: str = "text-lines", batch_id: int = 0) -> None:
     """One unkeyed UTF-8 message per line; ``file_name`` and ``line_no`` ride as headers.
 
@@ -149,3 +169,12 @@ SELECT count(*)::BIGINT AS n_lines, count(*) FILTER (WHERE len(w) = 0)::BIGINT A
        (SELECT count(DISTINCT x) FROM (SELECT unnest(w) AS x FROM l))::BIGINT AS n_distinct_words
 FROM l
 """
+
+DISTINCTIVE_WORDS_SQL = f"""
+WITH w AS (SELECT file_name, unnest(regexp_split_to_array(lower(replace(line, '\u0130', 'i\u0307')), '{_WS}')) AS word FROM corpus_lines),
+c AS (SELECT file_name, word, count(*)::BIGINT AS count FROM w WHERE word <> '' GROUP BY ALL),
+s AS (SELECT *, count(*) OVER (PARTITION BY word)::BIGINT AS files FROM c),
+t AS (SELECT *, count * ln((SELECT count(DISTINCT file_name) FROM corpus_lines) / files) AS score FROM s),
+r AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY round(score, 6) DESC, word)::INTEGER AS rank FROM t WHERE score > 0)
+SELECT file_name, rank, word, count, files, score FROM r WHERE rank <= 10
+"""

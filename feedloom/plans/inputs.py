@@ -13,6 +13,11 @@ from feedloom.sources.topic import read_topic
 FEED_TABLE = "feed_messages"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Lets the session read JSON objects that repeat a key, which JSON allows; their last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def feed_path(folder: str) -> str:
     """Path of the message dump in a table folder."""
     return f"{folder.rstrip('/')}/{FEED_TABLE}.parquet"
@@ -37,9 +42,11 @@ def topic_stream(spark: SparkSession, source: str, topic: str | None, transport:
 
 def with_json(messages: DataFrame) -> DataFrame:
     """Adds ``text`` (UTF-8 value) and ``j`` (VARIANT of a JSON object, else NULL), parsed once per row."""
+    allow_repeated_keys(messages.sparkSession)
     return compute_once(messages, {"text": utf8("value"), "j": parse_object(utf8("value"))})
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of the folder."""
+    """A table of the folder, whose JSON texts may repeat keys."""
+    allow_repeated_keys(spark)
     return read_parquet_table(spark, folder, name)

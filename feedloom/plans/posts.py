@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from feedloom.functions import json as J
 from feedloom.functions.text import keyword_tokens
+from feedloom.operators.graph import influence
 from feedloom.operators.shape import compute_once
 from feedloom.plans.inputs import table
 from feedloom.sinks.tables import ensure_database
-from feedloom.session import run_folder, shared_folder, stream_name, unique_name
+from feedloom.session import run_folder, shared_folder, stream_name, unique_name, written
 from feedloom.sinks.tables import write_snapshot
 from feedloom.sinks.topic import envelope, publish, read_published
 from feedloom.sources.tables import stream_parquet
@@ -218,9 +219,38 @@ def post_daily_authors_approx(spark: SparkSession, folder: str) -> DataFrame:
     return daily_authors(post_lines(spark, folder))
 
 
+def retweet_links(lines: DataFrame) -> DataFrame:
+    """``source`` retweets ``target`` with ``weight`` different posts; retweets of oneself are left out."""
+    parsed = compute_once(lines.select("line"), {"j": J.parse_object(F.col("line"))})
+    j = F.col("j")
+    rows = compute_once(parsed, {"post": F.struct(
+        J.get_string(j, "$.user.id_str").alias("source"), J.get_string(j, "$.retweeted_status.user.id_str").alias("target"),
+        J.get_string(j, "$.id_str").alias("id"))}).select("post.*").where("id is not null and source <> target")
+    return rows.distinct().groupBy("source", "target").agg(F.count("*").alias("weight"))
+
+
+def account_influence(lines: DataFrame) -> DataFrame:
+    """Accounts ranked by who retweets them: a retweet by an influential account weighs more.
+
+    ``influence`` is the long-run share of a reader who follows retweets to
+    their authors and now and then starts anew at any account.
+    """
+    links = written(retweet_links(lines), "retweet_links")
+    counts = links.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("retweeters"), F.sum("weight").alias("retweets"))
+    return influence(links).join(counts, "node", "left").select(
+        F.col("node").alias("account_id"), F.coalesce("retweeters", F.lit(0)).alias("retweeters"),
+        F.coalesce("retweets", F.lit(0)).alias("retweets"), "influence")
+
+
+def post_account_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Retweeters, retweets and influence of every account that retweets or is retweeted."""
+    return account_influence(post_lines(spark, folder))
+
+
 # ---------------------------------------------------------------- streaming
 
-def _landing_epoch(file_name: Column) -> Column:
+def landing_epoch(file_name: Column) -> Column:
+    """The number at the end of a landed file's name, when its first line came in."""
     return F.regexp_extract(file_name, r"\.(\d+)$", 1).try_cast("long")
 
 
@@ -232,7 +262,7 @@ def first_copies_partial(batch: DataFrame) -> DataFrame:
         "_id": J.get_string(j, "$.id_str"),
     }).select(
         F.col("_id").alias("id_str"),
-        F.struct(_landing_epoch(F.col("file_name")).alias("epoch"), "file_name", "line_no").alias("pos"),
+        F.struct(landing_epoch(F.col("file_name")).alias("epoch"), "file_name", "line_no").alias("pos"),
         J.get_string(j, "$.created_at").alias("created_at"),
         J.get_string(j, "$.user.screen_name").alias("screen_name"),
     ).where(F.col("id_str").isNotNull())

@@ -13,8 +13,9 @@ import hashlib
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,3 +63,29 @@ def stream_name(prefix: str, checkpoint: str | None) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe name that no earlier run has used."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def written(frame: DataFrame, job: str) -> DataFrame:
+    """Writes a frame to the shared folder and reads it back, so that loops compute each of their steps once."""
+    path = f"{run_folder(frame.sparkSession, job)}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def finished_once(spark: SparkSession, base: str, write: Callable[[str], None], mark: str = "_SUCCESS") -> str:
+    """The folder under ``base`` that ``write`` has filled completely, in this run or an earlier one.
+
+    ``write`` gets a new folder and is called only if there is no complete one
+    yet.  The file ``mark`` shows that a folder is complete.  What a run left
+    half written stays aside and is never read.
+    """
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    path = new_path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = sorted(str(each.getPath()) for each in fs.listStatus(path)) if fs.exists(path) else []
+    for folder in folders:
+        if fs.exists(new_path(f"{folder}/{mark}")):
+            return folder
+    folder = f"{base.rstrip('/')}/{uuid.uuid4().hex}"
+    write(folder)
+    return folder

@@ -4,21 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from feedloom.functions.json import parse_object
+from feedloom.operators.shape import compute_once
 
-def read_text_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """One row per line (``file_name, line``), blank lines kept."""
-    reader = spark.readStream if streaming else spark.read
-    df = reader.text(path)
-    return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
+def read_text_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """One row per line: ``file_name``, ``place`` and ``line``, blank lines kept.
 
-def read_json_lines(spark: SparkSession, path: str, schema: StructType | str, streaming: bool = False) -> DataFrame:
-    """Newline-delimited JSON read with a declared schema; lines that do not parse are dropped."""
-    lines = read_text_lines(spark, path, streaming)
-    parsed = lines.select("file_name", F.from_json("line", schema).alias("r"), F.json_object_keys("line").alias("k"))
-    return parsed.where(F.col("k").isNotNull()).select("file_name", "r.*")
+    ``place`` orders the lines of a file, also where it is read in several
+    parts.  Files in folders named ``file_name=...`` take their names from these.
+    """
+    reader = (spark.readStream if streaming else spark.read).option("lineSep", "\n")
+    df, name = reader.text(path), F.col("_metadata.file_name")
+    if "file_name" in df.columns:
+        # Without a declared type, names that look like numbers or dates would be read as such.
+        df, name = reader.schema("value string, file_name string").text(path), F.col("file_name")
+    place = F.struct(F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("row"))
+    return df.select(name.alias("file_name"), place.alias("place"), F.col("value").alias("line"))
+
+
+def read_json_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """The lines of JSON-lines files with the parsed object ``j``, null where a line isn't one."""
+    return compute_once(read_text_lines(spark, path, streaming), {"j": parse_object("line")})
 
 
 def read_response_archive(spark: SparkSession, path: str, records_path: str) -> DataFrame:

@@ -81,8 +81,9 @@ def test_readers(spark):
     os.makedirs(os.path.join(folder, "lines"))
     with open(os.path.join(folder, "lines", "a.txt"), "w") as f:
         f.write('{"a": 1}\n\n{broken\n{"a": 2, "b": "x"}\n')
-    got = read_json_lines(spark, os.path.join(folder, "lines"), "a bigint, b string").collect()
-    assert sorted(r["a"] for r in got) == [1, 2]
+    got = read_json_lines(spark, os.path.join(folder, "lines")).orderBy("place").collect()
+    assert [(r["file_name"], r["line"], r["j"] and r["j"].toPython()) for r in got] == [
+        ("a.txt", '{"a": 1}', {"a": 1}), ("a.txt", "", None), ("a.txt", "{broken", None), ("a.txt", '{"a": 2, "b": "x"}', {"a": 2, "b": "x"})]
     os.makedirs(os.path.join(folder, "csv"))
     for name, body in [("one.csv", "id,name\n1,Ann\nx,Bo\n"), ("two.csv", 'id,name\n2,"Ng, Bo"\n')]:
         with open(os.path.join(folder, "csv", name), "w") as f:

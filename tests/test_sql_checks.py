@@ -6,9 +6,9 @@ from collections import Counter
 import duckdb
 import pytest
 
-from feedloom.plans import business, corpus, feed, plants, staff, tracks
+from feedloom.plans import business, corpus, directory, feed, organisation, plants, staff, tracks
 
-TABLES = ["feed_messages", "corpus_lines", "staff_csv", "api_responses"]
+TABLES = ["feed_messages", "corpus_lines", "staff_csv", "api_responses", "emp", "dep"]
 
 
 def norm(v):
@@ -44,6 +44,11 @@ def bag(rows):
     (tracks.track_latest_by_id, tracks.LATEST_BY_ID_SQL),
     (tracks.track_archive_totals, tracks.ARCHIVE_TOTALS_SQL),
     (plants.plant_reject_report, plants.REJECT_REPORT_SQL),
+    (directory.business_category_rollup, directory.CATEGORY_ROLLUP_SQL),
+    (directory.business_change_history, directory.CHANGE_HISTORY_SQL),
+    (organisation.emp_org_rollup, organisation.ORG_ROLLUP_SQL),
+    (organisation.emp_department_report, organisation.DEPARTMENT_REPORT_SQL),
+    (corpus.corpus_distinctive_words, corpus.DISTINCTIVE_WORDS_SQL),
 ])
 def test_job_equals_sql(spark, data_dir, scale, job, sql):
     folder = f"{data_dir}/{scale}"
