@@ -10,12 +10,15 @@ words saves most of the work.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 
 import numpy as np
 
 WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+OVERHEAD = 200
+"""Bytes that a remembered word takes beside its letters and ids."""
 OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
@@ -32,16 +35,22 @@ def load_tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+@functools.cache
+def shared_encoder(path: str) -> "WordEncoder":
+    """The one encoder of a Python worker for a tokenizer file, so that its tasks don't learn the same words again."""
+    return WordEncoder(path)
+
+
 class WordEncoder:
     """Encodes texts to ids, stored as little-endian unsigned 32-bit integers.
 
-    ``max_words`` bounds the remembered words; when it is reached, the memory
-    starts anew, which changes the speed and not the result.
+    ``max_bytes`` bounds what remembered words take; when it is reached, the
+    memory starts anew, which changes the speed and not the result.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_bytes: int = 160_000_000):
         self.tokenizer = load_tokenizer(path)
-        self.max_words = max_words
+        self.max_bytes, self.used = max_bytes, 0
         self.known: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.marks_ends = any(token.endswith("</w>") for token in vocabulary)
@@ -55,10 +64,13 @@ class WordEncoder:
         words = [WORD.findall(text) for text in texts]
         for i in whole:
             words[i] = []
-        new = set().union(*words)
-        if len(self.known) + len(new) > self.max_words:
+        new = [word for word in set().union(*words) if word not in self.known]
+        self.used += sum(map(len, new)) * 6 + OVERHEAD * len(new)
+        if self.used > self.max_bytes:
             self.known.clear()
-        self._learn([word for word in new if word not in self.known])
+            new = list(set().union(*words))
+            self.used = sum(map(len, new)) * 6 + OVERHEAD * len(new)
+        self._learn(new)
         out = [b"".join(map(self.known.__getitem__, each)) for each in words]
         for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
             out[i] = ids

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.batches import documents, map_batches, text_or_empty
-from feedloom.llm.bpe import WordEncoder, tokenizer_path
+from feedloom.llm.bpe import shared_encoder, tokenizer_path
 
 BUCKETS = 256
 DIMENSIONS = 3
@@ -132,7 +132,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
         return pa.RecordBatch.from_arrays([*batch.columns, keys], ["doc_id", "text", "place"])
 
     def pack(batches):
-        encoder, packer = WordEncoder(tokenizer), Packer(length, TaskContext.get().partitionId() << 40)
+        encoder, packer = shared_encoder(tokenizer), Packer(length, TaskContext.get().partitionId() << 40)
         end = np.array([end_id], "<u4").tobytes()
 
         def rows() -> pa.RecordBatch:

@@ -160,16 +160,17 @@ def first_rule(rules: list[list[Condition]]) -> Column:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every document with its counts, ``base_failed``, ``kept`` and ``rule``, the first learned rule that it meets.
+    """``doc_id`` and ``doc`` (a struct of all columns) of every document, its counts, ``base_failed``, ``kept`` and ``rule``.
 
     A document fails the base check with under 50 words or if over half of its
-    words stand in repeated windows; others are kept unless a rule holds.
+    words stand in repeated windows; others are kept unless a rule holds, the
+    first of which is ``rule``.  Columns of ``docs`` can have any names.
     Null and empty texts fail the base check.  Documents need no label, and
     repeated rows are judged alike.
     """
     rules = fit_rules(docs, labels)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    judged = with_statistics(docs.withColumn("text", text_or_empty())).withColumns(
+    judged = with_statistics(docs.select("doc_id", F.struct("*").alias("doc"), text_or_empty())).drop("text").withColumns(
         {"base_failed": failed, "rule": first_rule(rules)})
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.batches import documents, map_batches, text_or_empty
-from feedloom.llm.bpe import WordEncoder, tokenizer_path
+from feedloom.llm.bpe import shared_encoder, tokenizer_path
 
 
 def stable_cut(text: str, starts: set[int], begin: int, end: int) -> int | None:
@@ -59,7 +59,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512, chunk: int =
     """
 
     def setup():
-        encoder = WordEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
 
         def count(batch: pa.RecordBatch) -> pa.RecordBatch:
             texts = batch.column("text").to_pylist()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm.batches import documents, map_batches, text_or_empty
-from feedloom.llm.bpe import WordEncoder, tokenizer_path
+from feedloom.llm.bpe import shared_encoder, tokenizer_path
 from feedloom.session import run_folder
 
 
@@ -30,7 +30,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     """
 
     def setup():
-        encoder, part, written = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, written = shared_encoder(tokenizer), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
 
         def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
