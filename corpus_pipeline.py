@@ -22,13 +22,13 @@ from feedloom.llm.quality_rules import judge_quality
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the base check and every learned quality rule."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return judge_quality(docs, labels).where("kept").select(docs.columns)
+    return judge_quality(docs, labels).where("kept").select("doc.*")
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that repeat an earlier line; those left without any line go."""
-    cleaned = remove_repeated_lines(docs)
-    return cleaned.where("size(removed_lines) = 0 or trim(text) <> ''").select(docs.columns)
+    cleaned = remove_repeated_lines(docs, removed="numbers of removed lines")
+    return cleaned.where("size(`numbers of removed lines`) = 0 or trim(text) <> ''").drop("numbers of removed lines")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
