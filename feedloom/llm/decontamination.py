@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.llm.batches import documents, map_batches, stored, text_or_empty
 
 SEEDS = ("11111", "1101011", "10110011", "11001101")
+SHORT_SEEDS, SHORT = ("1111", "10111", "11011", "11101"), 8
+"""Items under eight words are also looked for by four of five words, since a replaced word can hide them from the other seeds."""
 WINDOW = 13
 SIMILARITY = 0.8
 LETTERS = bytes(i if i >= 128 or chr(i).isalnum() else 32 for i in range(256))
@@ -37,10 +39,12 @@ class BenchmarkIndex:
         self.ids = {word: i + 1 for i, word in enumerate(dict.fromkeys(w for each in words for w in each))}
         self.tokens = [np.array([self.ids[w] for w in each], np.int64) for each in words]
         mix = np.random.default_rng(11).integers(1, 1 << 63, 8, dtype=np.uint64) | np.uint64(1)
-        self.seeds = [(np.flatnonzero([c == "1" for c in seed]), mix) for seed in SEEDS]
+        short = [item for item, tokens in enumerate(self.tokens) if 5 <= len(tokens) < SHORT]
+        patterns = [(seed, range(len(items))) for seed in SEEDS] + [(seed, short) for seed in SHORT_SEEDS if short]
+        self.seeds = [(np.flatnonzero([c == "1" for c in seed]), mix) for seed, _ in patterns]
         self.tables = []
-        for seed in self.seeds:
-            found = [(self._keys(tokens, seed), item) for item, tokens in enumerate(self.tokens)]
+        for seed, (_, sought) in zip(self.seeds, patterns):
+            found = [(self._keys(self.tokens[item], seed), item) for item in sought]
             keys = np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in found)])
             places = [(item, at) for k, item in found for at in range(len(k))]
             order = np.argsort(keys, kind="stable")
@@ -86,7 +90,7 @@ class BenchmarkIndex:
                 first = int(ends[text - 1]) if text else 0
                 low, high = max(start, first), min(start + len(wanted), int(ends[text]) - 1)
                 width = min(WINDOW, len(wanted))
-                if high - low < width:
+                if high - low < max(width, 5):
                     continue
                 equal = tokens[low:high] == wanted[low - start:high - start]
                 sums = np.concatenate(([0], np.cumsum(equal)))

@@ -13,11 +13,14 @@ from feedloom.llm.bpe import shared_encoder, tokenizer_path
 def stable_cut(text: str, starts: set[int], begin: int, end: int) -> int | None:
     """The last position in ``begin``..``end`` where a token starts and a cut changes nothing.
 
-    Such a place is a white space that follows another character: no token
-    reaches over it, whatever stands further left or right.
+    Such a place is a white space that follows another character, or a digit
+    or letter that follows one of the other sort: no token reaches over it,
+    whatever stands further left or right.
     """
     for at in range(end - 1, begin, -1):
-        if text[at].isspace() and not text[at - 1].isspace() and at in starts:
+        left, right = text[at - 1], text[at]
+        parts = right.isspace() and not left.isspace() or left.isalpha() and right.isdecimal() or left.isdecimal() and right.isalpha()
+        if parts and at in starts:
             return at
     return None
 
@@ -27,7 +30,8 @@ def count_in_chunks(tokenizer, text: str, chunk: int, overlap: int) -> int:
 
     Both encodings of an overlap must start a token at the same stable place;
     the left chunk counts up to there and the right one from there on.  If the
-    overlap has no such place it is doubled, at last up to the whole rest.
+    overlap has no such place it is doubled, at last up to the whole chunk, and
+    then the chunk is, so that the time grows with the length of the text alone.
     """
     total, begin, size = 0, 0, chunk
     left = tokenizer.encode(text[:size], add_special_tokens=False).offsets
@@ -40,7 +44,7 @@ def count_in_chunks(tokenizer, text: str, chunk: int, overlap: int) -> int:
             cut = stable_cut(text, shared, start + 1, end)
             width *= 2
         if cut is None:
-            size += chunk
+            size *= 2
             left = tokenizer.encode(text[begin:begin + size], add_special_tokens=False).offsets
             continue
         total += sum(begin + a < cut for a, _ in left)
