@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.session import shared_folder
+from feedloom.session import shared_folder, written
 
 
 def ordered_within(
@@ -102,6 +102,7 @@ def dominant_subset(items: DataFrame, group: str, item: str, value: str) -> Data
     Ranks and running sums come from :func:`ordered_within`, and group totals
     from a grouped aggregate, so no task ever holds a whole group.
     """
+    items = written(items.select(group, item, value), "subset_items")
     ordered = items.withColumn("_neg", -F.col(value))
     ranked = ordered_within(ordered, [group], ["_neg", item], number="rank", running=(value, "_before"))
     totals = items.groupBy(group).agg(F.sum(value).alias("_total"), F.count(F.lit(1)).alias("_n"))

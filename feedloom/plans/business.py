@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions import json as J
+from feedloom.functions.numbers import pct_half_up
 from feedloom.operators.aggregate import category_share, latest_by_key, profile_keys
+from feedloom.operators.shape import compute_once
 from feedloom.operators.window import sorted_head
 from feedloom.plans.inputs import table, topic_messages, topic_stream, with_json
-from feedloom.session import run_folder, stream_name, unique_name
+from feedloom.session import run_folder, stream_name, unique_name, written
 from feedloom.sinks.tables import write_snapshot
 from feedloom.sinks.topic import envelope, header, publish, read_published
 from feedloom.sources.responses import drop_params, latest_per_url, url_param
@@ -114,7 +116,7 @@ def priced_businesses_to_table(spark: SparkSession, folder: str, table_name: str
     """
     work = run_folder(spark, "priced_businesses")
     table_name = table_name or f"feedloom.{stream_name('priced_businesses', checkpoint)}"
-    stream = with_json(topic_stream(spark, folder, TOPIC, transport))
+    stream = with_json(topic_stream(spark, folder, TOPIC, transport)).drop("value")
     land_batches(
         stream, priced_rows, table_name, PRICED_SCHEMA, checkpoint or f"{work}/checkpoint",
         reject_table=f"{table_name}_rejects", reject_schema="partition int, offset bigint, reason string, value string",
@@ -280,6 +282,28 @@ def business_price_shares(spark: SparkSession, folder: str) -> DataFrame:
     return price_shares(business_messages(spark, folder))
 
 
+def transaction_shares(messages: DataFrame) -> DataFrame:
+    """Share of business messages per transaction type; those that list none count as ``empty`` or ``missing``.
+
+    A message counts once for each type that it lists, so shares can sum to more than 100.
+    """
+    j = F.col("j")
+    listed = F.array_distinct(F.filter(J.get_strings(j, "$.transactions"), lambda t: t.isNotNull()))
+    rows = compute_once(messages.where(j.isNotNull()), {"listed": listed}).select("listed")
+    kind = F.when(F.size("listed") > 0, "listed").when(F.col("listed").isNotNull(), "empty").otherwise("missing")
+    types = F.when(F.size("listed") > 0, F.col("listed")).otherwise(F.array(F.lit(None).cast("string")))
+    # A message without a type and the first type of the others count the messages themselves.
+    counts = written(rows.select(kind.alias("kind"), F.posexplode(types).alias("at", "transaction")).groupBy("kind", "transaction").agg(
+        F.count("*").alias("n"), F.count_if(F.col("at") == 0).alias("messages")), "transaction_counts")
+    total = F.lit(counts.agg(F.sum("messages")).first()[0])
+    return counts.select("kind", "transaction", "n", pct_half_up(F.col("n"), total).alias("pct"))
+
+
+def business_transaction_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent of business messages per transaction type, missing and empty lists counted."""
+    return transaction_shares(business_messages(spark, folder))
+
+
 def rating_range_by_city(messages: DataFrame) -> DataFrame:
     """Lowest and highest numeric rating per city."""
     j = F.col("j")
@@ -340,10 +364,10 @@ def search_records(responses: DataFrame) -> DataFrame:
         drop_params(F.col("url"), ["limit", "offset"]).alias("search_url"),
         url_param(F.col("url"), "term").alias("term"),
         url_param(F.col("url"), "offset").try_cast("int").alias("page_offset"),
-        J.parse_object(F.col("body")).alias("j"),
+        "body",
     )
-    pages = pages.withColumn("items", J.get_array(F.col("j"), "$.businesses", "variant"))
-    pages = pages.where(F.col("items").isNotNull())
+    found = J.get_array(J.parse_object(F.col("body")), "$.businesses", "variant")
+    pages = compute_once(pages, {"items": found}).drop("body").where(F.col("items").isNotNull())
     sized = pages.withColumn("n", F.size("items"))
     w = Window.partitionBy("search_url").orderBy("page_offset", "url").rowsBetween(Window.unboundedPreceding, -1)
     sized = sized.withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0)))
@@ -437,6 +461,16 @@ r AS (SELECT json_extract_string(t, '$.location.city') AS city, json_extract(t,
 SELECT city, min(rating) AS min_rating, max(rating) AS max_rating, count(*)::BIGINT AS n FROM r GROUP BY city
 """
 
+TRANSACTION_SHARES_SQL = f"""
+WITH m AS ({_BIZ_OBJECTS}),
+k AS (SELECT "partition", "offset", CASE WHEN json_type(t, '$.transactions') = 'ARRAY' THEN
+               list_distinct(list_transform(list_filter(json_extract(t, '$.transactions[*]'), lambda x: json_type(x) = 'VARCHAR'), lambda x: x->>'$')) END AS l FROM m),
+r AS (SELECT CASE WHEN len(l) > 0 THEN 'listed' WHEN l IS NOT NULL THEN 'empty' ELSE 'missing' END AS kind,
+             unnest(CASE WHEN len(l) > 0 THEN l ELSE [NULL] END) AS transaction FROM k),
+c AS (SELECT kind, transaction, count(*)::BIGINT AS n FROM r GROUP BY ALL)
+SELECT kind, transaction, n, ((20000 * n + (SELECT count(*) FROM m)) // (2 * (SELECT count(*) FROM m)))::DOUBLE / 100 AS pct FROM c
+"""
+
 KEY_PROFILE_SQL = f"""
 WITH m AS ({_BIZ_OBJECTS}),
 k AS (SELECT t, unnest(json_keys(t)) AS key FROM m)

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from feedloom.functions import json as J
 from feedloom.functions.text import head_elements, midpoint
 from feedloom.operators.aggregate import category_share, range_by_group, ranked, share_labels
-from feedloom.operators.window import ordered_within
+from feedloom.operators.shape import compute_once
+from feedloom.operators.window import enrich_by_link, ordered_within
 from feedloom.plans.inputs import table, topic_messages, topic_stream, with_json
-from feedloom.session import run_folder, shared_folder, stream_name, unique_name
+from feedloom.session import run_folder, shared_folder, stream_name, unique_name, written
 from feedloom.sinks.tables import write_snapshot
 from feedloom.sources.responses import drop_params, latest_per_url, url_param
 from feedloom.streaming.runner import land_batches, stamp_batch_id
@@ -208,9 +209,9 @@ def name_search(messages: DataFrame, query: str) -> DataFrame:
     names, _ = english_names(j)
     names = F.coalesce(names, F.array().cast("array<string>"))
     q = F.lower(F.lit(query))
-    hits = records(messages).select(
-        *ORDER, names.alias("names"), j.alias("j")
-    ).where(F.exists("names", lambda x: F.contains(F.lower(x), q)))
+    hits = written(records(messages).select(
+        *ORDER, names.alias("names"), F.to_json(j).alias("record")
+    ).where(F.exists("names", lambda x: F.contains(F.lower(x), q))), "name_hits").select("*", F.parse_json("record").alias("j"))
     n_hits = hits.count()
     if n_hits == 0:
         return hits.select(*_search_columns(F.lit(None), F.lit(None), "few")).limit(0)
@@ -387,7 +388,7 @@ def plants_to_table(spark: SparkSession, folder: str, table_name: str | None = N
     """
     work = run_folder(spark, "plants_to_table")
     table_name = table_name or f"feedloom.{stream_name('plants', checkpoint)}"
-    stream = with_json(topic_stream(spark, folder, TOPIC, transport, max_files_per_trigger))
+    stream = with_json(topic_stream(spark, folder, TOPIC, transport, max_files_per_trigger)).drop("value", "text")
 
     def transform(batch: DataFrame):
         reason = reject_reason(F.col("j"))
@@ -404,12 +405,12 @@ def plants_to_table(spark: SparkSession, folder: str, table_name: str | None = N
 
 def list_detail(responses: DataFrame) -> DataFrame:
     """Each listed plant joined to the counted response of its detail link."""
-    counted = latest_per_url(responses, ["plant_list", "plant_detail"])
+    counted = compute_once(latest_per_url(responses, ["plant_list", "plant_detail"]), {"j": F.when(F.col("status") == 200, J.parse_object("body"))})
     lists = counted.where((F.col("api") == "plant_list") & (F.col("status") == 200)).select(
         drop_params(F.col("url"), ["page"]).alias("list_url"),
         url_param(F.col("url"), "page").try_cast("int").alias("page"),
         F.regexp_extract("url", r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)", 1).alias("origin"),
-        J.get_array(J.parse_object(F.col("body")), "$.data", "variant").alias("data"),
+        J.get_array(F.col("j"), "$.data", "variant").alias("data"),
     ).where(F.col("data").isNotNull())
     items = lists.select("list_url", "page", "origin", F.posexplode("data").alias("pos", "e")).select(
         "list_url", "page", (F.col("pos") + 1).cast("int").alias("position"),
@@ -420,15 +421,11 @@ def list_detail(responses: DataFrame) -> DataFrame:
     details = counted.where(F.col("api") == "plant_detail").select(
         F.col("url").alias("detail_url"),
         F.col("status").alias("detail_status"),
-        F.when(F.col("status") == 200, J.parse_object(F.col("body"))).alias("d"),
-    )
-    joined = items.join(details, "detail_url", "left")
-    d = F.col("d")
-    return joined.select(
-        "list_url", "page", "position", "plant_id", "link", "detail_status",
-        J.get_string(d, "$.data.common_name").alias("common_name"),
-        J.get_string(d, "$.data.scientific_name").alias("scientific_name"),
+        J.get_string(F.col("j"), "$.data.common_name").alias("common_name"),
+        J.get_string(F.col("j"), "$.data.scientific_name").alias("scientific_name"),
     )
+    return enrich_by_link(items, details, "detail_url", "detail_url").select(
+        "list_url", "page", "position", "plant_id", "link", "detail_status", "common_name", "scientific_name")
 
 
 def plant_list_detail_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -192,8 +192,8 @@ def heavy_hitters(posts: DataFrame, share: float = 0.005) -> DataFrame:
     one scalar count, applied as a literal threshold.
     """
     tags = posts.select(F.explode(_lower_tags(posts)).alias("tag"))
-    total = tags.count()
-    counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("uses"))
+    counts = written(tags.groupBy("tag").agg(F.count(F.lit(1)).alias("uses")), "tag_counts")
+    total = counts.agg(F.coalesce(F.sum("uses"), F.lit(0))).first()[0]
     frequent = counts.where(F.col("uses") >= F.lit(share * total))
     return frequent.select("tag", F.col("uses").cast("double").alias("approx_uses"))
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from feedloom.functions import json as J
 from feedloom.operators.aggregate import latest_by_key
+from feedloom.operators.shape import compute_once
 from feedloom.operators.window import complement, dominant_subset
 from feedloom.plans.inputs import table, topic_messages, topic_stream, with_json
-from feedloom.session import run_folder, shared_folder, stream_name, unique_name
+from feedloom.session import run_folder, shared_folder, stream_name, unique_name, written
 from feedloom.sinks.files import read_json, write_json
 from feedloom.sinks.tables import write_snapshot
 from feedloom.sources.responses import latest_per_url, url_param
@@ -36,12 +37,10 @@ def track_messages(spark: SparkSession, folder: str) -> DataFrame:
 def search_pages(responses: DataFrame) -> DataFrame:
     """Counted status-200 track search responses whose body has a ``tracks.items`` array."""
     pages = latest_per_url(responses.where(F.col("status") == 200), ["track_search"])
-    j = J.parse_object(F.col("body"))
-    return pages.select(
-        "url", url_param(F.col("url"), "q").alias("q"),
-        J.get_array(j, "$.tracks.items", "variant").alias("items"),
-        J.get_long(j, "$.tracks.total").alias("total"),
-    ).where(F.col("items").isNotNull())
+    parsed = compute_once(pages.select("url", "body"), {"j": J.parse_object(F.col("body"))})
+    found = {"items": J.get_array(F.col("j"), "$.tracks.items", "variant"), "total": J.get_long(F.col("j"), "$.tracks.total")}
+    return compute_once(parsed, found).where(F.col("items").isNotNull()).select(
+        "url", url_param(F.col("url"), "q").alias("q"), "items", "total")
 
 
 def search_tracks(responses: DataFrame) -> DataFrame:
@@ -71,11 +70,10 @@ def archive_totals(responses: DataFrame) -> DataFrame:
     Page-level sums and the distinct count are separate aggregates combined
     by a union and a final one-row aggregate.
     """
-    pages = search_pages(responses)
-    artists = F.aggregate(
-        F.transform("items", lambda e: F.coalesce(F.size(J.get_array(e, "$.artists", "variant")), F.lit(0))),
-        F.lit(0).cast("long"), lambda acc, x: acc + x,
-    )
+    per_item = search_pages(responses).select(F.transform("items", lambda e: F.struct(
+        J.get_string(e, "$.id").alias("id"), F.coalesce(F.size(J.get_array(e, "$.artists", "variant")), F.lit(0)).alias("artists"))).alias("items"))
+    pages = written(per_item, "track_pages")
+    artists = F.aggregate("items", F.lit(0).cast("long"), lambda total, item: total + item.artists)
     per_page = pages.agg(
         F.count(F.lit(1)).alias("n_pages"),
         F.coalesce(F.sum(F.size("items")), F.lit(0)).cast("long").alias("n_tracks"),
@@ -85,7 +83,7 @@ def archive_totals(responses: DataFrame) -> DataFrame:
     ids = pages.select(F.explode("items").alias("e")).agg(
         F.lit(None).cast("long").alias("n_pages"),
         F.lit(None).cast("long").alias("n_tracks"),
-        F.count_distinct(J.get_string(F.col("e"), "$.id")).alias("n_distinct_tracks"),
+        F.count_distinct("e.id").alias("n_distinct_tracks"),
         F.lit(None).cast("long").alias("n_artist_entries"),
     )
     cols = ["n_pages", "n_tracks", "n_distinct_tracks", "n_artist_entries"]
@@ -160,7 +158,7 @@ def track_flatten_to_table(spark: SparkSession, folder: str, table_name: str | N
     """
     work = run_folder(spark, "track_flatten_to_table")
     table_name = table_name or f"feedloom.{stream_name('tracks_flat', checkpoint)}"
-    stream = with_json(topic_stream(spark, folder, TOPIC, transport, max_files_per_trigger))
+    stream = with_json(topic_stream(spark, folder, TOPIC, transport, max_files_per_trigger)).drop("value", "text")
 
     def transform(batch: DataFrame):
         rejected = batch.where(F.col("j").isNull()).select("partition", "offset", F.lit("bad_json").alias("reason"))
@@ -172,6 +170,22 @@ def track_flatten_to_table(spark: SparkSession, folder: str, table_name: str | N
     return stamp_batch_id(spark.table(table_name))
 
 
+def release_precision_profile(messages: DataFrame) -> DataFrame:
+    """Track messages per precision and decade of the album's release date; other forms of date have neither."""
+    j = F.col("j")
+    date = F.coalesce(J.get_string(j, "$.album.release_date"), F.lit(""))
+    rows = compute_once(messages.where(j.isNotNull()), {"date": date}).select("date")
+    form = lambda pattern: F.col("date").rlike(rf"\A{pattern}\z")
+    precision = F.when(form(r"[0-9]{4}-[0-9]{2}-[0-9]{2}"), "day").when(form(r"[0-9]{4}-[0-9]{2}"), "month").when(form(r"[0-9]{4}"), "year")
+    decade = F.when(precision.isNotNull(), F.substring("date", 1, 3).try_cast("int") * 10)
+    return rows.groupBy(precision.alias("precision"), decade.alias("decade")).agg(F.count("*").alias("messages"))
+
+
+def track_release_precision_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Track messages per precision and decade of the album's release date."""
+    return release_precision_profile(track_messages(spark, folder))
+
+
 def winners(messages: DataFrame) -> DataFrame:
     """The latest message per track id (time, partition, offset) with its album and popularity."""
     j = F.col("j")
@@ -295,3 +309,12 @@ SELECT (SELECT count(*) FROM b)::BIGINT AS n_pages, (SELECT count(*) FROM i)::BI
        (SELECT count(DISTINCT json_extract_string(e, '$.id')) FROM i WHERE json_type(e, '$.id') = 'VARCHAR')::BIGINT AS n_distinct_tracks,
        (SELECT coalesce(sum(CASE WHEN json_type(e, '$.artists') = 'ARRAY' THEN json_array_length(e, '$.artists') ELSE 0 END), 0) FROM i)::BIGINT AS n_artist_entries
 """
+
+RELEASE_PRECISION_SQL = """
+WITH m AS (SELECT try(decode(value)) AS t FROM feed_messages WHERE topic = 'track-feed'),
+d AS (SELECT CASE WHEN json_type(t, '$.album.release_date') = 'VARCHAR' THEN json_extract_string(t, '$.album.release_date') END AS d
+      FROM (SELECT * FROM m WHERE CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' END)),
+p AS (SELECT d, CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'day' WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}') THEN 'month'
+                     WHEN regexp_full_match(d, '[0-9]{4}') THEN 'year' END AS precision FROM d)
+SELECT precision, CASE WHEN precision IS NOT NULL THEN left(d, 3)::INTEGER * 10 END AS decade, count(*)::BIGINT AS messages FROM p GROUP BY ALL
+"""

@@ -44,6 +44,8 @@ def bag(rows):
     (tracks.track_latest_by_id, tracks.LATEST_BY_ID_SQL),
     (tracks.track_archive_totals, tracks.ARCHIVE_TOTALS_SQL),
     (plants.plant_reject_report, plants.REJECT_REPORT_SQL),
+    (business.business_transaction_shares, business.TRANSACTION_SHARES_SQL),
+    (tracks.track_release_precision_profile, tracks.RELEASE_PRECISION_SQL),
     (directory.business_category_rollup, directory.CATEGORY_ROLLUP_SQL),
     (directory.business_change_history, directory.CHANGE_HISTORY_SQL),
     (organisation.emp_org_rollup, organisation.ORG_ROLLUP_SQL),
