@@ -2,8 +2,10 @@
 
 The patterns find assigned passwords and keys, cloud access key ids and long
 hexadecimal strings.  Their findings are the labelled examples of a
-convolutional network over characters, which then judges every long unbroken
-string that no pattern covers, together with the text around it.
+convolutional network over characters, which then judges every other string
+that could be a secret, together with the text around it: from 6 characters
+on if it mixes letters and digits or is a value after a colon or equals sign,
+and from 16 characters on in any case.
 """
 
 from __future__ import annotations
@@ -25,10 +27,17 @@ ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+MIXED = r"(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])"
+VALUE = r"""(?:(?<=[:=])|(?<=[:=]["'\x20])|(?<=[:=]\x20["']))"""
+CANDIDATE = re.compile(
+    rf"(?<![A-Za-z0-9+/_-])(?:(?:{MIXED}|{VALUE})[A-Za-z0-9+/_-]{{6,}}|[A-Za-z0-9+/_-]{{16,}})={{0,2}}")
+PLAIN_WORD = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]{6,}")
 KINDS = ("assign", "access", "hex", "learned")
+LEARNED, PLAIN = 3, 4
 
 BEFORE, INSIDE, AFTER = 24, 40, 8
+STEP = INSIDE // 2
+SHORTEST = 6
 WINDOW = BEFORE + INSIDE + AFTER
 FINDING = "struct<kind:int, start:long, end:long, window:binary>"
 
@@ -49,13 +58,22 @@ def window(text: str, start: int, end: int) -> bytes:
     return before.rjust(BEFORE, b"\0") + inside.ljust(INSIDE, b"\0") + code(text[end:end + AFTER], 0).ljust(AFTER, b"\0")
 
 
+def windows(text: str, start: int, end: int) -> bytes:
+    """Overlapping windows that together cover a finding of any length."""
+    return b"".join(window(text, at, end) for at in range(start, max(end - STEP, start + 1), STEP))
+
+
 def findings(text: str) -> list[dict]:
-    """Pattern findings (kinds 0 to 2) and the long strings that none of them touches (kind 3)."""
+    """Pattern findings (kinds 0 to 2), the candidates that none of them touches, and one plain word to learn from."""
     spans = pattern_spans(text)
     starts, reach = [start for start, _, _ in spans], [0, *accumulate((end for _, _, end in spans), max)]
-    spans += [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)
-              if reach[bisect_left(starts, m.end())] <= m.start()]
-    return [{"kind": kind, "start": start, "end": end, "window": window(text, start, end)}
+    free = lambda m: reach[bisect_left(starts, m.end())] <= m.start()
+    spans += [(m.start(), LEARNED, m.end()) for m in CANDIDATE.finditer(text) if free(m)]
+    word = PLAIN_WORD.search(text, len(text) // 2)
+    if word and free(word):
+        spans.append((word.start(), PLAIN, word.end()))
+    value = lambda start, kind: start if kind else ASSIGN.match(text, start).start(2)
+    return [{"kind": kind, "start": start, "end": end, "window": windows(text, value(start, kind), end)}
             for start, kind, end in sorted(spans)]
 
 
@@ -64,7 +82,8 @@ class SecretNetwork:
     """One convolution over characters, the maximum of each filter, and a logistic output.
 
     ``scale`` and ``shift`` calibrate the output to a probability;
-    ``threshold`` is the largest one that keeps the asked recall.
+    ``threshold`` keeps the asked recall, and lies half way down to the harmless
+    strings where a gap parts them from the secrets.
     """
 
     filters: np.ndarray
@@ -86,16 +105,32 @@ class SecretNetwork:
         return self._pooled(x)[0] @ self.weights + self.constant
 
     def probability(self, x: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.scale * self.logits(x) + self.shift, -30, 30)))
+        logits = [self.logits(x[start:start + 2000]) for start in range(0, len(x), 2000)]
+        return 1 / (1 + np.exp(-np.clip(self.scale * np.concatenate(logits) + self.shift, -30, 30)))
+
+
+def disguised(x: np.ndarray, around: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """The same secrets amid the text of other windows, cut to any length and spelled with other characters.
+
+    Each secret swaps its characters by a random table of its own: what was
+    drawn at random still looks so, in whatever alphabet.
+    """
+    letters = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567890123456789_-", np.uint8) | 128
+    out = rng.choice(around, len(x))
+    inside = x[:, BEFORE:BEFORE + INSIDE]
+    swapped = np.take_along_axis(rng.choice(letters, (len(x), 256)).astype(np.int64), inside, 1)
+    length = rng.integers(SHORTEST + 2, INSIDE + 1, len(x))
+    out[:, BEFORE:BEFORE + INSIDE] = np.where((inside > 0) & (np.arange(INSIDE) < length[:, None]), swapped, 0)
+    return out
 
 
 def train_network(x: np.ndarray, y: np.ndarray, recall: float = 0.95, filters: int = 16, width: int = 5,
-                  steps: int = 600, seed: int = 0) -> SecretNetwork:
+                  steps: int = 1500, seed: int = 0) -> SecretNetwork:
     """Fits the network on three quarters of the examples and calibrates it on the rest.
 
-    In half of the training windows the text before the finding is blanked, so
-    that the network also learns what the secrets themselves look like; the
-    recall must hold with and without that text.
+    Half of the secrets are disguised, so that the network learns what secrets
+    themselves look like, not just those of the patterns; the recall must hold
+    for disguised ones.
     """
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(y))
@@ -106,7 +141,7 @@ def train_network(x: np.ndarray, y: np.ndarray, recall: float = 0.95, filters: i
         rate = 0.3 * (1 - step / steps) + 0.01
         pick = np.concatenate([rng.choice(group, 32) for group in groups])
         batch = x[pick].copy()
-        batch[::2, :BEFORE] = 0
+        batch[32::2] = disguised(batch[32::2], x[groups[0]], rng)
         pooled, at = net._pooled(batch)
         error = (1 / (1 + np.exp(-np.clip(pooled @ net.weights + net.constant, -30, 30))) - y[pick]) / len(pick)
         back = error[:, None] * net.weights * (pooled > 0)
@@ -116,16 +151,17 @@ def train_network(x: np.ndarray, y: np.ndarray, recall: float = 0.95, filters: i
         column = np.arange(filters)[None, :]
         for k in range(width):
             np.add.at(net.filters[k], (np.take_along_axis(batch, at + k, 1), column), -rate * back)
-    blank = x[held].copy()
-    blank[:, :BEFORE] = 0
-    tests, truth = np.concatenate((x[held], blank)), np.tile(y[held], 2)
+    secrets, others = x[held[y[held] == 1]], x[held[y[held] == 0]]
+    secrets = disguised(np.tile(secrets, (8, 1)), others, rng)
+    tests, truth = np.concatenate((others, secrets)), np.repeat([0.0, 1.0], [len(others), len(secrets)])
     logits = net.logits(tests)
     for _ in range(200):
         p = 1 / (1 + np.exp(-np.clip(net.scale * logits + net.shift, -30, 30)))
         net.scale -= 0.1 * ((p - truth) @ logits / len(truth) + 1e-3 * (net.scale - 1))
         net.shift -= 0.1 * (p - truth).mean()
-    positive = np.sort(net.probability(tests[truth == 1]))
-    net.threshold = float(positive[int((1 - recall) * len(positive))])
+    chance = net.probability(tests)
+    keeps, harmless = np.quantile(chance[truth == 1], 1 - recall), np.quantile(chance[truth == 0], 0.999)
+    net.threshold = float(min(keeps, (keeps + harmless) / 2))
     return net
 
 
@@ -134,19 +170,26 @@ def windows_of(values: list[bytes]) -> np.ndarray:
 
 
 def fit_on_findings(found: DataFrame, examples: int = 2000, least: int = 24) -> SecretNetwork | None:
-    """Trains on at most ``examples`` findings of the patterns and as many other strings.
+    """Trains on at most ``examples`` findings of the patterns, as many candidates and as many plain words.
 
+    Candidates serve as examples of harmless strings only if they recur amid
+    different text, as names and versions do; the others may be secrets that
+    nobody has labelled.
     The examples are those with the smallest hashes, a random choice that is
-    the same in every run.  With fewer than ``least`` of either sort there is
+    the same in every run.  With fewer than ``least`` findings or others there is
     nothing to learn from, and the result is None.
     """
     each = found.select("doc_id", F.explode("found").alias("f")).select("doc_id", "f.*")
-    order = F.xxhash64("doc_id", "start", "window")
-    parts = [[bytes(row.window) for row in each.where(side).select("window", order.alias("order"))
-              .orderBy("order", "window").limit(examples).collect()] for side in ("kind = 3", "kind < 3")]
-    if min(map(len, parts)) < least:
+    each = each.withColumn("window", F.substring("window", 1, WINDOW)).withColumn("order", F.xxhash64("doc_id", "start", "window"))
+    ordinary = each.where(f"kind = {LEARNED}").groupBy(F.substring("window", BEFORE + 1, INSIDE)).agg(
+        F.min("window").alias("window"), F.max("window").alias("other"), F.min("order").alias("order")).where("window <> other")
+    secrets, candidates, words = ([bytes(row.window) for row in rows.select("window", "order")
+                                   .orderBy("order", "window").limit(examples).collect()]
+                                  for rows in (each.where(f"kind < {LEARNED}"), ordinary, each.where(f"kind = {PLAIN}")))
+    others = candidates + words
+    if min(len(secrets), len(others)) < least:
         return None
-    return train_network(windows_of(parts[0] + parts[1]), np.repeat([0.0, 1.0], [len(p) for p in parts]))
+    return train_network(windows_of(others + secrets), np.repeat([0.0, 1.0], [len(others), len(secrets)]))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -154,7 +197,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Findings of the patterns always stay and have their score beside them;
     other strings are added where the network's probability reaches its
-    threshold.  A null or empty text has no findings; repeated rows stay.
+    threshold in one of the windows that cover them.  A null or empty text has no findings; repeated rows stay.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -169,11 +212,14 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     def judge(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = batch.column("found").to_pylist()
-        flat = [f["window"] for row in rows for f in row or ()]
-        scores = iter(network.probability(windows_of(flat)) if network and flat else [None] * len(flat))
+        flat = [f["window"] for row in rows for f in row]
+        first = np.cumsum([0, *(len(each) // WINDOW for each in flat)])[:-1]
+        scores = iter(np.maximum.reduceat(network.probability(windows_of(flat)), first).tolist()
+                      if network and flat else [None] * len(flat))
         kept = [[{"kind": KINDS[f["kind"]], "start": f["start"], "end": f["end"], "score": score}
-                 for f, score in zip(row or (), scores)
-                 if f["kind"] < 3 or score is not None and score >= network.threshold] for row in rows]
+                 for f, score in zip(row, scores)
+                 if f["kind"] < LEARNED or f["kind"] == LEARNED and score is not None and score >= network.threshold]
+                for row in rows]
         shape = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}))
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(kept, shape)], ["doc_id", "secrets"])
 
