@@ -5,7 +5,7 @@ hexadecimal strings.  Their findings are the labelled examples of a
 convolutional network over characters, which then judges every other string
 that could be a secret, together with the text around it: from 6 characters
 on if it mixes letters and digits or is a value after a colon or equals sign,
-and from 16 characters on in any case.
+and from 16 characters on in any case.  Mere numbers aren't judged.
 """
 
 from __future__ import annotations
@@ -27,10 +27,10 @@ ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-MIXED = r"(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])"
+LETTER, DIGIT = r"(?=[0-9+/_-]*[A-Za-z])", r"(?=[A-Za-z+/_-]*[0-9])"
 VALUE = r"""(?:(?<=[:=])|(?<=[:=]["'\x20])|(?<=[:=]\x20["']))"""
 CANDIDATE = re.compile(
-    rf"(?<![A-Za-z0-9+/_-])(?:(?:{MIXED}|{VALUE})[A-Za-z0-9+/_-]{{6,}}|[A-Za-z0-9+/_-]{{16,}})={{0,2}}")
+    rf"(?<![A-Za-z0-9+/_-]){LETTER}(?:(?:{DIGIT}|{VALUE})[A-Za-z0-9+/_-]{{6,}}|[A-Za-z0-9+/_-]{{16,}})={{0,2}}")
 PLAIN_WORD = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]{6,}")
 KINDS = ("assign", "access", "hex", "learned")
 LEARNED, PLAIN = 3, 4
