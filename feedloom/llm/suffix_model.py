@@ -32,26 +32,38 @@ def byte_stream(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
             np.cumsum([0, *(len(each) + 1 for each in encoded)]))
 
 
+def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One sorted list of keys with their counts from several."""
+    keys, counts = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return keys[first], np.add.reduceat(counts, first)
+
+
 def count_windows(docs: DataFrame) -> DataFrame:
     """``gram``, seven successive bytes as one number, and ``n``, how often they occur."""
 
     def run(batches):
-        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        parts, held = [], 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                data, _ = byte_stream(batch.column("text").slice(start, 2000).to_pylist())
-                data = np.concatenate((np.full(DEPTH - 1, END, np.uint8), data)).astype(np.int64)
+            for start in range(0, batch.num_rows, 500):
+                data, _ = byte_stream(batch.column("text").slice(start, 500).to_pylist())
+                data = np.concatenate((np.full(DEPTH - 1, END, np.uint8), data))
                 gram = np.zeros(len(data) - DEPTH, np.int64)
                 for k in range(DEPTH + 1):
-                    gram = (gram << 8) | data[k:k + len(gram)]
-                new, many = np.unique(gram, return_counts=True)
-                every, at = np.unique(np.concatenate((keys, new)), return_inverse=True)
-                counts = np.bincount(at, np.concatenate((counts, many)), len(every)).astype(np.int64)
-                keys = every
-                if len(keys) > 2_000_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["gram", "n"])
-                    keys, counts = keys[:0], counts[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["gram", "n"])
+                    gram <<= 8
+                    gram |= data[k:k + len(gram)]
+                parts.append(np.unique(gram, return_counts=True))
+                held += len(parts[-1][0])
+                if held > 2_000_000:
+                    parts = [merged(parts)]
+                    held = len(parts[0][0])
+                    if held > 1_000_000:
+                        yield pa.RecordBatch.from_arrays([*map(pa.array, parts[0])], ["gram", "n"])
+                        parts, held = [], 0
+        if parts:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, merged(parts))], ["gram", "n"])
 
     return docs.select(text_or_empty()).mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
