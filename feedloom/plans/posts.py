@@ -8,7 +8,7 @@ retweeted post when that one is complete, else from the post itself.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions import json as J
@@ -34,6 +34,9 @@ NORMALIZED_SCHEMA = (
 )
 NORMALIZED_COLUMNS = [c.split()[0] for c in NORMALIZED_SCHEMA.split(", ")]
 
+# Why a line gives no normalized post, first that applies.
+REJECTED = ["empty", "bad_json", "no_created_at", "no_text"]
+
 CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
@@ -381,17 +384,13 @@ def post_relay_stream(spark: SparkSession, folder: str, topic_folder: str | None
     ensure_database(spark, "feedloom")
 
     def relay(batch: DataFrame, batch_id: int):
-        c = classify(batch).persist()
-        try:
-            accepted = c.where(F.col("reason") == "accepted")
-            posts = accepted.select(F.col("post.created_at").alias("created_at"), "post.b.*")
-            value = F.to_json(F.struct(*NORMALIZED_COLUMNS), {"ignoreNullFields": "false"})
-            publish(envelope(posts, "posts-normalized", value), topic_folder, batch_id=batch_id)
-            # at most one row per reason, so the counts can leave the cache
-            rejected = c.where(F.col("reason") != "accepted")
-            counts = rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("lines")).collect()
-        finally:
-            c.unpersist()
+        # The reasons are counted while the posts are published, so that no parsed line has to be kept.
+        seen = Observation()
+        lines = classify(batch).observe(seen, *[F.count_if(F.col("reason") == reason).alias(reason) for reason in REJECTED])
+        posts = lines.where(F.col("reason") == "accepted").select(F.col("post.created_at").alias("created_at"), "post.b.*")
+        value = F.to_json(F.struct(*NORMALIZED_COLUMNS), {"ignoreNullFields": "false"})
+        publish(envelope(posts, "posts-normalized", value), topic_folder, batch_id=batch_id)
+        counts = [(reason, n) for reason, n in seen.get.items() if n]
         return spark.createDataFrame(counts, "reason string, lines bigint"), None
 
     stream = post_lines(spark, folder, streaming=True, max_files_per_trigger=max_files_per_trigger)

@@ -116,6 +116,17 @@ def test_relay_over_batches_and_restart(spark, data_dir, split_feed):
     assert bag(posts.post_relay_stream(spark, split_feed, topic_folder=topic, checkpoint=cp)) == want
 
 
+def test_relay_counts_rejects_without_keeping_lines(spark, tmp_path, monkeypatch):
+    """Made-up lines: their reasons are counted while the posts are published, and nothing is cached for it."""
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda *_: pytest.fail("parsed lines are kept"))
+    lines = ["", "{", "[1]", '{"id": 1}', '{"created_at": "x"}']
+    rows = [("posts.1", i, line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(f"{tmp_path}/post_lines.parquet")
+    assert posts.post_relay_stream(spark, str(tmp_path), rejects_table="feedloom.test_relay_rejects").count() == 0
+    counts = {r.reason: r.lines for r in spark.table("feedloom.test_relay_rejects").collect()}
+    assert counts == {"empty": 1, "bad_json": 2, "no_created_at": 1, "no_text": 1}
+
+
 def test_compaction_keeps_results_and_restart(spark, data_dir, split_feed):
     from feedloom.streaming.runner import compact_batches
 
