@@ -65,12 +65,8 @@ def land_files(lines: DataFrame, path: str) -> None:
      .write.partitionBy("file_name").text(path))
 
 
-def post_showings(objects: DataFrame) -> DataFrame:
-    """One row for each time that a post is shown: by itself, or inside a retweet, whose id is then ``retweet``.
-
-    ``place`` orders the showings: by the time in the file's name, its name and
-    the place in it, the retweeted post before the retweet.
-    """
+def shown_posts(lines: DataFrame) -> DataFrame:
+    """Per line the posts that it may show, in the array ``shown``; ``skipped`` is the text of a line that isn't a JSON object."""
     def shown(path: str, part: int) -> Column:
         at = lambda name: f"{path}.{name}"
         j = F.col("j")
@@ -81,8 +77,17 @@ def post_showings(objects: DataFrame) -> DataFrame:
                      J.get_long(j, at("retweet_count")).alias("retweet_cnt"), J.get_long(j, at("favorite_count")).alias("favorite_cnt")).alias("post"),
             (J.get_string(j, "$.id_str") if not part else F.lit(None).cast("string")).alias("retweet"))
 
-    both = compute_once(objects, {"shown": F.array(shown("$.retweeted_status", 0), shown("$", 1))})
-    rows = both.select("file_name", "place", F.explode("shown").alias("s")).where("s.id_str is not null")
+    both = compute_once(lines, {"shown": F.array(shown("$.retweeted_status", 0), shown("$", 1))})
+    return both.select("file_name", "place", F.when(F.col("j").isNull(), F.col("line")).alias("skipped"), "shown")
+
+
+def post_showings(lines: DataFrame) -> DataFrame:
+    """One row for each time that a post is shown: by itself, or inside a retweet, whose id is then ``retweet``.
+
+    ``lines`` come from :func:`shown_posts`.  ``place`` orders the showings: by the time in the file's
+    name, its name and the place in it, the retweeted post before the retweet.
+    """
+    rows = lines.select("file_name", "place", F.explode("shown").alias("s")).where("s.id_str is not null")
     order = F.struct(landing_epoch(F.col("file_name")).alias("epoch"), "file_name", "place", "s.part")
     return rows.select("s.id_str", "s.post", "s.retweet", order.alias("place"))
 
@@ -96,10 +101,11 @@ def post_engagement_table(spark: SparkSession, folder: str, table_name: str | No
     """
     work = run_folder(spark, "post_engagement")
     land_files(table(spark, folder, "post_lines"), f"{work}/landed")
-    lines = read_json_lines(spark, f"{work}/landed")
-    shown = written(post_showings(lines.where("j is not null")), "post_showings")
+    # The many small files are listed, opened and parsed once, for the posts and the skipped lines together.
+    lines = written(shown_posts(read_json_lines(spark, f"{work}/landed", named_folders=True)), "shown_posts")
+    shown = post_showings(lines)
     name = table_name or f"feedloom.{unique_name('post_engagement')}"
-    write_snapshot(lines.where("j is null").select("file_name", "line"), skipped_table or f"{name}_skipped", f"{work}/skipped")
+    write_snapshot(lines.where("skipped is not null").select("file_name", F.col("skipped").alias("line")), skipped_table or f"{name}_skipped", f"{work}/skipped")
     last = shown.groupBy("id_str").agg(F.max_by("post", "place").alias("post"), F.count("*").alias("showings"))
     retweets = shown.where("retweet is not null").select("id_str", "retweet").distinct().groupBy("id_str").agg(F.count("*").alias("retweets"))
     posts = last.join(retweets, "id_str", "left").select("id_str", "post.*", "showings", F.coalesce("retweets", F.lit(0)).alias("retweets"))

@@ -9,6 +9,7 @@ import pytest
 
 from feedloom.plans import chains, posts, tracks
 from feedloom.plans.inputs import table
+from feedloom.sources.text_files import read_json_lines
 from feedloom.session import finished_once, run_folder
 
 
@@ -130,3 +131,15 @@ def test_retweets_count_once(spark):
     frame = spark.createDataFrame([("f.1", i, text) for i, text in enumerate(lines)], "file_name string, line_no long, line string")
     found = {r.account_id: (r.retweeters, r.retweets) for r in posts.account_influence(frame).collect()}
     assert found == {"a": (0, 0), "b": (2, 3), "c": (0, 0)}
+
+
+def test_landed_files_are_parsed_once(spark, tmp_path):
+    """One scan of the landed files gives the posts and the skipped lines (made up for the test)."""
+    (tmp_path / "file_name=posts.7").mkdir()
+    (tmp_path / "file_name=posts.7" / "part.txt").write_text('{"id_str": "1", "retweeted_status": {"id_str": "2"}}\nno object\n')
+    lines = chains.shown_posts(read_json_lines(spark, str(tmp_path), named_folders=True))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1 and plan.count("parse_json") <= 1
+    rows = lines.orderBy("place").collect()
+    assert [(r.file_name, r.skipped, [s.id_str for s in r.shown]) for r in rows] == [("posts.7", None, ["2", "1"]), ("posts.7", "no object", [None, None])]
+    assert {(r.id_str, r.retweet, r.place.part) for r in chains.post_showings(lines).collect()} == {("2", "1", 0), ("1", None, 1)}
