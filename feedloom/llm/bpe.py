@@ -15,8 +15,8 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 
-WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 OVERHEAD = 200
 """Bytes that a remembered word takes beside its letters and ids."""
 OTHER_SPACE = re.compile(r"[^\S \n]")
@@ -41,6 +41,19 @@ def shared_encoder(path: str) -> "WordEncoder":
     return WordEncoder(path)
 
 
+def cut_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with the spaces and line ends before it, and the number of words before each text and in all."""
+    joined = b"".join(texts)
+    data, ends = np.frombuffer(joined, np.uint8), np.cumsum([0, *map(len, texts)])
+    white = (data == 32) | (data == 10)
+    begins = np.append(white, True)
+    begins[1:-1] &= ~white[:-1]
+    begins[ends] = True
+    starts = np.flatnonzero(begins)
+    words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(joined)])
+    return words, np.searchsorted(starts, ends)
+
+
 class WordEncoder:
     """Encodes texts to ids, stored as little-endian unsigned 32-bit integers.
 
@@ -61,17 +74,24 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without any special tokens added."""
         whole = [i for i, text in enumerate(texts) if OTHER_SPACE.search(text)]
-        words = [WORD.findall(text) for text in texts]
+        parts = [text.encode() for text in texts]
         for i in whole:
-            words[i] = []
-        new = [word for word in set().union(*words) if word not in self.known]
+            parts[i] = b""
+        words, bounds = cut_words(parts)
+        found = words.dictionary_encode()
+        distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in self.known]
         self.used += sum(map(len, new)) * 6 + OVERHEAD * len(new)
         if self.used > self.max_bytes:
             self.known.clear()
-            new = list(set().union(*words))
+            new = distinct
             self.used = sum(map(len, new)) * 6 + OVERHEAD * len(new)
         self._learn(new)
-        out = [b"".join(map(self.known.__getitem__, each)) for each in words]
+        ids = pa.array([self.known[word] for word in distinct], pa.large_binary()).take(found.indices)
+        _, offsets, data = ids.buffers()
+        places = np.frombuffer(offsets, np.int64)[bounds].tolist() if len(ids) else [0] * len(bounds)
+        joined = memoryview(data or b"")
+        out = [bytes(joined[start:end]) for start, end in zip(places, places[1:])]
         for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
             out[i] = ids
         return out
@@ -101,8 +121,7 @@ class WordEncoder:
             if len(edges) != last[-1]:
                 alone += part
                 continue
-            cuts = [0, *(edges[last - 1] + 1)] if self.marks_ends else [*edges, len(ids)]
-            data = ids.tobytes()
-            for word, start, end in zip(part, cuts, cuts[1:]):
-                self.known[word] = data[4 * start:4 * end]
+            cuts = np.append(0, edges[last - 1] + 1) if self.marks_ends else np.append(edges, len(ids))
+            data, cuts = ids.tobytes(), (4 * cuts).tolist()
+            self.known.update(zip(part, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
         self.known.update(zip(alone, self._ids(alone)))
